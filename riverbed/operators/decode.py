@@ -90,7 +90,8 @@ def _checked(messages: DataFrame, spec: _Spec) -> tuple[DataFrame, list[str]]:
     for label, ok in reversed(checks):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(label)).otherwise(reason)
     out = staged.select(
-        "*", *[c.alias(n) for n, c in cols.items()], reason.alias("__reason"))
+        "topic", "partition", "offset", "timestamp", "__text",
+        *[c.alias(n) for n, c in cols.items()], reason.alias("__reason"))
     return out, [f.out for f in spec.fields] + extra_cols
 
 
