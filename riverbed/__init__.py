@@ -16,3 +16,17 @@ Layout:
 """
 
 __all__ = ["session"]
+
+
+def _ship_with_tasks() -> None:
+    """Serialize this package's Python helpers by value, so executors need no installed copy."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
