@@ -100,14 +100,14 @@ def _last_reached_index(wm: Column, size_ms: int) -> Column:
     return F.floor((wm - F.lit(size_ms - 1)) / F.lit(size_ms)).cast("long")
 
 
-def on_time_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
-    """One row per window with on-time events that fires on time:
-    ``window_start_ms, on_time_count, fire_watermark_ms``."""
-    on_time = (classes.filter(F.col("class") == "on_time")
-               .groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("on_time_count"))
-               .withColumn("__idx", _window_index(F.col("window_start_ms"), rules.size_ms)))
-    span = on_time.agg(F.min("__idx").alias("__lo_idx"), F.max("__idx").alias("__hi_idx"))
-    jumps = (classes.select("watermark_before", "watermark_after")
+def fire_on_time(candidates: DataFrame, arrivals: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """On-time firings of ``candidates`` (``window_start_ms, on_time_count``) caused by
+    ``arrivals`` (``watermark_before, watermark_after``): each arrival that raises the watermark
+    fires the window indices between the old and the new value.  Returns ``window_start_ms,
+    on_time_count, fire_watermark_ms``; windows not reached stay unfired."""
+    cand = candidates.withColumn("__idx", _window_index(F.col("window_start_ms"), rules.size_ms))
+    span = cand.agg(F.min("__idx").alias("__lo_idx"), F.max("__idx").alias("__hi_idx"))
+    jumps = (arrivals.select("watermark_before", "watermark_after")
              .crossJoin(F.broadcast(span))
              .select(
                  F.coalesce(_last_reached_index(F.col("watermark_before"), rules.size_ms) + 1,
@@ -117,7 +117,19 @@ def on_time_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> D
                  F.col("watermark_after").alias("fire_watermark_ms"))
              .filter(F.col("__from") <= F.col("__to")))
     fired = jumps.select(F.explode(F.sequence("__from", "__to")).alias("__idx"), "fire_watermark_ms")
-    return on_time.join(fired, "__idx").select("window_start_ms", "on_time_count", "fire_watermark_ms")
+    return cand.join(fired, "__idx").select("window_start_ms", "on_time_count", "fire_watermark_ms")
+
+
+def on_time_counts(classes: DataFrame) -> DataFrame:
+    """``window_start_ms, on_time_count`` of windows holding on-time events."""
+    return (classes.filter(F.col("class") == "on_time")
+            .groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("on_time_count")))
+
+
+def on_time_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """One row per window with on-time events that fires on time:
+    ``window_start_ms, on_time_count, fire_watermark_ms``."""
+    return fire_on_time(on_time_counts(classes), classes, rules)
 
 
 def late_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
@@ -125,6 +137,11 @@ def late_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> Data
     numbered 1, 2, ... per window in arrival order."""
     late = classes.filter(F.col("class") == "late").select(
         "window_start_ms", "timestamp", "partition", "offset", "watermark_after")
+    return number_late(late, rules)
+
+
+def number_late(late: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Number late events 1, 2, ... per window in arrival order."""
     numbered = ordered_scan(
         late, keys=["window_start_ms"], order=arrival_order(),
         bucket=arrival_bucket(F.col("timestamp"), rules.bucket_ms),
@@ -135,9 +152,8 @@ def late_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> Data
 
 def window_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """The firing log: ``window_start, window_end, firing_no, kind, count, watermark_ms``."""
-    on_time = on_time_firings(classes, rules)
-    counts = (classes.filter(F.col("class") == "on_time")
-              .groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("on_time_count")))
+    counts = on_time_counts(classes)
+    on_time = fire_on_time(counts, classes, rules)
     late = late_firings(classes, rules).join(counts, "window_start_ms", "left")
     first = on_time.select(
         "window_start_ms", F.lit(0).alias("firing_no"), F.lit("on_time").alias("kind"),
@@ -146,7 +162,11 @@ def window_firings(classes: DataFrame, rules: WindowRules = DEFAULT_RULES) -> Da
         "window_start_ms", "firing_no", F.lit("late").alias("kind"),
         (F.coalesce(F.col("on_time_count"), F.lit(0)) + F.col("firing_no")).alias("count"),
         "watermark_ms")
-    log = first.unionByName(again)
+    return firing_log(first.unionByName(again), rules)
+
+
+def firing_log(log: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Shape ``window_start_ms, firing_no, kind, count, watermark_ms`` rows as the firing log."""
     return log.select(
         epoch_ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
         epoch_ms_to_timestamp(F.col("window_start_ms") + rules.size_ms).alias("window_end"),

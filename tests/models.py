@@ -249,3 +249,75 @@ def totals_model(events, rules, ttl=10_000, interval=5_000):
 
 def _cents(v):
     return int((Decimal(repr(v)) * 100).to_integral_value())
+
+
+RETAIL_FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
+                 "customer_id", "country"]
+MISSING = {"NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>"}
+
+
+def csv_scan(rows):
+    """rows: dicts with file_name, line_no, raw (bytes)."""
+    import csv
+    out = []
+    for r in rows:
+        text = bytes(r["raw"]).decode("latin-1")
+        if text.endswith("\r"):
+            text = text[:-1]
+        if r["line_no"] == 1 or text == "":
+            continue
+        fields = next(csv.reader([text], quotechar='"', doublequote=True))
+        fields = (fields + [None] * 8)[:8]
+        rec = {n: (None if f in ("", None) else f) for n, f in zip(RETAIL_FIELDS, fields)}
+        out.append(dict(file_name=r["file_name"], line_no=r["line_no"], **rec))
+    return out
+
+
+def csv_typing(scanned):
+    out = []
+    for r in scanned:
+        t = dict(r)
+        t["description"] = None if r["description"] is None or r["description"] in MISSING else r["description"]
+        t["quantity"] = int(r["quantity"].strip()) if r["quantity"] is not None else None
+        t["unit_price"] = float(r["unit_price"]) if r["unit_price"] is not None else None
+        c = r["customer_id"]
+        t["customer_id"] = None if c is None or c in MISSING else int(Decimal(c.strip()))
+        out.append(t)
+    return out
+
+
+def lenient_retail(rows):
+    out = []
+    for r in rows:
+        if r["value"] is None:
+            continue
+        text = bytes(r["value"]).decode("utf-8", "replace")
+        try:
+            obj = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text.lstrip(" \t\n\r"))[0]
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+
+        def text_of(k):
+            v = obj.get(k)
+            if v is None:
+                return None
+            if isinstance(v, bool):
+                return "true" if v else "false"
+            return v if isinstance(v, str) else json.dumps(v)
+
+        def int_of(k):
+            v = obj.get(k)
+            return None if v is None else to_int(v, allow_bool=False)
+
+        def float_of(k):
+            v = obj.get(k)
+            return None if v is None else to_float(v, allow_bool=False)
+
+        out.append(dict(partition=r["partition"], offset=r["offset"], invoice_no=text_of("invoice_no"),
+                        stock_code=text_of("stock_code"), description=text_of("description"),
+                        quantity=int_of("quantity"), invoice_date=text_of("invoice_date"),
+                        unit_price=float_of("unit_price"), customer_id=int_of("customer_id"),
+                        country=text_of("country")))
+    return out
