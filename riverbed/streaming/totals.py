@@ -259,3 +259,124 @@ def read_log(spark: SparkSession, output: str) -> DataFrame:
     if not fs.exists(spark, output):
         return spark.createDataFrame([], U.LOG_SCHEMA)
     return spark.read.parquet(output).select(*LOG_COLUMNS)
+
+
+# -- live mode ------------------------------------------------------------------------------------
+
+LIVE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("user_id", T.IntegerType()),
+    T.StructField("clock_ms", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("payload_time", T.StringType()),
+    T.StructField("values_count", T.LongType()),
+    T.StructField("current_sum", T.DoubleType()),
+])
+
+
+def live_processor(ttl_ms: int, interval_ms: int):
+    """A stateful processor keyed by user: values expire ``ttl_ms`` after they are written (wall
+    clock), the blocked flag never expires, and a processing-time timer emits snapshots."""
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    class LiveUserTotals(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.values = handle.getListState("values", "value double", ttl_ms)
+            self.blocked = handle.getValueState("blocked", "blocked boolean")
+            self.tick = handle.getValueState("tick", "tick_ms long")
+
+        def _is_blocked(self) -> bool:
+            return self.blocked.exists() and bool(self.blocked.get()[0])
+
+        def _clear(self) -> None:
+            self.values.clear()
+            if self.tick.exists():
+                self.handle.deleteTimer(int(self.tick.get()[0]))
+                self.tick.clear()
+
+        def _totals(self) -> tuple[int, float]:
+            vals = [float(v[0]) for v in self.values.get()] if self.values.exists() else []
+            return len(vals), _exact_sum(vals)
+
+        def handleInputRows(self, key, rows, timerValues):
+            user = int(key[0])
+            now = int(timerValues.getCurrentProcessingTimeInMs())
+            out = []
+            for pdf in rows:
+                pdf = pdf.assign(source_rank=(pdf["source"] == EVENTS).astype(int)).sort_values(
+                    ["source_rank", "partition", "offset"], kind="mergesort")
+                for r in pdf.itertuples(index=False):
+                    if r.source == RULES:
+                        self.blocked.update((True,))
+                        self._clear()
+                        out.append(dict(kind="rule", user_id=user, clock_ms=now, partition=int(r.partition),
+                                        offset=int(r.offset)))
+                    elif self._is_blocked():
+                        out.append(dict(kind="ignored", user_id=user, clock_ms=now, partition=int(r.partition),
+                                        offset=int(r.offset), event_type=r.event_type, value=float(r.value),
+                                        payload_time=r.payload_time))
+                    else:
+                        self.values.appendValue((float(r.value),))
+                        n, total = self._totals()
+                        out.append(dict(kind="event", user_id=user, clock_ms=now, partition=int(r.partition),
+                                        offset=int(r.offset), event_type=r.event_type, value=float(r.value),
+                                        payload_time=r.payload_time, values_count=n, current_sum=total))
+                        if not self.tick.exists():
+                            t = ((now + interval_ms) // 1000) * 1000
+                            t = t + 1000 if t <= now else t
+                            self.handle.registerTimer(t)
+                            self.tick.update((t,))
+            yield _live_frame(out)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            user = int(key[0])
+            fired = int(expiredTimerInfo.getExpiryTimeInMs())
+            out = []
+            self.tick.clear()
+            if self._is_blocked():
+                self.values.clear()
+            else:
+                n, total = self._totals()
+                if n:
+                    out.append(dict(kind="snapshot", user_id=user, clock_ms=fired, values_count=n,
+                                    current_sum=total))
+                    self.handle.registerTimer(fired + interval_ms)
+                    self.tick.update((fired + interval_ms,))
+            yield _live_frame(out)
+
+        def close(self) -> None:
+            pass
+
+    return LiveUserTotals()
+
+
+def _live_frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[f.name for f in LIVE_SCHEMA.fields])
+    for name, dtype in _PANDAS_TYPES.items():
+        if name in frame.columns:
+            col = frame[name].astype(object).where(frame[name].notna(), None)
+            frame[name] = pd.array(col.tolist(), dtype=dtype)
+    return frame
+
+
+def start_user_totals_live(spark: SparkSession, values: DataFrame, rules: DataFrame, output: str,
+                           checkpoint: str, rules_cfg: U.TotalsRules = U.DEFAULT_RULES,
+                           processing_time: str = "1 second") -> StreamingQuery:
+    """Run user totals on the wall clock, as a long-running job, appending rows to ``output``."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    guard_checkpoint(spark, checkpoint, output)
+    events = value_event_strict_decode(values).withColumn("source", F.lit(EVENTS))
+    rule_rows = (rule_strict_decode(rules).withColumnRenamed("blocked_user", "user_id")
+                 .withColumn("source", F.lit(RULES)))
+    merged = events.unionByName(rule_rows, allowMissingColumns=True)
+    result = merged.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=live_processor(rules_cfg.ttl_ms, rules_cfg.interval_ms),
+        outputStructType=LIVE_SCHEMA, outputMode="Append", timeMode="ProcessingTime")
+    return (result.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", output)
+            .trigger(processingTime=processing_time).start())
