@@ -60,7 +60,8 @@ def _stage_double_bits(df: DataFrame, x: str, out: str) -> DataFrame:
     Built in small steps so each projection stays inside generated code."""
     a, e0, e = f"{out}_a", f"{out}_e0", f"{out}_e"
     df = df.withColumn(a, F.abs(F.col(x).cast("double")))
-    df = df.withColumn(e0, F.floor(F.log2(F.col(a))).cast("int"))
+    finite = (F.col(a) > 0.0) & (F.col(a) < float("inf"))
+    df = df.withColumn(e0, F.when(finite, F.floor(F.log2(F.col(a)))).cast("int"))
     scaled0 = F.col(a) / F.pow(F.lit(2.0), F.col(e0))
     df = df.withColumn(e, F.when(scaled0 >= 2.0, F.col(e0) + 1).when(scaled0 < 1.0, F.col(e0) - 1)
                        .otherwise(F.col(e0)))
@@ -84,7 +85,7 @@ def _stage_double_bits(df: DataFrame, x: str, out: str) -> DataFrame:
 def double_bits(x: Column) -> Column:
     """IEEE-754 bit pattern of a double as a long (single expression form)."""
     df_free = F.abs(x.cast("double"))
-    e0 = F.floor(F.log2(df_free)).cast("int")
+    e0 = F.when((df_free > 0.0) & (df_free < float("inf")), F.floor(F.log2(df_free))).cast("int")
     scaled0 = df_free / F.pow(F.lit(2.0), e0)
     e = F.when(scaled0 >= 2.0, e0 + 1).when(scaled0 < 1.0, e0 - 1).otherwise(e0)
     is_sub = e < -1022

@@ -15,6 +15,7 @@ from decimal import Decimal
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
 INT_TEXT = re.compile(r"^\s*[+-]?\d+\s*$")
 FLOAT_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+EPOCH_TS = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def _no_constants(token):
