@@ -14,7 +14,7 @@ numeric fields, numeric strings are parsed, and JSON ``null`` in a text field be
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Appended after the message text inside a JSON array to prove the parser consumed the whole
@@ -31,32 +31,58 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
+def wrapped_parse(text: Column) -> Column:
+    """Parse ``[<text>,<SENTINEL>]``: element 0 is the message's value, and the sentinel is
+    element 1 only when nothing but white space follows that value."""
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+
+
+def with_parsed(df: DataFrame, text: Column, out: str, whole_message: bool) -> DataFrame:
+    """Add VARIANT column ``out`` holding the parsed text, parsed exactly once per row.
+
+    The parse sits in a one-row generator, so the optimizer cannot copy it into every filter
+    and projection that reads a field.  With ``whole_message`` the value is parsed wrapped (see
+    ``wrapped_parse``); read fields with ``root=WRAPPED_ROOT`` then.
+    """
+    parsed = wrapped_parse(text) if whole_message else parse(text)
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(out)))))
+
+
+WRAPPED_ROOT = "$[0]"
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns computed once per row, behind the same one-row generator, so later filters
+    and projections read them instead of re-evaluating the expressions."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text starts (after white space) with a JSON object."""
     return text.rlike(_OBJECT_START)
 
 
-def is_single_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` holds exactly one JSON object and nothing but white space after it."""
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+def is_single_object(text: Column, wrapped: Column) -> Column:
+    """True when ``text`` holds exactly one JSON object and nothing but white space after it;
+    ``wrapped`` is ``wrapped_parse(text)``."""
     tail = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string"))
     beyond = F.call_function("try_variant_get", wrapped, F.lit("$[2]"), F.lit("variant"))
-    return (parsed.isNotNull() & is_object_text(text) & (tail == F.lit(SENTINEL)) & beyond.isNull())
+    return wrapped.isNotNull() & is_object_text(text) & (tail == F.lit(SENTINEL)) & beyond.isNull()
 
 
-def field(parsed: Column, name: str) -> Column:
+def field(parsed: Column, name: str, root: str = "$") -> Column:
     """The raw VARIANT of a top-level key; SQL null when the key is missing."""
-    return F.call_function("variant_get", parsed, F.lit(_path(name)), F.lit("variant"))
+    return F.call_function("variant_get", parsed, F.lit(_path(name, root)), F.lit("variant"))
 
 
-def has_field(parsed: Column, name: str) -> Column:
+def has_field(parsed: Column, name: str, root: str = "$") -> Column:
     """True when the object has the key, whatever its value (JSON null included)."""
-    return field(parsed, name).isNotNull()
+    return field(parsed, name, root).isNotNull()
 
 
-def _path(name: str) -> str:
+def _path(name: str, root: str = "$") -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    return f"{root}['{escaped}']"
 
 
 def _type_of(value: Column) -> Column:
@@ -67,45 +93,45 @@ def _is_json_null(value: Column) -> Column:
     return F.call_function("is_variant_null", value)
 
 
-def int_strict(parsed: Column, name: str) -> Column:
+def int_strict(parsed: Column, name: str, root: str = "$") -> Column:
     """32-bit int: integer, fraction cut toward zero, true/false as 1/0, or an integer string."""
-    return F.call_function("try_variant_get", parsed, F.lit(_path(name)), F.lit("int"))
+    return F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("int"))
 
 
-def int_lenient(parsed: Column, name: str) -> Column:
+def int_lenient(parsed: Column, name: str, root: str = "$") -> Column:
     """32-bit int from a JSON number (fraction cut) or an integer string; booleans give null."""
-    value = field(parsed, name)
+    value = field(parsed, name, root)
     return F.when(_type_of(value) == "BOOLEAN", F.lit(None).cast("int")).otherwise(
-        int_strict(parsed, name))
+        int_strict(parsed, name, root))
 
 
-def double_strict(parsed: Column, name: str) -> Column:
+def double_strict(parsed: Column, name: str, root: str = "$") -> Column:
     """Double from a JSON number, a numeric string, or true/false as 1.0/0.0."""
-    return F.call_function("try_variant_get", parsed, F.lit(_path(name)), F.lit("double"))
+    return F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("double"))
 
 
-def double_lenient(parsed: Column, name: str) -> Column:
+def double_lenient(parsed: Column, name: str, root: str = "$") -> Column:
     """Double from a JSON number or a numeric string; booleans and anything else give null."""
-    value = field(parsed, name)
+    value = field(parsed, name, root)
     return F.when(_type_of(value) == "BOOLEAN", F.lit(None).cast("double")).otherwise(
-        double_strict(parsed, name))
+        double_strict(parsed, name, root))
 
 
-def text_strict(parsed: Column, name: str) -> Column:
+def text_strict(parsed: Column, name: str, root: str = "$") -> Column:
     """Text of a present key: a string unchanged, JSON null as 'None', true/false as 'True'/'False',
     a number or nested value as its JSON text.  Null only when the key is missing."""
-    value = field(parsed, name)
+    value = field(parsed, name, root)
     kind = _type_of(value)
-    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name)), F.lit("string"))
+    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string"))
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(_is_json_null(value), F.lit("None"))
             .when(kind == "BOOLEAN", F.when(as_text == "true", F.lit("True")).otherwise(F.lit("False")))
             .otherwise(as_text))
 
 
-def text_lenient(parsed: Column, name: str) -> Column:
+def text_lenient(parsed: Column, name: str, root: str = "$") -> Column:
     """Text of a key: a string unchanged, a number or boolean as its JSON text; null when the key
     is missing or JSON null."""
-    value = field(parsed, name)
-    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name)), F.lit("string"))
+    value = field(parsed, name, root)
+    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string"))
     return F.when(value.isNull() | _is_json_null(value), F.lit(None).cast("string")).otherwise(as_text)

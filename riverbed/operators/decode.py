@@ -24,7 +24,7 @@ from riverbed.sources.topics import arrival_ms
 class _Field:
     out: str
     key: str
-    convert: Callable[[Column, str], Column]
+    convert: Callable[[Column, str, str], Column]
 
 
 @dataclass(frozen=True)
@@ -69,29 +69,34 @@ RULE = _Spec(
 def _checked(messages: DataFrame, spec: _Spec) -> tuple[DataFrame, list[str]]:
     """Messages with converted fields and a ``reason`` column (null when the message decodes)."""
     text = F.col("value").cast("string")
-    staged = messages.withColumn("__text", text).withColumn("__json", J.parse(F.col("__text")))
-    parsed = F.col("__json")
-    cols: dict[str, Column] = {f.out: f.convert(parsed, f.key) for f in spec.fields}
+    staged = J.with_parsed(
+        messages.select("topic", "partition", "offset", "timestamp", text.alias("__text")),
+        F.col("__text"), "__json", whole_message=True)
+    parsed, root = F.col("__json"), J.WRAPPED_ROOT
+    staged = J.with_columns_once(staged, {f.out: f.convert(parsed, f.key, root) for f in spec.fields})
+    cols: dict[str, Column] = {f.out: F.col(f.out) for f in spec.fields}
+    if spec.extra is not None:
+        extras = spec.extra(cols)
+        staged = J.with_columns_once(staged, {name: col for name, col, _ in extras})
     checks: list[tuple[str, Column]] = [
-        ("null value", F.col("value").isNotNull()),
+        ("null value", F.col("__text").isNotNull()),
         ("not one JSON object", J.is_single_object(F.col("__text"), parsed)),
     ]
     for f in spec.fields:
-        checks.append((f"missing {f.key}", J.has_field(parsed, f.key)))
+        checks.append((f"missing {f.key}", J.has_field(parsed, f.key, root)))
     for f in spec.fields:
         checks.append((f"bad {f.key}", cols[f.out].isNotNull()))
     extra_cols: list[str] = []
     if spec.extra is not None:
-        for name, col, ok in spec.extra(cols):
-            cols[name] = col
-            checks.append((f"bad {name}", ok))
+        for name, _, _ in extras:
+            cols[name] = F.col(name)
+            checks.append((f"bad {name}", F.col(name).isNotNull()))
             extra_cols.append(name)
     reason = F.lit(None).cast("string")
     for label, ok in reversed(checks):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(label)).otherwise(reason)
     out = staged.select(
-        "topic", "partition", "offset", "timestamp", "__text",
-        *[c.alias(n) for n, c in cols.items()], reason.alias("__reason"))
+        "topic", "partition", "offset", "timestamp", "__text", *cols.keys(), reason.alias("__reason"))
     return out, [f.out for f in spec.fields] + extra_cols
 
 

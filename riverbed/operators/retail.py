@@ -171,7 +171,7 @@ def json_lenient_decode(messages: DataFrame, keep: list[str] | None = None) -> D
     unconvertible field is null; everything else is skipped."""
     keep = keep if keep is not None else ["partition", "offset"]
     staged = messages.select(*keep, F.col("value").cast("string").alias("__text"))
-    staged = staged.withColumn("__json", J.parse(F.col("__text")))
+    staged = J.with_parsed(staged, F.col("__text"), "__json", whole_message=False)
     ok = F.col("__json").isNotNull() & J.is_object_text(F.col("__text"))
     p = F.col("__json")
     fields = {

@@ -38,9 +38,8 @@ def activity_strict_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso_to_epoch_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """event_time text of every object message with a string event_time, and its epoch ms."""
-    msgs = _messages(spark, data_dir).withColumn("__text", F.col("value").cast("string"))
-    parsed = J.parse(F.col("__text"))
-    staged = msgs.select("partition", "offset", "__text", parsed.alias("__json"))
+    msgs = _messages(spark, data_dir).select("partition", "offset", F.col("value").cast("string").alias("__text"))
+    staged = J.with_parsed(msgs, F.col("__text"), "__json", whole_message=False)
     kind = F.call_function("schema_of_variant", J.field(F.col("__json"), "event_time"))
     text = F.call_function("try_variant_get", F.col("__json"), F.lit("$.event_time"), F.lit("string"))
     return (staged.filter(F.col("__json").isNotNull() & J.is_object_text(F.col("__text")) & (kind == "STRING"))

@@ -9,7 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from riverbed.session import ensure_conf
 
 
+# Tables whose rows are spread over more tasks than their files give, by these columns.
+SPREAD_KEYS = {
+    "activity_messages": ["partition", "offset"],
+    "value_messages": ["partition", "offset"],
+    "retail_json_messages": ["partition", "offset"],
+    "retail_avro_messages": ["partition", "offset"],
+    "retail_csv_lines": ["file_name", "line_no"],
+}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; fails when the path does not exist."""
+    """Read ``<data_dir>/<name>.parquet``; fails when the path does not exist.
+
+    A topic stored in fewer splits than the session has cores (one large row group, say) is
+    hash-partitioned by message identity so decoding runs on every core; a table that already
+    scans in enough splits is left as it is.
+    """
     ensure_conf(spark)
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    keys = SPREAD_KEYS.get(name)
+    if keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *keys)
+    return df
