@@ -67,7 +67,6 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     for i, spec in enumerate(aggs):
         w = inc if spec.inclusive else exc
         staged = staged.withColumn(f"__scan_l{i}", _local(spec.agg, F.col(f"__scan_v{i}")).over(w))
-
     totals = staged.groupBy(*keys, b).agg(
         *[_local(spec.agg, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, spec in enumerate(aggs)])
     earlier = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(b)).rowsBetween(

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,8 +154,10 @@ def covered_segments(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules
     """Per user, maximal clock runs in which some accepted value is live.
 
     A value written at ``w`` is live in the open interval ``(w, w + ttl)``; an event starts a new
-    segment when no earlier value is still live at its clock.  Output: ``user_id, seg_start,
-    seg_end, blocked_at_ms`` with the segment covering ``(seg_start, seg_end)``.
+    segment when no earlier value is still live at its clock.  The previous clock of a segment's
+    first event is the last clock of the segment before it, so segment ends come from the small
+    table of starts.  Output: ``user_id, seg_start, seg_end, blocked_at_ms`` with the segment
+    covering ``(seg_start, seg_end)``.
     """
     ttl = rules.ttl_ms
     scanned = ordered_scan(
@@ -164,28 +165,28 @@ def covered_segments(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules
         keys=["user_id"], order=[F.col("clock_ms"), F.col("partition"), F.col("offset")],
         bucket=_bucket(F.col("clock_ms"), bucket_ms),
         aggs=[Running("__prev", "max", F.col("clock_ms"), inclusive=False)])
-    starts = scanned.withColumn(
-        "__start", F.col("__prev").isNull() | (F.col("clock_ms") >= F.col("__prev") + ttl))
-    marked = ordered_scan(
-        starts, keys=["user_id"], order=[F.col("clock_ms"), F.col("partition"), F.col("offset")],
-        bucket=_bucket(F.col("clock_ms"), bucket_ms),
-        aggs=[Running("seg_start", "max", F.when(F.col("__start"), F.col("clock_ms")))])
-    segments = marked.groupBy("user_id", "seg_start").agg((F.max("clock_ms") + ttl).alias("seg_end"))
+    starts = scanned.filter(F.col("__prev").isNull() | (F.col("clock_ms") >= F.col("__prev") + ttl)).select(
+        "user_id", F.col("clock_ms").alias("seg_start"), "__prev")
+    last = accepted.groupBy("user_id").agg(F.max("clock_ms").alias("__last"))
+    following = Window.partitionBy("user_id").orderBy("seg_start")
+    segments = (starts.join(last, "user_id")
+                .select("user_id", "seg_start",
+                        (F.coalesce(F.lead("__prev").over(following), F.col("__last")) + ttl).alias("seg_end")))
     return segments.join(blocks.select("user_id", "blocked_at_ms"), "user_id", "left")
 
 
 def _chain_ticks(ttl_ms: int, interval_ms: int):
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seg_start")
-        starts = pdf["seg_start"].astype("int64").tolist()
-        ends = pdf["seg_end"].astype("int64").tolist()
-        blocked_raw = pdf["blocked_at_ms"].iloc[0]
-        blocked = float("inf") if pd.isna(blocked_raw) else int(blocked_raw)
-        user = int(pdf["user_id"].iloc[0])
-        out = []
+    def walk(table):
+        import pyarrow as pa
+
+        segs = sorted(zip(table.column("seg_start").to_pylist(), table.column("seg_end").to_pylist()))
+        blocked_raw = table.column("blocked_at_ms")[0].as_py()
+        blocked = float("inf") if blocked_raw is None else int(blocked_raw)
+        user = int(table.column("user_id")[0].as_py())
+        firsts, lasts = [], []
         pending = None
-        for m, (s, e) in enumerate(zip(starts, ends)):
-            nxt = starts[m + 1] if m + 1 < len(starts) else float("inf")
+        for m, (s, e) in enumerate(segs):
+            nxt = segs[m + 1][0] if m + 1 < len(segs) else float("inf")
             if pending is None:
                 pending = ((s + interval_ms) // 1000) * 1000
                 if pending <= s:
@@ -193,20 +194,22 @@ def _chain_ticks(ttl_ms: int, interval_ms: int):
             stop = min(e, blocked)
             if pending < stop:
                 last = pending + ((stop - 1 - pending) // interval_ms) * interval_ms
-                out.append((user, pending, last))
+                firsts.append(pending)
+                lasts.append(last)
                 pending = last + interval_ms
             if pending >= blocked:
                 break
             if pending <= nxt:
                 pending = None
-        return pd.DataFrame(out, columns=["user_id", "first_tick", "last_tick"])
+        return pa.table({"user_id": pa.array([user] * len(firsts), pa.int32()),
+                         "first_tick": pa.array(firsts, pa.int64()), "last_tick": pa.array(lasts, pa.int64())})
     return walk
 
 
 def snapshot_ticks(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
     """Every snapshot that emits: ``user_id, tick_ms``."""
     segments = covered_segments(accepted, blocks, rules)
-    ranges = segments.groupBy("user_id").applyInPandas(
+    ranges = segments.groupBy("user_id").applyInArrow(
         _chain_ticks(rules.ttl_ms, rules.interval_ms), schema=_SEGMENT_SCHEMA)
     return ranges.select(
         "user_id",

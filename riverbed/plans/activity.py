@@ -14,7 +14,7 @@ from riverbed.functions.timefmt import epoch_ms_to_timestamp
 from riverbed.functions import jsonfields as J
 from riverbed.operators import windows as W
 from riverbed.operators.decode import activity_strict_decode as _decode
-from riverbed.plans.tables import table
+from riverbed.plans.tables import materialize, table
 
 RULES = W.DEFAULT_RULES
 
@@ -29,7 +29,8 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classes(spark: SparkSession, data_dir: str, rules: W.WindowRules = RULES) -> DataFrame:
-    return W.lateness_classes(W.watermark_trace(decoded(spark, data_dir), rules), rules)
+    """Decoded events with watermark trace and lateness class, computed once per job."""
+    return materialize(W.lateness_classes(W.watermark_trace(decoded(spark, data_dir), rules), rules))
 
 
 def activity_strict_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.session import ensure_conf
+from riverbed.sources.topics import spread
 
 
 # Tables whose rows are spread over more tasks than their files give, by these columns.
@@ -29,8 +30,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_conf(spark)
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     keys = SPREAD_KEYS.get(name)
-    if keys:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *keys)
-    return df
+    return spread(df, keys) if keys else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's reliable checkpoint folder and read it from there.
+
+    Used for intermediates that several branches of one job read (decoded events, classified
+    events), so the scan, decode and shuffle run once; it also cuts the lineage a lost executor
+    would have to recompute.
+    """
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode as _rules
 from riverbed.operators.decode import value_event_strict_decode as _values
-from riverbed.plans.tables import table
+from riverbed.plans.tables import materialize, table
 
 RULES = U.DEFAULT_RULES
 # Instant of the as-of snapshot: 2026-03-02T11:00:00Z.
@@ -40,6 +40,11 @@ def accepted_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.accepted_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir))
 
 
+def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events computed once for jobs that read them in several branches."""
+    return materialize(accepted_value_events(spark, data_dir))
+
+
 def ignored_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.ignored_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir))
 
@@ -62,11 +67,11 @@ def first_snapshot_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.user_snapshots(accepted_value_events(spark, data_dir), blocklist(spark, data_dir), RULES)
+    return U.user_snapshots(_accepted_once(spark, data_dir), blocklist(spark, data_dir), RULES)
 
 
 def user_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = accepted_value_events(spark, data_dir)
+    accepted = _accepted_once(spark, data_dir)
     blocks = blocklist(spark, data_dir)
     running = U.ttl_running_totals(accepted, RULES, keep=("event_type", "payload_time"))
     return U.user_log_union(running, ignored_value_events(spark, data_dir), rule_strict_decode(spark, data_dir),

@@ -94,3 +94,12 @@ def publish_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
     """Publish key/value rows to a Kafka topic; returns once the producer has flushed."""
     (envelopes.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Hash-partition ``df`` by message identity when it has fewer partitions than the session
+    has cores (a topic stored as one large file, or a micro-batch read from one file)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *(keys or ["partition", "offset"]))
+    return df

@@ -18,9 +18,11 @@ with a state bounded by the TTL window; users run in parallel.
 
 from __future__ import annotations
 
+from collections import deque
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode, value_event_strict_decode
+from riverbed.sources.topics import spread
 from riverbed.streaming.ingest import guard_checkpoint
 from riverbed.streaming.state import VersionedTable
 
@@ -55,22 +58,51 @@ def _exact_sum(values) -> float:
     return float(sum((Decimal(repr(float(v))) for v in values), Decimal(0)))
 
 
+class _LiveValues:
+    """A user's values in write order with an exact running sum; values at or before
+    ``now - ttl`` are dropped as the clock moves forward."""
+
+    def __init__(self, ttl_ms: int, values):
+        self.ttl_ms = ttl_ms
+        self.items: deque = deque()
+        self.total = Decimal(0)
+        for w, v in sorted(values):
+            self.add(w, v)
+
+    def add(self, w: int, v: float) -> None:
+        d = Decimal(repr(float(v)))
+        self.items.append((w, v, d))
+        self.total += d
+
+    def expire(self, now: int) -> None:
+        while self.items and self.items[0][0] <= now - self.ttl_ms:
+            self.total -= self.items.popleft()[2]
+
+    def clear(self) -> None:
+        self.items.clear()
+        self.total = Decimal(0)
+
+    def __len__(self) -> int:
+        return len(self.items)
+
+
 def user_step(ttl_ms: int, interval_ms: int, frontier: float):
-    """Per-user state machine for one micro-batch, as a grouped pandas function over items."""
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        user = int(pdf["user_id"].iloc[0])
-        blocked_rows = pdf[pdf["item"] == "blocked"]
-        blocked = int(blocked_rows["clock_ms"].min()) if len(blocked_rows) else None
-        tick_rows = pdf[pdf["item"] == "tick"]
-        tick = int(tick_rows["clock_ms"].iloc[0]) if len(tick_rows) else None
-        vals = pdf[pdf["item"] == "value"]
-        values = list(zip(vals["clock_ms"].astype("int64").tolist(), vals["value"].astype(float).tolist()))
-        held = pdf[pdf["item"].isin(["held_event", "held_rule"])].copy()
-        held["__rank"] = (held["item"] == "held_event").astype(int) * 2
-        held = held.sort_values(["clock_ms", "__rank", "partition", "offset"], kind="mergesort")
+    """Per-user state machine for one micro-batch, as a grouped Arrow function over items."""
+    import pyarrow as pa
+
+    arrow_schema = _arrow_schema()
+
+    def step(table: "pa.Table") -> "pa.Table":
+        rows = table.to_pylist()
+        user = int(rows[0]["user_id"])
+        blocked_clocks = [r["clock_ms"] for r in rows if r["item"] == "blocked"]
+        blocked = min(blocked_clocks) if blocked_clocks else None
+        ticks = [r["clock_ms"] for r in rows if r["item"] == "tick"]
+        live = _LiveValues(ttl_ms, [(r["clock_ms"], r["value"]) for r in rows if r["item"] == "value"])
+        held = [r for r in rows if r["item"] in ("held_event", "held_rule")]
+        held.sort(key=lambda r: (r["clock_ms"], 2 if r["item"] == "held_event" else 0, r["partition"], r["offset"]))
         out: list[dict] = []
-        state = {"tick": tick, "values": values}
+        state = {"tick": ticks[0] if ticks else None}
 
         def log(kind, clock, part=None, off=None, etype=None, value=None, ptime=None, n=None, total=None):
             out.append(dict(item="log", user_id=user, clock_ms=clock, partition=part, offset=off,
@@ -83,35 +115,35 @@ def user_step(ttl_ms: int, interval_ms: int, frontier: float):
                 t = state["tick"]
                 if blocked is not None and blocked <= t:
                     state["tick"] = None
-                    state["values"] = []
+                    live.clear()
                     return
-                live = [v for (w, v) in state["values"] if t - ttl_ms < w < t]
-                if not live:
+                live.expire(t)
+                if not len(live):
                     state["tick"] = None
                     return
-                log("snapshot", t, n=len(live), total=_exact_sum(live))
+                log("snapshot", t, n=len(live), total=float(live.total))
                 state["tick"] = t + interval_ms
 
         remaining = []
-        for row in held.itertuples(index=False):
-            clock = int(row.clock_ms)
+        for row in held:
+            clock = row["clock_ms"]
             if clock >= frontier:
                 remaining.append(row)
                 continue
-            is_event = row.item == "held_event"
+            is_event = row["item"] == "held_event"
             fire_until(clock, inclusive=is_event)
             if not is_event:
                 if blocked is None or clock < blocked:
                     blocked = clock
-                log("rule", clock, int(row.partition), int(row.offset))
+                log("rule", clock, row["partition"], row["offset"])
             elif blocked is not None and blocked <= clock:
-                log("ignored", clock, int(row.partition), int(row.offset), row.event_type, float(row.value),
-                    row.payload_time)
+                log("ignored", clock, row["partition"], row["offset"], row["event_type"], row["value"],
+                    row["payload_time"])
             else:
-                state["values"].append((clock, float(row.value)))
-                live = [v for (w, v) in state["values"] if clock - w < ttl_ms]
-                log("event", clock, int(row.partition), int(row.offset), row.event_type, float(row.value),
-                    row.payload_time, len(live), _exact_sum(live))
+                live.expire(clock)
+                live.add(clock, row["value"])
+                log("event", clock, row["partition"], row["offset"], row["event_type"], row["value"],
+                    row["payload_time"], len(live), float(live.total))
                 if state["tick"] is None:
                     t = ((clock + interval_ms) // 1000) * 1000
                     state["tick"] = t + 1000 if t <= clock else t
@@ -121,27 +153,20 @@ def user_step(ttl_ms: int, interval_ms: int, frontier: float):
             out.append(dict(item="blocked", user_id=user, clock_ms=blocked))
         if state["tick"] is not None:
             out.append(dict(item="tick", user_id=user, clock_ms=state["tick"]))
-        for w, v in state["values"]:
+        for w, v, _ in live.items:
             if w > frontier - ttl_ms:
                 out.append(dict(item="value", user_id=user, clock_ms=w, value=v))
-        for row in remaining:
-            out.append({c: getattr(row, c) for c in ITEM_COLUMNS})
-        return _frame(out)
+        out.extend(remaining)
+        return pa.Table.from_pylist([{c: r.get(c) for c in ITEM_COLUMNS} for r in out], schema=arrow_schema)
 
     return step
 
 
-_PANDAS_TYPES = {"item": "string", "user_id": "Int32", "clock_ms": "Int64", "partition": "Int32",
-                 "offset": "Int64", "event_type": "string", "value": "Float64", "payload_time": "string",
-                 "kind": "string", "values_count": "Int64", "current_sum": "Float64"}
-
+def _arrow_schema():
+    import pyarrow as pa
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=ITEM_COLUMNS)
-    for name, dtype in _PANDAS_TYPES.items():
-        col = frame[name].astype(object).where(frame[name].notna(), None)
-        frame[name] = pd.array(col.tolist(), dtype=dtype)
-    return frame
+    kinds = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+    return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in ITEM_SCHEMA.fields])
 
 
 def _held(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -163,7 +188,7 @@ def totals_step(spark: SparkSession, events: DataFrame, rules: DataFrame, prev_i
     present = set(items.columns)
     items = items.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                            for f in ITEM_SCHEMA.fields])
-    return items.groupBy("user_id").applyInPandas(
+    return items.groupBy("user_id").applyInArrow(
         user_step(rules_cfg.ttl_ms, rules_cfg.interval_ms, frontier), schema=ITEM_SCHEMA)
 
 
@@ -218,9 +243,16 @@ def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: Data
     run = _Run(spark, output, checkpoint)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        events = value_event_strict_decode(batch.filter(F.col("__source") == EVENTS))
-        rules_decoded = rule_strict_decode(batch.filter(F.col("__source") == RULES))
-        run.step(events, rules_decoded, batch_id, False, rules_cfg, wait_for_all_sources)
+        batch = spread(batch, ["__source", "partition", "offset"])
+        events = value_event_strict_decode(batch.filter(F.col("__source") == EVENTS)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        rules_decoded = rule_strict_decode(batch.filter(F.col("__source") == RULES)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            run.step(events, rules_decoded, batch_id, False, rules_cfg, wait_for_all_sources)
+        finally:
+            events.unpersist()
+            rules_decoded.unpersist()
         if print_lines:
             _print(spark, f"{run.output}/batch={batch_id}")
 

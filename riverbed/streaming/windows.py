@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.operators import windows as W
 from riverbed.operators.decode import activity_strict_decode
 from riverbed.operators.scan import Running, ordered_scan
+from riverbed.sources.topics import spread
 from riverbed.streaming.ingest import guard_checkpoint
 from riverbed.streaming.state import VersionedTable
 
@@ -119,6 +120,7 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
     state = VersionedTable(spark, f"{checkpoint.rstrip('/')}/window-state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         version = state.latest_before(batch_id)
         prev = state.read(version) if version is not None else None
         firings, new_state, classes = window_step(spark, batch, prev, rules)
