@@ -36,3 +36,15 @@ def offset_audit(landed: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("distinct_offsets")).alias("duplicate_rows"),
         "min_offset", "max_offset",
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets")).alias("missing_offsets"))
+
+
+def duplicate_rows(landed: DataFrame) -> DataFrame:
+    """Messages stored more than once in a landed folder: ``topic, partition, offset, copies``
+    and whether every copy is identical in all columns (``identical``)."""
+    cols = landed.columns
+    per_row = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    return (per_row.groupBy("topic", "partition", "offset")
+            .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("__variants"))
+            .filter(F.col("copies") > 1)
+            .select("topic", "partition", "offset", F.col("copies").cast("long").alias("copies"),
+                    (F.col("__variants") == 1).alias("identical")))

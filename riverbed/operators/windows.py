@@ -253,3 +253,17 @@ def window_report_lines(firings: DataFrame) -> DataFrame:
         F.lit(" total_messages="), F.col("count").cast("string"),
         F.lit(" watermark="), watermark_label(F.col("watermark_ms")))
     return firings.select("window_start", "firing_no", line.alias("line"))
+
+
+def late_event_delay_profile(classes: DataFrame, bucket_ms: int = 10_000) -> DataFrame:
+    """How far behind their window's end the late and dropped events arrived.
+
+    ``behind_ms`` is the watermark the event met minus its window's ``end - 1``: 0 up to ``L`` is
+    late, ``L`` and more is dropped.  One row per class and ``bucket_ms`` bucket of that delay:
+    ``class, behind_from_ms, behind_to_ms, events``, to tune the disorder bound and the lateness.
+    """
+    behind = F.col("watermark_ms") - (F.col("window_end_ms") - 1)
+    low = (F.floor(behind / F.lit(bucket_ms)) * bucket_ms).cast("long")
+    return (classes.filter(F.col("class") != "on_time")
+            .groupBy("class", low.alias("behind_from_ms")).agg(F.count(F.lit(1)).alias("events"))
+            .select("class", "behind_from_ms", (F.col("behind_from_ms") + bucket_ms).alias("behind_to_ms"), "events"))

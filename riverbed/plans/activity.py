@@ -92,3 +92,7 @@ def window_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.window_report_lines(window_firings(spark, data_dir))
+
+
+def late_event_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.late_event_delay_profile(classes(spark, data_dir))

@@ -85,3 +85,7 @@ def landed_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 def landed_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.offset_audit(table(spark, data_dir, "retail_landed"))
+
+
+def landed_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.duplicate_rows(table(spark, data_dir, "retail_landed"))

@@ -7,6 +7,7 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame; the topics ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode as _rules
@@ -54,7 +55,15 @@ def ttl_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_live_totals_asof(spark: SparkSession, data_dir: str, at_ms: int = ASOF_MS) -> DataFrame:
-    return U.live_totals_asof(accepted_value_events(spark, data_dir), blocklist(spark, data_dir), at_ms, RULES)
+    """Live totals at ``at_ms``; only messages whose clock can be live then are decoded, selected
+    on the stored timestamp so the Parquet scan skips the rest."""
+    lo_us, hi_us = (at_ms - RULES.ttl_ms + 1) * 1000, (at_ms + 1) * 1000
+    messages = spark.read.parquet(f"{data_dir.rstrip('/')}/value_messages.parquet").filter(
+        (F.col("timestamp") >= F.call_function("timestamp_micros", F.lit(lo_us)))
+        & (F.col("timestamp") < F.call_function("timestamp_micros", F.lit(hi_us))))
+    events = _values(messages)
+    return U.live_totals_asof(U.accepted_events(events, blocklist(spark, data_dir)), blocklist(spark, data_dir),
+                              at_ms, RULES)
 
 
 def user_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,10 @@ def test_csv_files_reader_and_missing_path(spark, tmp_path):
     assert [(r.file_name, r.line_no, r.description, r.country) for r in typed] == [("a.csv", 2, "xé", "UK")]
     with pytest.raises(Exception):
         R.csv_lines_from_files(spark, str(tmp_path / "missing")).collect()
+
+
+def test_landed_duplicate_rows(spark):
+    rows = [("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 0, 3, "c"), ("t", 0, 3, "d")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, key string")
+    got = {r.offset: (r.copies, r.identical) for r in L.duplicate_rows(df).collect()}
+    assert got == {1: (2, True), 3: (2, False)}

@@ -155,3 +155,13 @@ def test_window_plans_run_no_python(spark, small_dir):
     for df in (classes, W.window_firings(classes), W.window_final_counts(classes)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_late_event_delay_profile(spark):
+    classes = _classes(_small_messages(spark), SMALL)
+    rows = {(r["class"], r.behind_from_ms): r.events
+            for r in W.late_event_delay_profile(classes, bucket_ms=1000).collect()}
+    # Late: arrivals 4 and 6 met watermarks 0 and 4 s past their window's end - 1.
+    # Dropped: arrivals 8, 10 and 14 met watermarks 5, 6 and 10 s past it.
+    assert rows == {("late", 0): 1, ("late", 4000): 1, ("dropped", 5000): 1, ("dropped", 6000): 1,
+                    ("dropped", 10000): 1}
