@@ -24,8 +24,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly decoded activity events, with the message timestamp kept for arrival order."""
-    return _decode(_messages(spark, data_dir), keep_timestamp=True)
+    """Strictly decoded activity events, with the message timestamp kept for arrival order,
+    computed once (the running watermark reads them in two branches)."""
+    return materialize(_decode(_messages(spark, data_dir), keep_timestamp=True))
 
 
 def classes(spark: SparkSession, data_dir: str, rules: W.WindowRules = RULES) -> DataFrame:

@@ -41,9 +41,14 @@ def accepted_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.accepted_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir))
 
 
+def _judged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events judged against the blocklist, computed once for jobs that read accepted
+    and ignored events in several branches."""
+    return materialize(U.judge_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir)))
+
+
 def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted events computed once for jobs that read them in several branches."""
-    return materialize(accepted_value_events(spark, data_dir))
+    return U.accepted_from(_judged_once(spark, data_dir))
 
 
 def ignored_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +72,8 @@ def user_live_totals_asof(spark: SparkSession, data_dir: str, at_ms: int = ASOF_
 
 
 def user_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.user_event_outcomes(accepted_value_events(spark, data_dir), ignored_value_events(spark, data_dir),
-                                 blocklist(spark, data_dir))
+    judged = _judged_once(spark, data_dir)
+    return U.user_event_outcomes(U.accepted_from(judged), U.ignored_from(judged), blocklist(spark, data_dir))
 
 
 def first_snapshot_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +85,11 @@ def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = _accepted_once(spark, data_dir)
+    judged = _judged_once(spark, data_dir)
+    accepted = U.accepted_from(judged)
     blocks = blocklist(spark, data_dir)
     running = U.ttl_running_totals(accepted, RULES, keep=("event_type", "payload_time"))
-    return U.user_log_union(running, ignored_value_events(spark, data_dir), rule_strict_decode(spark, data_dir),
+    return U.user_log_union(running, U.ignored_from(judged), rule_strict_decode(spark, data_dir),
                             U.user_snapshots(accepted, blocks, RULES))
 
 
