@@ -337,31 +337,45 @@ def live_processor(ttl_ms: int, interval_ms: int):
         def handleInputRows(self, key, rows, timerValues):
             user = int(key[0])
             now = int(timerValues.getCurrentProcessingTimeInMs())
+            blocked = self._is_blocked()
+            existing = [float(v[0]) for v in self.values.get()] if self.values.exists() else []
+            total = Decimal(0)
+            for v in existing:
+                total += Decimal(repr(v))
+            fresh: list[float] = []
+            tick = int(self.tick.get()[0]) if self.tick.exists() else None
+            newly_blocked = False
             out = []
             for pdf in rows:
                 pdf = pdf.assign(source_rank=(pdf["source"] == EVENTS).astype(int)).sort_values(
                     ["source_rank", "partition", "offset"], kind="mergesort")
                 for r in pdf.itertuples(index=False):
                     if r.source == RULES:
-                        self.blocked.update((True,))
-                        self._clear()
+                        blocked = newly_blocked = True
+                        existing, fresh, total = [], [], Decimal(0)
                         out.append(dict(kind="rule", user_id=user, clock_ms=now, partition=int(r.partition),
                                         offset=int(r.offset)))
-                    elif self._is_blocked():
+                    elif blocked:
                         out.append(dict(kind="ignored", user_id=user, clock_ms=now, partition=int(r.partition),
                                         offset=int(r.offset), event_type=r.event_type, value=float(r.value),
                                         payload_time=r.payload_time))
                     else:
-                        self.values.appendValue((float(r.value),))
-                        n, total = self._totals()
+                        fresh.append(float(r.value))
+                        total += Decimal(repr(float(r.value)))
                         out.append(dict(kind="event", user_id=user, clock_ms=now, partition=int(r.partition),
                                         offset=int(r.offset), event_type=r.event_type, value=float(r.value),
-                                        payload_time=r.payload_time, values_count=n, current_sum=total))
-                        if not self.tick.exists():
+                                        payload_time=r.payload_time, values_count=len(existing) + len(fresh),
+                                        current_sum=float(total)))
+                        if tick is None:
                             t = ((now + interval_ms) // 1000) * 1000
-                            t = t + 1000 if t <= now else t
-                            self.handle.registerTimer(t)
-                            self.tick.update((t,))
+                            tick = t + 1000 if t <= now else t
+                            self.handle.registerTimer(tick)
+                            self.tick.update((tick,))
+            if newly_blocked:
+                self.blocked.update((True,))
+                self._clear()
+            elif fresh:
+                self.values.appendList([(v,) for v in fresh])
             yield _live_frame(out)
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
@@ -386,6 +400,11 @@ def live_processor(ttl_ms: int, interval_ms: int):
     return LiveUserTotals()
 
 
+_PANDAS_TYPES = {"user_id": "Int32", "clock_ms": "Int64", "partition": "Int32", "offset": "Int64",
+                 "event_type": "string", "value": "Float64", "payload_time": "string", "kind": "string",
+                 "values_count": "Int64", "current_sum": "Float64"}
+
+
 def _live_frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=[f.name for f in LIVE_SCHEMA.fields])
     for name, dtype in _PANDAS_TYPES.items():
