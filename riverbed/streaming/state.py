@@ -2,8 +2,8 @@
 
 A job keeps its state as a small Parquet table per committed micro-batch under its checkpoint
 folder: ``<root>/v=<batch_id>``.  A batch reads the newest version below its own id and writes its
-own, so re-running a batch after a failure reads the same input state and overwrites the same
-output: the result is exactly once.  Reading state back from storage also cuts the lineage that
+own once, so re-running a batch after a failure reads the same input state and finds its
+output already committed: the result is exactly once, and nothing is ever deleted.  Reading state back from storage also cuts the lineage that
 would otherwise grow batch after batch.
 """
 
@@ -37,12 +37,24 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
+    def last(self) -> int | None:
+        versions = self._versions()
+        return versions[-1] if versions else None
+
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write (or overwrite) the version of ``batch_id`` and return it read back."""
+        """Write the version of ``batch_id`` once and return it read back."""
         path = f"{self.root}/v={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        write_once(self.spark, df, path)
         return self.spark.read.parquet(path)
 
-    def last(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to ``path`` unless an earlier attempt already committed it.
+
+    Micro-batch steps are deterministic, so a committed folder (with ``_SUCCESS``) already holds
+    exactly what a re-run would write; nothing is deleted.  A crashed attempt leaves only the
+    committer's hidden ``_temporary`` folder, which readers skip.
+    """
+    if "_SUCCESS" in fs.children(spark, path):
+        return
+    df.write.mode("append").parquet(path)

@@ -32,7 +32,7 @@ from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode, value_event_strict_decode
 from riverbed.sources.topics import spread
 from riverbed.streaming.ingest import guard_checkpoint
-from riverbed.streaming.state import VersionedTable
+from riverbed.streaming.state import VersionedTable, write_once
 
 ITEM_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
@@ -226,8 +226,8 @@ class _Run:
             present = [v for v in maxima.values() if v is not None]
             frontier = float(min(present)) if present else float("-inf")
         new_items = self.items.write(totals_step(spark, events, rules, prev, frontier, rules_cfg), batch_id)
-        (new_items.filter(F.col("item") == "log").select(*LOG_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}"))
+        write_once(spark, new_items.filter(F.col("item") == "log").select(*LOG_COLUMNS),
+                   f"{self.output}/batch={batch_id}")
 
 
 def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: DataFrame, output: str,

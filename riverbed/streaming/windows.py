@@ -11,7 +11,8 @@ carried state, which is
 
 A window leaves the state once the watermark passes ``end - 1 + L``; later events for it are
 dropped.  Firings of batch ``n`` are written to ``<output>/batch=<n>`` and the state to the
-checkpoint folder, both by overwrite, so a batch re-run after a failure gives the same files.
+checkpoint folder, each written once, so a batch re-run after a failure finds its files already
+committed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from riverbed.operators.decode import activity_strict_decode
 from riverbed.operators.scan import Running, ordered_scan
 from riverbed.sources.topics import spread
 from riverbed.streaming.ingest import guard_checkpoint
-from riverbed.streaming.state import VersionedTable
+from riverbed.streaming.state import VersionedTable, write_once
 
 STATE_SCHEMA = ("kind string, window_start_ms bigint, on_time bigint, late bigint, fired boolean, "
                 "max_event_ms bigint")
@@ -125,7 +126,7 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
         prev = state.read(version) if version is not None else None
         firings, new_state, classes = window_step(spark, batch, prev, rules)
         path = f"{output.rstrip('/')}/batch={batch_id}"
-        firings.write.mode("overwrite").parquet(path)
+        write_once(spark, firings, path)
         state.write(new_state, batch_id)
         classes.unpersist()
         if print_lines:
