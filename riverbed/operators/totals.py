@@ -62,29 +62,29 @@ def _is_blocked(clock: Column) -> Column:
 EVENT_COLUMNS = ["partition", "offset", "clock_ms", "user_id", "event_type", "value", "payload_time"]
 
 
-def judge_events(events: DataFrame, blocks: DataFrame) -> DataFrame:
+def flag_blocked(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """Events with their user's ``blocked_at_ms`` and ``ignored``: blocked at or before the
     event's clock (at equal clock the rule comes first)."""
     return _with_block(events, blocks).select(
         *EVENT_COLUMNS, "blocked_at_ms", F.coalesce(_is_blocked(F.col("clock_ms")), F.lit(False)).alias("ignored"))
 
 
-def accepted_from(judged: DataFrame) -> DataFrame:
-    return judged.filter(~F.col("ignored")).select(*EVENT_COLUMNS)
+def accepted_from(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(~F.col("ignored")).select(*EVENT_COLUMNS)
 
 
-def ignored_from(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("ignored")).select(*EVENT_COLUMNS, "blocked_at_ms")
+def ignored_from(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.col("ignored")).select(*EVENT_COLUMNS, "blocked_at_ms")
 
 
 def accepted_events(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """Events whose user was not blocked at or before the event's clock."""
-    return accepted_from(judge_events(events, blocks))
+    return accepted_from(flag_blocked(events, blocks))
 
 
 def ignored_events(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """Events of users blocked at or before the event's clock, with ``blocked_at_ms``."""
-    return ignored_from(judge_events(events, blocks))
+    return ignored_from(flag_blocked(events, blocks))
 
 
 def _bucket(clock: Column, width_ms: int) -> Column:

@@ -41,14 +41,14 @@ def accepted_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.accepted_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir))
 
 
-def _judged_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded events judged against the blocklist, computed once for jobs that read accepted
+def _flagged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events flagged against the blocklist, computed once for jobs that read accepted
     and ignored events in several branches."""
-    return materialize(U.judge_events(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir)))
+    return materialize(U.flag_blocked(value_event_strict_decode(spark, data_dir), blocklist(spark, data_dir)))
 
 
 def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.accepted_from(_judged_once(spark, data_dir))
+    return U.accepted_from(_flagged_once(spark, data_dir))
 
 
 def ignored_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def user_live_totals_asof(spark: SparkSession, data_dir: str, at_ms: int = ASOF_
 
 
 def user_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = _judged_once(spark, data_dir)
-    return U.user_event_outcomes(U.accepted_from(judged), U.ignored_from(judged), blocklist(spark, data_dir))
+    flagged = _flagged_once(spark, data_dir)
+    return U.user_event_outcomes(U.accepted_from(flagged), U.ignored_from(flagged), blocklist(spark, data_dir))
 
 
 def first_snapshot_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +85,11 @@ def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = _judged_once(spark, data_dir)
-    accepted = U.accepted_from(judged)
+    flagged = _flagged_once(spark, data_dir)
+    accepted = U.accepted_from(flagged)
     blocks = blocklist(spark, data_dir)
     running = U.ttl_running_totals(accepted, RULES, keep=("event_type", "payload_time"))
-    return U.user_log_union(running, U.ignored_from(judged), rule_strict_decode(spark, data_dir),
+    return U.user_log_union(running, U.ignored_from(flagged), rule_strict_decode(spark, data_dir),
                             U.user_snapshots(accepted, blocks, RULES))
 
 

@@ -62,12 +62,12 @@ vmsgs AS (
 ), blocklist AS (
   SELECT blocked_user AS user_id, min(clock_ms) AS blocked_at_ms, count(*) AS rule_count
   FROM rules GROUP BY blocked_user
-), judged AS (
+), flagged AS (
   SELECT e.*, b.blocked_at_ms,
          b.blocked_at_ms IS NOT NULL AND b.blocked_at_ms <= e.clock_ms AS is_ignored
   FROM events e LEFT JOIN blocklist b USING (user_id)
 ), accepted AS (
-  SELECT "partition", "offset", clock_ms, user_id, event_type, value, payload_time FROM judged WHERE NOT is_ignored
+  SELECT "partition", "offset", clock_ms, user_id, event_type, value, payload_time FROM flagged WHERE NOT is_ignored
 )"""
 
 VALUE_EVENT_STRICT_DECODE_SQL = "WITH " + DECODED_CTE + """
@@ -89,7 +89,7 @@ SELECT * FROM accepted"""
 
 IGNORED_VALUE_EVENTS_SQL = "WITH " + DECODED_CTE + """
 SELECT "partition", "offset", clock_ms, user_id, event_type, value, payload_time, blocked_at_ms
-FROM judged WHERE is_ignored"""
+FROM flagged WHERE is_ignored"""
 
 # TTL 10 s: values written at w with t - w < 10,000 that come no later in
 # (clock, partition, offset) order; sums as exact decimals.
@@ -115,7 +115,7 @@ USER_EVENT_OUTCOMES_SQL = "WITH " + DECODED_CTE + """, per_user AS (
   SELECT user_id, count(*) FILTER (WHERE NOT is_ignored) AS accepted_events,
          count(*) FILTER (WHERE is_ignored) AS ignored_events,
          CAST(coalesce(sum(CAST(value AS DECIMAL(38, 9))) FILTER (WHERE NOT is_ignored), 0) AS DOUBLE) AS accepted_sum
-  FROM judged GROUP BY user_id
+  FROM flagged GROUP BY user_id
 )
 SELECT p.user_id, p.accepted_events, p.ignored_events, p.accepted_sum, b.blocked_at_ms,
        coalesce(b.rule_count, 0) AS rule_count

@@ -77,6 +77,7 @@ def test_first_tick(spark):
         assert t % 1000 == 0 and c < t <= c + 5000
 
 
+# Rule messages made up for the test, several deliberately malformed.
 RULE_CASES = [
     ('{"blockedUser": 12}', 12),
     ('{"blockedUser": "12"}', 12),

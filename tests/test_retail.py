@@ -61,6 +61,7 @@ def test_json_lenient_against_model(spark, odd_dir):
 
 
 def test_json_lenient_cases(spark):
+    # Messages made up for the test, some deliberately truncated or malformed.
     values = ['{"invoice_no": 5, "quantity": "6", "unit_price": "2.55", "customer_id": 17850.0, "x": 1}',
               '{"quantity": "6.5", "customer_id": "", "unit_price": true, "description": null}',
               '{"quantity": 99999999999}', "[1]", "", None, '{"trunc', '{"invoice_no": "a"} trailing']
