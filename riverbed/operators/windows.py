@@ -13,9 +13,8 @@ Batch form of a streaming window count, exact per record.  With window size ``S`
   cumulative count; nothing is retracted, so the last firing is the answer.
 
 The running maximum over the global arrival order is an ``ordered_scan`` over arrival-time
-buckets.  On-time firings come from an equi-join: each arrival that raises the watermark fires
-the window indices between the old and the new watermark, a range bounded by the span of windows
-that hold on-time events.
+buckets.  On-time firings take, per window, the smallest watermark reaching its end, found by a
+scan over watermark groups and windows only.
 """
 
 from __future__ import annotations
@@ -102,22 +101,32 @@ def _last_reached_index(wm: Column, size_ms: int) -> Column:
 
 def fire_on_time(candidates: DataFrame, arrivals: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """On-time firings of ``candidates`` (``window_start_ms, on_time_count``) caused by
-    ``arrivals`` (``watermark_before, watermark_after``): each arrival that raises the watermark
-    fires the window indices between the old and the new value.  Returns ``window_start_ms,
-    on_time_count, fire_watermark_ms``; windows not reached stay unfired."""
-    cand = candidates.withColumn("__idx", _window_index(F.col("window_start_ms"), rules.size_ms))
-    span = cand.agg(F.min("__idx").alias("__lo_idx"), F.max("__idx").alias("__hi_idx"))
-    jumps = (arrivals.select("watermark_before", "watermark_after")
-             .crossJoin(F.broadcast(span))
-             .select(
-                 F.coalesce(_last_reached_index(F.col("watermark_before"), rules.size_ms) + 1,
-                            F.col("__lo_idx")).alias("__from"),
-                 F.least(_last_reached_index(F.col("watermark_after"), rules.size_ms),
-                         F.col("__hi_idx")).alias("__to"),
-                 F.col("watermark_after").alias("fire_watermark_ms"))
-             .filter(F.col("__from") <= F.col("__to")))
-    fired = jumps.select(F.explode(F.sequence("__from", "__to")).alias("__idx"), "fire_watermark_ms")
-    return cand.join(fired, "__idx").select("window_start_ms", "on_time_count", "fire_watermark_ms")
+    ``arrivals`` (``watermark_after``).  Returns ``window_start_ms, on_time_count,
+    fire_watermark_ms``; windows the watermark never reaches stay unfired.
+
+    A window fires at the first watermark at or past its ``end - 1``; watermarks never fall, so
+    that is the smallest watermark value reaching it.  Watermark values are grouped by the last
+    window index they reach (a partial aggregate), and each candidate takes the smallest group at
+    or after its own index by a descending scan over groups and candidates only.  The work is
+    bounded by the number of windows and watermark groups, so an event time far in the future
+    costs one group, not a range of windows.
+    """
+    size = rules.size_ms
+    groups = (arrivals.groupBy(_last_reached_index(F.col("watermark_after"), size).alias("__idx"))
+              .agg(F.min("watermark_after").alias("__wm"))
+              .select("__idx", F.lit(0).alias("__kind"), "__wm",
+                      F.lit(None).cast("long").alias("window_start_ms"),
+                      F.lit(None).cast("long").alias("on_time_count")))
+    cand = candidates.select(_window_index(F.col("window_start_ms"), size).alias("__idx"), F.lit(1).alias("__kind"),
+                             F.lit(None).cast("long").alias("__wm"), "window_start_ms",
+                             F.col("on_time_count").cast("long").alias("on_time_count"))
+    merged = groups.unionByName(cand)
+    scanned = ordered_scan(
+        merged, keys=[], order=[F.col("__idx").desc(), F.col("__kind")],
+        bucket=-F.floor(F.col("__idx") / F.lit(1440)).cast("long"),
+        aggs=[Running("__neg_wm", "max", -F.col("__wm"))])
+    return (scanned.filter((F.col("__kind") == 1) & F.col("__neg_wm").isNotNull())
+            .select("window_start_ms", "on_time_count", (-F.col("__neg_wm")).alias("fire_watermark_ms")))
 
 
 def on_time_counts(classes: DataFrame) -> DataFrame:

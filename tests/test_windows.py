@@ -165,3 +165,17 @@ def test_late_event_delay_profile(spark):
     # Dropped: arrivals 8, 10 and 14 met watermarks 5, 6 and 10 s past it.
     assert rows == {("late", 0): 1, ("late", 4000): 1, ("dropped", 5000): 1, ("dropped", 6000): 1,
                     ("dropped", 10000): 1}
+
+
+def test_far_future_event_time_fires_without_a_range_blowup(spark):
+    # Made-up arrivals: one event claims the year 9999 and pushes the watermark past every window.
+    values = [activity(BASE + 1000, event_id="a"), activity(BASE + 2000, event_id="b"),
+              {"event_id": "z", "user_id": 1, "event_type": "search", "event_time": "9999-12-31T23:59:59Z"},
+              activity(BASE + 3000, event_id="late")]
+    msgs = envelopes(spark, values, clocks=[BASE + 100_000 + i for i in range(4)])
+    rows = [dict(partition=0, offset=i, timestamp=M.EPOCH_TS + timedelta(milliseconds=BASE + 100_000 + i),
+                 value=json.dumps(v).encode()) for i, v in enumerate(values)]
+    _, want = M.window_model(M.decode_activity(rows), size=10_000, bound=2_000, lateness=5_000)
+    got = sorted((M.micros(r.window_start) // 1000, r.firing_no, r.kind, r["count"], r.watermark_ms)
+                 for r in W.window_firings(_classes(msgs, SMALL), SMALL).collect())
+    assert got == sorted(want) and len(got) == 1
