@@ -40,20 +40,6 @@ def varint_unsigned(u: Column, max_bytes: int = 10) -> Column:
     return F.concat(*parts)
 
 
-def zigzag_int_hex(n: Column) -> Column:
-    """Avro int (zigzag varint of a 32-bit value) as hex text."""
-    n = n.cast("long")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    return varint_unsigned(z, 5)
-
-
-def zigzag_long_hex(n: Column) -> Column:
-    """Avro long (zigzag varint of a 64-bit value) as hex text."""
-    n = n.cast("long")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    return varint_unsigned(z, 10)
-
-
 def _stage_double_bits(df: DataFrame, x: str, out: str) -> DataFrame:
     """Add ``out``: the IEEE-754 bit pattern of double column ``x`` as a long, by arithmetic.
 
@@ -82,26 +68,6 @@ def _stage_double_bits(df: DataFrame, x: str, out: str) -> DataFrame:
     return df.withColumn(out, bits).drop(a, e0, e)
 
 
-def double_bits(x: Column) -> Column:
-    """IEEE-754 bit pattern of a double as a long (single expression form)."""
-    df_free = F.abs(x.cast("double"))
-    e0 = F.when((df_free > 0.0) & (df_free < float("inf")), F.floor(F.log2(df_free))).cast("int")
-    scaled0 = df_free / F.pow(F.lit(2.0), e0)
-    e = F.when(scaled0 >= 2.0, e0 + 1).when(scaled0 < 1.0, e0 - 1).otherwise(e0)
-    is_sub = e < -1022
-    mant = F.when(is_sub, df_free / F.lit(2.0 ** -1074)).otherwise(
-        ((df_free / F.pow(F.lit(2.0), e)) - 1.0) * F.lit(float(2 ** 52))).cast("long")
-    exp_field = F.when(is_sub, F.lit(0)).otherwise(e + 1023).cast("long")
-    xv = x.cast("double")
-    sign = F.when((xv < 0) | (xv.cast("string") == "-0.0"), F.lit(-9223372036854775808)).otherwise(
-        F.lit(0)).cast("long")
-    return (F.when(F.isnan(xv), F.lit(0x7FF8000000000000))
-            .when(xv == float("inf"), F.lit(0x7FF0000000000000))
-            .when(xv == float("-inf"), F.lit(-0x10000000000000))
-            .when(df_free == 0.0, sign)
-            .otherwise(F.shiftleft(exp_field, 52).bitwiseOR(mant).bitwiseOR(sign))).cast("long")
-
-
 def _le_hex(bits: Column) -> Column:
     h = F.lpad(F.hex(bits), 16, "0")
     return F.concat(*[F.substring(h, 15 - 2 * i, 2) for i in range(8)])

@@ -54,31 +54,43 @@ def _combine(agg: str, before: Column, local: Column) -> Column:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
-                 aggs: list[Running]) -> DataFrame:
+                 aggs: list[Running], levels: int = 1, fanout: int = 1024, _tag: str = "") -> DataFrame:
     """Add running aggregates over ``order`` within ``keys``; ``bucket`` must not fall as
-    ``order`` rises.  Returns ``df`` with one extra column per entry of ``aggs``."""
-    b = "__scan_bucket"
+    ``order`` rises.  Returns ``df`` with one extra column per entry of ``aggs``.
+
+    With ``levels > 1`` the prefix over bucket totals is itself an ordered scan over buckets of
+    ``fanout`` buckets, so no step orders more than (buckets / fanout) rows in one partition; use
+    it when a key spans very many buckets (years of one-second buckets).
+    """
+    p = f"__scan{_tag}_"
+    b = p + "bucket"
     staged = df.withColumn(b, bucket)
     for i, spec in enumerate(aggs):
-        staged = staged.withColumn(f"__scan_v{i}", spec.value)
+        staged = staged.withColumn(f"{p}v{i}", spec.value)
     part = [F.col(k) for k in keys] + [F.col(b)]
     inc = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exc = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for i, spec in enumerate(aggs):
         w = inc if spec.inclusive else exc
-        staged = staged.withColumn(f"__scan_l{i}", _local(spec.agg, F.col(f"__scan_v{i}")).over(w))
+        staged = staged.withColumn(f"{p}l{i}", _local(spec.agg, F.col(f"{p}v{i}")).over(w))
     totals = staged.groupBy(*keys, b).agg(
-        *[_local(spec.agg, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, spec in enumerate(aggs)])
-    earlier = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(b)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = totals.select(
-        *keys, b,
-        *[(F.max if spec.agg == "max" else F.sum)(F.col(f"__scan_t{i}")).over(earlier).alias(f"__scan_p{i}")
-          for i, spec in enumerate(aggs)])
+        *[_local(spec.agg, F.col(f"{p}v{i}")).alias(f"{p}t{i}") for i, spec in enumerate(aggs)])
+    if levels > 1:
+        outer = [Running(f"{p}p{i}", "max" if spec.agg == "max" else "sum", F.col(f"{p}t{i}"), inclusive=False)
+                 for i, spec in enumerate(aggs)]
+        before = ordered_scan(totals, keys, [F.col(b)], F.floor(F.col(b) / F.lit(fanout)), outer,
+                              levels - 1, fanout, _tag + "o").select(*keys, b, *[f"{p}p{i}" for i in range(len(aggs))])
+    else:
+        earlier = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(b)).rowsBetween(
+            Window.unboundedPreceding, -1)
+        before = totals.select(
+            *keys, b,
+            *[(F.max if spec.agg == "max" else F.sum)(F.col(f"{p}t{i}")).over(earlier).alias(f"{p}p{i}")
+              for i, spec in enumerate(aggs)])
 
     joined = staged.join(before, on=keys + [b], how="left")
     out = joined
     for i, spec in enumerate(aggs):
-        out = out.withColumn(spec.name, _combine(spec.agg, F.col(f"__scan_p{i}"), F.col(f"__scan_l{i}")))
-    drop = [b] + [c for c in out.columns if c.startswith("__scan_")]
+        out = out.withColumn(spec.name, _combine(spec.agg, F.col(f"{p}p{i}"), F.col(f"{p}l{i}")))
+    drop = [b] + [c for c in out.columns if c.startswith(p)]
     return out.drop(*drop)

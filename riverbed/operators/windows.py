@@ -31,12 +31,14 @@ from riverbed.operators.scan import Running, ordered_scan
 @dataclass(frozen=True)
 class WindowRules:
     """Window size, disorder bound and allowed lateness in ms; ``bucket_ms`` sizes the arrival
-    buckets of the running watermark (a bucket should fit in one task)."""
+    buckets of the running watermark (a bucket should fit in one task), and ``scan_levels`` > 1
+    makes the prefix over those buckets hierarchical for inputs spanning very many buckets."""
 
     size_ms: int = 60_000
     bound_ms: int = 10_000
     lateness_ms: int = 120_000
     bucket_ms: int = 1_000
+    scan_levels: int = 1
 
 
 DEFAULT_RULES = WindowRules()
@@ -67,7 +69,8 @@ def watermark_trace(decoded: DataFrame, rules: WindowRules = DEFAULT_RULES) -> D
         decoded, keys=[], order=arrival_order(), bucket=arrival_bucket(F.col("timestamp"), rules.bucket_ms),
         aggs=[Running("arrival_rank", "count", F.lit(1)),
               Running("__max_before", "max", F.col("event_ms"), inclusive=False),
-              Running("__max_after", "max", F.col("event_ms"))])
+              Running("__max_after", "max", F.col("event_ms"))],
+        levels=rules.scan_levels)
     lag = rules.bound_ms + 1
     return (scanned
             .withColumn("watermark_before", (F.col("__max_before") - lag).cast("long"))

@@ -26,8 +26,6 @@ ENVELOPE_SCHEMA = T.StructType([
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
-ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
-
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic folder (or table file) of envelopes as a batch DataFrame."""

@@ -280,7 +280,8 @@ def finish_user_totals(spark: SparkSession, output: str, checkpoint: str,
 
 
 def _print(spark: SparkSession, path: str) -> None:
-    lines = U.user_report_lines(spark.read.parquet(path)).orderBy("clock_ms", "user_id", "kind")
+    lines = (U.user_report_lines(spark.read.parquet(path)).coalesce(1)
+             .sortWithinPartitions("clock_ms", "user_id", "kind"))
     for row in lines.toLocalIterator():
         print(row.line, flush=True)
 

@@ -130,7 +130,8 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
         state.write(new_state, batch_id)
         classes.unpersist()
         if print_lines:
-            lines = W.window_report_lines(spark.read.parquet(path)).orderBy("window_start", "firing_no")
+            lines = (W.window_report_lines(spark.read.parquet(path)).coalesce(1)
+                     .sortWithinPartitions("window_start", "firing_no"))
             for row in lines.toLocalIterator():
                 print(row.line, flush=True)
 

@@ -36,3 +36,15 @@ def test_global_scan_needs_no_single_partition_pass_over_rows(spark):
     plan = got._jdf.queryExecution().sparkPlan().toString()
     assert "Python" not in plan
     assert got.filter(F.col("t") >= 6).agg(F.min("m")).first()[0] == 6
+
+
+def test_two_level_scan_matches_one_level(spark):
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 3), rng.randint(0, 20_000), i, rng.randint(-9, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, t int, seq int, v int")
+    aggs = [Running("m", "max", F.col("v"), inclusive=False), Running("s", "sum", F.col("v")),
+            Running("n", "count", F.col("v"))]
+    one = ordered_scan(df, ["k"], [F.col("t"), F.col("seq")], F.floor(F.col("t") / 10), aggs)
+    two = ordered_scan(df, ["k"], [F.col("t"), F.col("seq")], F.floor(F.col("t") / 10), aggs, levels=2, fanout=16)
+    cols = ["k", "t", "seq", "v", "m", "s", "n"]
+    assert sorted(tuple(r) for r in one.select(*cols).collect()) == sorted(tuple(r) for r in two.select(*cols).collect())

@@ -179,3 +179,12 @@ def test_far_future_event_time_fires_without_a_range_blowup(spark):
     got = sorted((M.micros(r.window_start) // 1000, r.firing_no, r.kind, r["count"], r.watermark_ms)
                  for r in W.window_firings(_classes(msgs, SMALL), SMALL).collect())
     assert got == sorted(want) and len(got) == 1
+
+
+def test_hierarchical_watermark_scan_gives_the_same_trace(spark, small_dir):
+    msgs = spark.read.parquet(os.path.join(small_dir, "activity_messages.parquet"))
+    decoded = activity_strict_decode(msgs, keep_timestamp=True)
+    cols = ["partition", "offset", "arrival_rank", "watermark_before", "watermark_after"]
+    one = W.watermark_trace(decoded).select(*cols)
+    two = W.watermark_trace(decoded, W.WindowRules(bucket_ms=100, scan_levels=3)).select(*cols)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
