@@ -31,8 +31,14 @@ class VersionedTable:
         return sorted(out)
 
     def latest_before(self, batch_id: int) -> int | None:
-        older = [v for v in self._versions() if v < batch_id]
-        return older[-1] if older else None
+        """Newest committed version below ``batch_id``.  Batch ids are consecutive, so this is
+        normally ``batch_id - 1`` and found with one existence check."""
+        for version in range(batch_id - 1, -1, -1):
+            if fs.exists(self.spark, f"{self.root}/v={version}/_SUCCESS"):
+                return version
+            if version == batch_id - 1 and not fs.exists(self.spark, self.root):
+                return None
+        return None
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v={version}")
