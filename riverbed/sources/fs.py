@@ -32,3 +32,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
     """True when a streaming checkpoint has committed at least one micro-batch."""
     return bool([n for n in children(spark, f"{checkpoint.rstrip('/')}/commits") if not n.startswith(".")])
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

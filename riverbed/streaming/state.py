@@ -3,7 +3,8 @@
 A job keeps its state as a small Parquet table per committed micro-batch under its checkpoint
 folder: ``<root>/v=<batch_id>``.  A batch reads the newest version below its own id and writes its
 own once, so re-running a batch after a failure reads the same input state and finds its
-output already committed: the result is exactly once, and nothing is ever deleted.  Reading state back from storage also cuts the lineage that
+output already committed: the result is exactly once.  Outputs are never deleted; a state
+version is removed only by the run that wrote it, once two newer versions exist.  Reading state back from storage also cuts the lineage that
 would otherwise grow batch after batch.
 """
 
@@ -20,6 +21,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         out = []
@@ -48,19 +50,29 @@ class VersionedTable:
         return versions[-1] if versions else None
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write the version of ``batch_id`` once and return it read back."""
+        """Write the version of ``batch_id`` once and return it read back.
+
+        Versions this object wrote earlier than ``batch_id - 1`` are removed: the newest two
+        cover a re-run of the current batch, and older ones are never read again.
+        """
         path = f"{self.root}/v={batch_id}"
-        write_once(self.spark, df, path)
+        written = write_once(self.spark, df, path)
+        if written:
+            self._written.append(batch_id)
+        for old in [v for v in self._written if v < batch_id - 1]:
+            fs.delete_tree(self.spark, f"{self.root}/v={old}")
+            self._written.remove(old)
         return self.spark.read.parquet(path)
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` as Parquet to ``path`` unless an earlier attempt already committed it.
 
     Micro-batch steps are deterministic, so a committed folder (with ``_SUCCESS``) already holds
-    exactly what a re-run would write; nothing is deleted.  A crashed attempt leaves only the
+    exactly what a re-run would write; nothing is deleted.  Returns whether it wrote.  A crashed attempt leaves only the
     committer's hidden ``_temporary`` folder, which readers skip.
     """
     if "_SUCCESS" in fs.children(spark, path):
-        return
+        return False
     df.write.mode("append").parquet(path)
+    return True
