@@ -157,3 +157,19 @@ SELECT make_timestamp(start_ms * 1000) AS window_start, CAST(firing_no AS INTEGE
 FROM firings"""
 
 ACTIVITY_WINDOW_REPORT_SQL = WINDOW_REPORT_LINES_SQL
+
+# event_time text of every object message whose event_time is a JSON string, with its epoch ms.
+ISO_TO_EPOCH_MS_SQL = r"""
+WITH m AS (
+  SELECT "partition", "offset", decode(value) AS t FROM activity_messages
+  WHERE value IS NOT NULL
+), s AS (
+  SELECT "partition", "offset", json_extract_string(t, '$.event_time') AS event_time FROM m
+  WHERE json_valid(t) AND json_type(t) = 'OBJECT' AND json_type(t, '$.event_time') = 'VARCHAR'
+)
+SELECT "partition", "offset", event_time,
+  CASE WHEN regexp_full_match(event_time,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+    THEN CAST(floor(epoch_us(TRY_CAST(CASE WHEN regexp_matches(event_time, '(Z|[+-][0-9]{2}:[0-9]{2})$')
+      THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ)) / 1000) AS BIGINT) END AS event_ms
+FROM s"""

@@ -11,6 +11,7 @@ from riverbed.plans import activity, activity_sql, retail, retail_sql, totals, t
 
 PAIRS = [
     (activity.activity_strict_decode, activity_sql.ACTIVITY_STRICT_DECODE_SQL),
+    (activity.iso_to_epoch_ms, activity_sql.ISO_TO_EPOCH_MS_SQL),
     (activity.epoch_ms_to_iso, activity_sql.EPOCH_MS_TO_ISO_SQL),
     (activity.watermark_trace, activity_sql.WATERMARK_TRACE_SQL),
     (activity.lateness_classes, activity_sql.LATENESS_CLASSES_SQL),
