@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbed.session import ensure_conf
+from riverbed.session import ensure_checkpoint_dir, ensure_conf
 from riverbed.sources.topics import spread
 
 
@@ -40,4 +40,5 @@ def materialize(df: DataFrame) -> DataFrame:
     events), so the scan, decode and shuffle run once; it also cuts the lineage a lost executor
     would have to recompute.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
