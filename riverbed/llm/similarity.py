@@ -41,6 +41,8 @@ OVERLAP, SIZES = 7, 3
 SAMPLE, SURE = 64, 0.375
 # Documents in one block of a cell; a cell holds two blocks at most.
 BLOCK = 2000
+# Bits of the filter that drops texts without a cell before the shuffle: 2**20 rows of 64 bits.
+FILTER_BITS = 1 << 26
 
 
 def needed(a: int, b: int) -> int:
@@ -133,6 +135,19 @@ def _routes(sets: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.flatten(F.collect_list("cells")).alias("cells")))
 
 
+def _with_cells(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Texts of the documents that have cells.
+
+    Most documents have none, and a filter of fixed size keeps their texts out of the shuffle.
+    It may let some through, which the join then drops.
+    """
+    word = F.expr(f"pmod(xxhash64(id), {FILTER_BITS}) div 64")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")
+    present = cells.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passed = docs.join(F.broadcast(present), word == F.col("word")).where(bit.bitwiseAND(F.col("bits")) != 0)
+    return passed.select("id", "text").join(cells, "id")
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
@@ -220,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stored(groups.select("digest", "copies", "set.*"), "distinct-sets")
     copies = known.select("digest", F.col("id").alias("a")).join(
         sets.where("copies > 1").select("digest", F.col("id").alias("b")), "digest").select("a", "b")
-    cells = (docs.join(_routes(sets), "id").select("id", "text", "cells")
+    cells = (_with_cells(docs, stored(_routes(sets), "cells")).select("id", "text", "cells")
              .mapInArrow(_whole_sets, "id long, shingles binary, cells array<struct<leader: long, i: long, j: long>>")
              .select(F.explode("cells").alias("cell"), "id", "shingles")
              .select("cell.*", "id", "shingles"))
