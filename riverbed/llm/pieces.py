@@ -12,6 +12,7 @@ each task remembers those that it has seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words and pairs of pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class PieceEncoder:
@@ -39,12 +40,12 @@ class PieceEncoder:
         self.ids = {lib.id_to_piece(i): i for i in ids}
         self.scores = {lib.id_to_piece(i): lib.get_score(i) for i in ids}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
-            raise ValueError("models with pieces across words are not supported")
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) or "\n" in piece for piece in self.ids):
+            raise ValueError("models with pieces across words or lines are not supported")
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
@@ -72,39 +73,48 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text; a character that no piece covers stands for itself."""
-        last: list[str] = [""] * (len(text) + 1)
-        matches: list[list[str]] = [[] for _ in range(len(text) + 1)]
-        for end, piece in self.automaton.iter(text):
-            matches[end + 1].append(piece)
-        for end in range(1, len(text) + 1):
-            for piece in matches[end]:
-                before = end - len(piece)
-                if not before or self.compatible(last[before], piece):
-                    last[end] = piece
-                    break
-            else:
-                last[end] = text[end - 1]
-        out, end = [], len(text)
-        while end:
+        last = list(text)
+        fits = self.fits
+        found = 0
+        # At each end the automaton names the longest piece first; only one fits.
+        for end, (piece, size) in self.automaton.iter(text):
+            if end < found:
+                continue
+            before = end - size
+            if before >= 0:
+                pair = (last[before], piece)
+                fit = fits.get(pair)
+                if fit is None:
+                    fit = self.compatible(*pair)
+                if not fit:
+                    continue
+            last[end] = piece
+            found = end + 1
+        out, end = [], len(text) - 1
+        while end >= 0:
             out.append(last[end])
             end -= len(last[end])
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids: list[int] = []
+        ids = array("i")
         for piece in self.pieces(word):
             known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+            if known is not None:
+                ids.append(known)
+            else:
+                ids.extend(self.bytes[b] for b in piece.encode())
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin or end ids."""
         if not text:
             return np.zeros(0, np.int32)
-        if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
+        if "  " in text or text[0] == " " or SPACE in text or "\0" in text:
             parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
         else:
-            parts = [SPACE + w for w in text.split(" ")]
+            # A line break is in no piece but its own bytes, so it parts a text like a space.
+            parts = (SPACE + text.replace(" ", "\0" + SPACE).replace("\n", "\0\n\0")).split("\0")
         words = self.words
         if len(words) > REMEMBERED:
             words.clear()
@@ -112,8 +122,7 @@ class PieceEncoder:
         for part in parts:
             ids = words.get(part)
             if ids is None:
-                # A line break is in no piece but its own bytes, so it parts a text like a space.
-                ids = words[part] = b"".join(map(self._word, re.split("(\n)", part)))
+                ids = words[part] = self._word(part)
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 

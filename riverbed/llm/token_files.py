@@ -9,6 +9,7 @@ the other columns are delta-encoded.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,41 +21,8 @@ from tokenizers import Tokenizer
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
-# Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
-
-
-class WordwiseEncoder:
-    """Encodes texts with the tokenizers library and remembers words.
-
-    A byte-level tokenizer always starts a new token at a space before a word.  So a text is
-    encoded word by word, unless it has runs of spaces or one of the added tokens.
-    """
-
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        plain = ["  " not in t and t[-1:] != " " and not any(a in t for a in self.added) for t in texts]
-        split = [t.replace(" ", "\0 ").split("\0") if p and "\0" not in t else [] for t, p in zip(texts, plain, strict=True)]
-        new = list(set().union(*split) - self.words.keys())
-        self.words.update(zip(new, self._learn(new), strict=True))
-        whole = iter(self._learn([t for t, s in zip(texts, split, strict=True) if not s]))
-        return [b"".join(map(self.words.__getitem__, s)) if s else next(whole) for s in split]
-
-
-def _pieces(column: pa.Array, size: int = 256) -> Iterator[list[str]]:
-    for first in range(0, len(column), size):
-        yield column.slice(first, size).fill_null("").to_pylist()
+# Texts encoded in one call.
+TEXTS = 256
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
@@ -68,18 +36,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(shared.value)
-        end = np.array([end_id], np.uint32).tobytes()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        encoder = Tokenizer.from_str(shared.value)
         for batch in batches:
-            done = 0
-            for texts in _pieces(batch.column(1)):
-                ids = [x + end for x in encoder.encode(texts)]
-                n_tokens = np.array([len(x) // 4 for x in ids])
+            for first in range(0, len(batch), TEXTS):
+                part = batch.slice(first, TEXTS)
+                found = encoder.encode_batch_fast(part.column(1).fill_null("").to_pylist(), add_special_tokens=False)
+                ids = [np.array([*x.ids, end_id], np.uint32) for x in found]
+                n_tokens = np.array([len(x) for x in ids])
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_tokens)]), pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), pa.array(n_tokens), tokens],
+                                                  pa.array(np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), tokens],
                                                  names=["doc_id", "n_tokens", "tokens"])
-                done += len(texts)
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
