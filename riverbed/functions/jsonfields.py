@@ -5,7 +5,7 @@ per row.  Two decoding styles are offered:
 
 * **strict** (activity, value and rule messages): the value must be exactly one JSON object with
   only white space after it; a field that is missing or does not convert drops the message.
-* **lenient** (retail lines): any JSON object is read; a missing or unconvertible field is null.
+* **lenient** (retail lines): the value must be such an object too, but a missing or unconvertible field is null.
 
 Conversions follow the usual dynamic-language rules for ``int(x)``, ``float(x)`` and ``str(x)``
 on decoded JSON: fractions are cut toward zero, ``true``/``false`` count as 1/0 for the strict
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # <text> is a single JSON value followed by nothing but white space.
 SENTINEL = "riverbed:end-of-message"
 
+# A decimal number in a string; not NaN, Infinity, hexadecimal digits or type suffixes.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 # JSON white space before an object's opening brace.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -106,8 +109,10 @@ def int_lenient(parsed: Column, name: str, root: str = "$") -> Column:
 
 
 def double_strict(parsed: Column, name: str, root: str = "$") -> Column:
-    """Double from a JSON number, a numeric string, or true/false as 1.0/0.0."""
-    return F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("double"))
+    """Double from a JSON number, a string holding a decimal number, or true/false as 1.0/0.0."""
+    number = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("double"))
+    text = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string"))
+    return F.when((_type_of(field(parsed, name, root)) != "STRING") | text.rlike(_DECIMAL), number)
 
 
 def double_lenient(parsed: Column, name: str, root: str = "$") -> Column:

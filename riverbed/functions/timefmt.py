@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted ISO-8601 layout: date, 'T', time to the second, an optional fraction of 1 to 6 digits,
-# and an optional zone ('Z' or a signed HH:MM offset).
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# and an optional zone ('Z' or a signed HH:MM offset under 24 hours).
+ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
+               r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z")
 
 MS_PER_DAY = 86_400_000
 
@@ -21,15 +21,13 @@ def iso_to_epoch_ms(text: Column) -> Column:
     """ISO-8601 text to epoch milliseconds, rounded down; null when the text does not parse.
 
     The layout is checked by pattern first, then the calendar (month 13, February 30, hour 24)
-    by Spark's own timestamp cast.
+    by Spark's own timestamp cast.  The offset is taken off by arithmetic.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    instant = F.when(text.rlike(ISO_PATTERN), _try_timestamp(zoned))
-    return F.call_function("unix_millis", instant)
-
-
-def _try_timestamp(text: Column) -> Column:
-    return text.try_cast("timestamp")
+    part = lambda k: F.regexp_extract(text, ISO_PATTERN, k)
+    local = F.call_function("unix_millis", F.concat(part(1), F.lit("Z")).try_cast("timestamp"))
+    minutes = part(3).try_cast("long") * 60 + part(4).try_cast("long")
+    offset = F.coalesce(F.when(part(2) == "-", -minutes).otherwise(minutes), F.lit(0)) * 60_000
+    return F.when(text.rlike(ISO_PATTERN), local - offset)
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:

@@ -63,7 +63,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     and empty lines give no row, quoted fields lose their quotes and doubled quotes; an empty
     field is null.  Output: ``file_name, line_no`` and the eight snake_case fields as text.
     """
-    text = F.regexp_replace(F.decode(F.col("raw"), CSV_ENCODING), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("raw"), CSV_ENCODING), r"\r\z", "")
     staged = lines.select("file_name", "line_no", text.alias("__text"))
     staged = staged.filter((F.col("line_no") > 1) & (F.length("__text") > 0))
     parsed = staged.select("file_name", "line_no",
@@ -171,17 +171,17 @@ def json_lenient_decode(messages: DataFrame, keep: list[str] | None = None) -> D
     unconvertible field is null; everything else is skipped."""
     keep = keep if keep is not None else ["partition", "offset"]
     staged = messages.select(*keep, F.col("value").cast("string").alias("__text"))
-    staged = J.with_parsed(staged, F.col("__text"), "__json", whole_message=False)
-    ok = F.col("__json").isNotNull() & J.is_object_text(F.col("__text"))
+    staged = J.with_parsed(staged, F.col("__text"), "__json", whole_message=True)
+    ok = J.is_single_object(F.col("__text"), F.col("__json"))
     p = F.col("__json")
     fields = {
-        "invoice_no": J.text_lenient(p, "invoice_no"),
-        "stock_code": J.text_lenient(p, "stock_code"),
-        "description": J.text_lenient(p, "description"),
-        "quantity": J.int_lenient(p, "quantity"),
-        "invoice_date": J.text_lenient(p, "invoice_date"),
-        "unit_price": J.double_lenient(p, "unit_price"),
-        "customer_id": J.int_lenient(p, "customer_id"),
-        "country": J.text_lenient(p, "country"),
+        "invoice_no": J.text_lenient(p, "invoice_no", J.WRAPPED_ROOT),
+        "stock_code": J.text_lenient(p, "stock_code", J.WRAPPED_ROOT),
+        "description": J.text_lenient(p, "description", J.WRAPPED_ROOT),
+        "quantity": J.int_lenient(p, "quantity", J.WRAPPED_ROOT),
+        "invoice_date": J.text_lenient(p, "invoice_date", J.WRAPPED_ROOT),
+        "unit_price": J.double_lenient(p, "unit_price", J.WRAPPED_ROOT),
+        "customer_id": J.int_lenient(p, "customer_id", J.WRAPPED_ROOT),
+        "country": J.text_lenient(p, "country", J.WRAPPED_ROOT),
     }
     return staged.filter(ok).select(*keep, *[c.alias(n) for n, c in fields.items()])

@@ -132,12 +132,15 @@ def live_totals_asof(accepted: DataFrame, blocks: DataFrame, at_ms: int,
 
 
 def user_event_outcomes(accepted: DataFrame, ignored: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per user: accepted and ignored counts, accepted sum, and block time and rule count."""
+    """Per user: accepted and ignored counts, accepted sum, and block time and rule count.
+
+    Blocked users who never sent an event have a row too.
+    """
     acc = accepted.groupBy("user_id").agg(F.count(F.lit(1)).alias("accepted_events"),
                                           F.sum(_exact(F.col("value"))).alias("__sum"))
     ign = ignored.groupBy("user_id").agg(F.count(F.lit(1)).alias("ignored_events"))
     users = acc.join(ign, "user_id", "full_outer")
-    out = users.join(blocks, "user_id", "left")
+    out = users.join(blocks, "user_id", "full_outer")
     return out.select(
         "user_id",
         F.coalesce(F.col("accepted_events"), F.lit(0)).cast("long").alias("accepted_events"),

@@ -75,7 +75,7 @@ def retail_csv_to_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_avro(spark: SparkSession, topic_path: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, timeout_s: float = 600.0) -> DataFrame:
+                max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Drain an Avro topic folder into ``output`` and return the folder's content."""
     stream = topics.stream_topic(spark, topic_path, max_files_per_trigger)
     S.run_to_end(S.start_avro_ingest(spark, stream, output, checkpoint), timeout_s)
@@ -83,7 +83,7 @@ def ingest_avro(spark: SparkSession, topic_path: str, output: str, checkpoint: s
 
 
 def ingest_json(spark: SparkSession, topic_path: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, timeout_s: float = 600.0,
+                max_files_per_trigger: int | None = None, timeout_s: float | None = None,
                 query_name: str = "retail-json-ingest") -> DataFrame:
     """Drain a JSON topic folder through the SQL insert into ``output``; returns its content."""
     stream = topics.stream_topic(spark, topic_path, max_files_per_trigger)

@@ -28,7 +28,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def run_window_job(spark: SparkSession, activity_topic: str, output: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, print_lines: bool = True,
-                   rules: W.WindowRules = W.DEFAULT_RULES, timeout_s: float = 900.0) -> DataFrame:
+                   rules: W.WindowRules = W.DEFAULT_RULES, timeout_s: float | None = None) -> DataFrame:
     """Window-count job: read the activity topic, decode strictly, stamp event time, count
     tumbling windows with watermark and allowed lateness, print each firing line; returns the
     firing log written so far."""
@@ -41,7 +41,7 @@ def run_window_job(spark: SparkSession, activity_topic: str, output: str, checkp
 
 def run_user_totals_job(spark: SparkSession, value_topic: str, rule_topic: str, output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, print_lines: bool = True,
-                        rules: U.TotalsRules = U.DEFAULT_RULES, timeout_s: float = 900.0) -> DataFrame:
+                        rules: U.TotalsRules = U.DEFAULT_RULES, timeout_s: float | None = None) -> DataFrame:
     """User-totals job on the message clock: read both topics, block users live, keep expiring
     totals, emit snapshots, print every line; returns the merged log."""
     values = topics.stream_topic(spark, value_topic, max_files_per_trigger)

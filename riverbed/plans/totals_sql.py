@@ -117,9 +117,9 @@ USER_EVENT_OUTCOMES_SQL = "WITH " + DECODED_CTE + """, per_user AS (
          CAST(coalesce(sum(CAST(value AS DECIMAL(38, 9))) FILTER (WHERE NOT is_ignored), 0) AS DOUBLE) AS accepted_sum
   FROM flagged GROUP BY user_id
 )
-SELECT p.user_id, p.accepted_events, p.ignored_events, p.accepted_sum, b.blocked_at_ms,
-       coalesce(b.rule_count, 0) AS rule_count
-FROM per_user p LEFT JOIN blocklist b USING (user_id)"""
+SELECT user_id, coalesce(p.accepted_events, 0) AS accepted_events, coalesce(p.ignored_events, 0) AS ignored_events,
+       coalesce(p.accepted_sum, 0) AS accepted_sum, b.blocked_at_ms, coalesce(b.rule_count, 0) AS rule_count
+FROM per_user p FULL JOIN blocklist b USING (user_id)"""
 
 # Interval 5 s: clock plus interval floored to a second, one second on when not after the clock.
 FIRST_SNAPSHOT_TIME_SQL = "WITH " + DECODED_CTE + """

@@ -29,9 +29,10 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(not n.startswith((".", "_")) or n == "_spark_metadata" for n in children(spark, path))
 
 
-def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
-    """True when a streaming checkpoint has committed at least one micro-batch."""
-    return bool([n for n in children(spark, f"{checkpoint.rstrip('/')}/commits") if not n.startswith(".")])
+def is_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """True when a streaming query has used this checkpoint, even if it stopped within its first
+    micro-batch: the query's identity is written before any data."""
+    return "metadata" in children(spark, checkpoint)
 
 
 def delete_tree(spark: SparkSession, path: str) -> None:

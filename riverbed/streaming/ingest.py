@@ -30,7 +30,7 @@ RETAIL_SELECT_SQL = ("SELECT invoice_no, stock_code, {description} AS descriptio
 
 def guard_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
     """Refuse a fresh checkpoint on an output folder that already holds data."""
-    if not fs.has_committed_batches(spark, checkpoint) and fs.has_data_files(spark, output):
+    if not fs.is_checkpoint(spark, checkpoint) and fs.has_data_files(spark, output):
         raise ValueError(
             f"output folder {output!r} already holds data but checkpoint {checkpoint!r} is new; "
             "resume with the checkpoint that wrote it")
@@ -95,11 +95,17 @@ def start_json_ingest(spark: SparkSession, messages: DataFrame, output: str, che
     return _trigger(writer, available_now, processing_time).toTable(sink)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for a drain-and-stop query, then make sure it is stopped; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until a drain-and-stop query has read everything; re-raise its failure.
+
+    There is no limit by default.  If ``timeout_s`` passes first, the query is stopped and
+    ``TimeoutError`` is raised, since its output is incomplete.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"the stream had not read all of its input after {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise error

@@ -158,3 +158,10 @@ def test_double_bits(spark):
     staged = avro._stage_double_bits(df, "x", "bits")
     for r in staged.collect():
         assert r.bits == struct.unpack("<q", struct.pack("<d", r.x))[0]
+
+
+def test_iso_time_edges(spark):
+    cases = {"2026-03-02T08:00:00+19:00": 1772370000000, "2026-03-02T08:00:00-23:59": 1772524740000,
+             "2026-03-02T08:00:00Z\n": None, "2026-03-02T08:00:00+24:00": None}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", timefmt.iso_to_epoch_ms(F.col("t")).alias("ms"))
+    assert {r.t: r.ms for r in rows.collect()} == cases

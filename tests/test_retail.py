@@ -66,10 +66,10 @@ def test_json_lenient_cases(spark):
               '{"quantity": "6.5", "customer_id": "", "unit_price": true, "description": null}',
               '{"quantity": 99999999999}', "[1]", "", None, '{"trunc', '{"invoice_no": "a"} trailing']
     got = {r.offset: r for r in R.json_lenient_decode(envelopes(spark, values)).collect()}
-    assert sorted(got) == [0, 1, 2, 7]
+    assert sorted(got) == [0, 1, 2]
     assert (got[0].invoice_no, got[0].quantity, got[0].unit_price, got[0].customer_id) == ("5", 6, 2.55, 17850)
     assert (got[1].quantity, got[1].customer_id, got[1].unit_price, got[1].description) == (None, None, None, None)
-    assert got[2].quantity is None and got[7].invoice_no == "a"
+    assert got[2].quantity is None
 
 
 def test_json_encode_round_trip(spark, small_dir):
