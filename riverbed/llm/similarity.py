@@ -64,8 +64,14 @@ def subset_limit() -> int:
     return size
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few documents at a time, so a task holds the words of few texts at once."""
     for batch in batches:
+        yield from (batch.slice(first, 500) for first in range(0, len(batch), 500))
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         sets = shingle_sets(batch.column(1))
         yield pa.RecordBatch.from_arrays([
             batch.column(0),
@@ -149,7 +155,7 @@ def _with_cells(docs: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary()), batch.column(2)],
             names=["id", "shingles", "cells"])
