@@ -148,6 +148,8 @@ def identify_language(docs: DataFrame, profiles: Profiles, text_col: str = "text
             scores.append(score)
         return pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores)})
 
+    # Else a filter on the result would have every text read twice.
+    predict = predict.asNondeterministic()
     others = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
                         predict(F.col(text_col).cast("string")).alias("found"))
