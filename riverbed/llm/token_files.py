@@ -10,7 +10,9 @@ the other columns are delta-encoded.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,42 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 # Texts encoded in one call.
 TEXTS = 256
+# Words that a task remembers before it starts afresh.
+REMEMBERED = 600_000
+# White space whose tokens depend on what stands around it.
+WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+
+
+class WordwiseEncoder:
+    """Encodes texts with a byte-level tokenizer of the tokenizers library and remembers words.
+
+    Such a tokenizer always starts a new token at a single space or line break, so a text is
+    encoded word by word.  Texts with wider white space or one of the added tokens are encoded whole.
+    """
+
+    def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.added = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.words: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _split(self, text: str) -> list[str]:
+        if WIDE_SPACE.search(text) or any(a in text for a in self.added):
+            return []
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers."""
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        split = [self._split(t) for t in texts]
+        new = list(set().union(*split) - self.words.keys())
+        self.words.update(zip(new, self._ids(new), strict=True))
+        whole = iter(self._ids([t for t, words in zip(texts, split, strict=True) if not words]))
+        return [b"".join(map(self.words.__getitem__, words)) if words else next(whole) for words in split]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
@@ -36,16 +74,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        encoder = Tokenizer.from_str(shared.value)
+        encoder = WordwiseEncoder(shared.value)
+        end = array("i", [end_id]).tobytes()
         for batch in batches:
             for first in range(0, len(batch), TEXTS):
                 part = batch.slice(first, TEXTS)
-                found = encoder.encode_batch_fast(part.column(1).fill_null("").to_pylist(), add_special_tokens=False)
-                ids = [np.array([*x.ids, end_id], np.uint32) for x in found]
-                n_tokens = np.array([len(x) for x in ids])
+                ids = [x + end for x in encoder.encode(part.column(1).fill_null("").to_pylist())]
+                n_tokens = np.array([len(x) // 4 for x in ids])
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_tokens)]), pa.int32()),
-                                                  pa.array(np.concatenate(ids).view(np.int32)))
+                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), tokens],
                                                  names=["doc_id", "n_tokens", "tokens"])
 

@@ -134,6 +134,15 @@ def test_token_files(spark, docs, texts):
     assert columns.column(0).has_offset_index
 
 
+def test_remembered_words_give_the_same_tokens():
+    rng = random.Random(3)
+    encoder = token_files.WordwiseEncoder(vocabulary("byte_bpe_50k.json").decode())
+    parts = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\u200b", "\0", "a", "b's", "'ll", "é", "中", "22", "!?", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(20_000)]
+    expected = encoder.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
+    assert [list(memoryview(x).cast("i")) for x in encoder.encode(mixed)] == [x.ids for x in expected]
+
+
 def test_web_archive_in_small_ranges(spark, docs, texts):
     pages = docs.select("doc_id", "text")
     records = warc.with_revisits(pages, "doc_id", "text").select(
