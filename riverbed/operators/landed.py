@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Offsets that share a bucket when messages are matched with stored offset ranges.
+OFFSETS_IN_BUCKET = 1000
+
 
 def row_count(landed: DataFrame) -> DataFrame:
     """One row: ``row_count``, repeated rows counted each time."""
@@ -48,3 +51,25 @@ def duplicate_rows(landed: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1)
             .select("topic", "partition", "offset", F.col("copies").cast("long").alias("copies"),
                     (F.col("__variants") == 1).alias("identical")))
+
+
+def offset_bucket(offset: str) -> Column:
+    return F.expr(f"({offset}) div {OFFSETS_IN_BUCKET}")
+
+
+def bucketed_ranges(log: DataFrame) -> DataFrame:
+    """One row for each bucket of offsets that a stored range touches, so that messages meet only
+    the ranges around them in a join on ``topic, partition, bucket``."""
+    return log.where("end_offset > start_offset").withColumn(
+        "bucket", F.explode(F.sequence(offset_bucket("start_offset"), offset_bucket("end_offset - 1"))))
+
+
+def lost_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Messages that an ingest skipped for good: no range of ``log`` (``topic, partition, start_offset,
+    end_offset``) holds their offset, though a later one of their partition was stored."""
+    ends = log.groupBy("topic", "partition").agg(F.max("end_offset").alias("stored_to"))
+    ranges = bucketed_ranges(log.select("topic", "partition", "start_offset", "end_offset")).alias("r")
+    past = (messages.join(ends, ["topic", "partition"]).where(F.col("offset") < F.col("stored_to")).drop("stored_to")
+            .dropDuplicates(["topic", "partition", "offset"]).withColumn("bucket", offset_bucket("offset")).alias("m"))
+    return past.join(ranges, F.expr("m.topic = r.topic AND m.partition = r.partition AND m.bucket = r.bucket "
+                                    "AND m.offset >= r.start_offset AND m.offset < r.end_offset"), "left_anti").drop("bucket")

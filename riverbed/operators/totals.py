@@ -120,6 +120,33 @@ def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
         (F.coalesce(F.col("__s0"), F.lit(0)) + F.col("__s1")).cast("double").alias("current_sum"))
 
 
+def skew_profile(running: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
+    """How hot each user is, from the rows of ``ttl_running_totals``.
+
+    Per user: events, events per clock minute that has any, the busiest minute, the segment with
+    most events, the longest segment and the largest frame.  A segment is an unbroken run of events
+    less than the TTL apart, which is what a snapshot chain has to walk in one piece.
+    """
+    order = [F.col("clock_ms"), F.col("partition"), F.col("offset")]
+    minute = _bucket(F.col("clock_ms"), 60_000)
+    follows = ordered_scan(running, ["user_id"], order, minute,
+                           [Running("earlier_ms", "max", F.col("clock_ms"), inclusive=False)])
+    starts = F.col("earlier_ms").isNull() | (F.col("clock_ms") - F.col("earlier_ms") >= rules.ttl_ms)
+    segments = ordered_scan(follows, ["user_id"], order, minute,
+                            [Running("segment_ms", "max", F.when(starts, F.col("clock_ms")))])
+    by_segment = segments.groupBy("user_id", "segment_ms").agg(
+        F.count("*").alias("events"), (F.max("clock_ms") - F.col("segment_ms")).alias("length_ms"),
+        F.max("values_count").alias("frame")).groupBy("user_id").agg(
+        F.max("events").alias("largest_segment_events"), F.max("length_ms").alias("longest_segment_ms"),
+        F.max("frame").alias("largest_frame_events"))
+    by_minute = running.groupBy("user_id", minute.alias("minute")).agg(F.count("*").alias("n")).groupBy("user_id").agg(
+        F.sum("n").alias("events"), (F.sum("n") / F.count("*")).alias("events_per_minute"),
+        F.max("n").alias("busiest_minute_events"))
+    return by_minute.join(by_segment, "user_id").select(
+        "user_id", "events", "events_per_minute", "busiest_minute_events", "largest_segment_events",
+        "longest_segment_ms", "largest_frame_events")
+
+
 def live_totals_asof(accepted: DataFrame, blocks: DataFrame, at_ms: int,
                      rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
     """Every user not blocked at ``at_ms`` with live values then: ``user_id, values_count,

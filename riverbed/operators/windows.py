@@ -78,6 +78,33 @@ def watermark_trace(decoded: DataFrame, rules: WindowRules = DEFAULT_RULES) -> D
             .drop("__max_before", "__max_after"))
 
 
+def common_watermark_trace(decoded: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """``watermark_trace`` for a topic whose partitions carry a watermark each: an event meets the
+    smallest of them, and none until every partition has delivered an event.
+
+    ``decoded`` also needs ``topic``.  ``partition`` becomes the partition's place in the order of
+    topics and partitions.  There is one running maximum for each partition, whose number is set
+    by the topic and not by the data; only their list goes to the driver.
+    """
+    sources = sorted((r.topic, r.partition) for r in decoded.select("topic", "partition").distinct().collect()) or [("", 0)]
+    known = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(p).cast("int").alias("partition")) for t, p in sources])
+    placed = decoded.withColumn("partition", F.array_position(known, F.struct("topic", "partition")).cast("int"))
+    own = [F.when(F.col("partition") == k, F.col("event_ms")) for k in range(1, len(sources) + 1)]
+    scanned = ordered_scan(
+        placed, keys=[], order=arrival_order(), bucket=arrival_bucket(F.col("timestamp"), rules.bucket_ms),
+        aggs=[Running("arrival_rank", "count", F.lit(1)),
+              *[Running(f"__before{k}", "max", value, inclusive=False) for k, value in enumerate(own)],
+              *[Running(f"__after{k}", "max", value) for k, value in enumerate(own)]],
+        levels=rules.scan_levels)
+
+    def smallest(name: str) -> Column:
+        reached = F.array(*[F.col(f"{name}{k}") for k in range(len(own))])
+        return F.when(F.forall(reached, lambda ms: ms.isNotNull()), F.array_min(reached) - (rules.bound_ms + 1)).cast("long")
+
+    return scanned.select(*decoded.columns, "arrival_rank", smallest("__before").alias("watermark_before"),
+                          smallest("__after").alias("watermark_after"))
+
+
 def lateness_classes(trace: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``watermark_ms`` and ``class``
     ('on_time', 'late', 'dropped') to a watermark trace."""
@@ -115,7 +142,7 @@ def fire_on_time(candidates: DataFrame, arrivals: DataFrame, rules: WindowRules
     costs one group, not a range of windows.
     """
     size = rules.size_ms
-    groups = (arrivals.groupBy(_last_reached_index(F.col("watermark_after"), size).alias("__idx"))
+    groups = (arrivals.where("watermark_after IS NOT NULL").groupBy(_last_reached_index(F.col("watermark_after"), size).alias("__idx"))
               .agg(F.min("watermark_after").alias("__wm"))
               .select("__idx", F.lit(0).alias("__kind"), "__wm",
                       F.lit(None).cast("long").alias("window_start_ms"),

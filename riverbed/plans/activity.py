@@ -71,6 +71,12 @@ def window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.window_firings(classes(spark, data_dir), RULES)
 
 
+def window_firings_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firing log of a topic with several partitions, where windows wait for the slowest one."""
+    events = materialize(_decode(table(spark, data_dir, "activity_partitioned_messages"), keep_timestamp=True))
+    return W.window_firings(materialize(W.lateness_classes(W.common_watermark_trace(events, RULES), RULES)), RULES)
+
+
 def window_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.window_final_counts(classes(spark, data_dir), RULES)
 

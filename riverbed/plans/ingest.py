@@ -7,6 +7,7 @@ checkpoints of a run live in fresh folders under the session's checkpoint folder
 from __future__ import annotations
 
 import time
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +85,18 @@ def ingest_avro(spark: SparkSession, topic_path: str, output: str, checkpoint: s
 
 def ingest_json(spark: SparkSession, topic_path: str, output: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, timeout_s: float | None = None,
-                query_name: str = "retail-json-ingest") -> DataFrame:
-    """Drain a JSON topic folder through the SQL insert into ``output``; returns its content."""
+                query_name: str = "retail-json-ingest", description_fn: str | None = None) -> DataFrame:
+    """Drain a JSON topic folder through the SQL insert into ``output``; returns its content.
+
+    ``description_fn`` names a registered SQL function to apply to the description.
+    """
     stream = topics.stream_topic(spark, topic_path, max_files_per_trigger)
-    S.run_to_end(S.start_json_ingest(spark, stream, output, checkpoint, query_name=query_name), timeout_s)
+    sink = f"retail_sink_{uuid.uuid4().hex[:8]}"
+    try:
+        S.run_to_end(S.start_json_ingest(spark, stream, output, checkpoint, query_name=query_name,
+                                         description_fn=description_fn, sink_table=sink), timeout_s)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {sink}")
     return spark.read.parquet(output)
 
 
@@ -130,9 +139,11 @@ def retail_csv_to_parquet_via_json(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def retail_sql_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert-select over the leniently decoded JSON topic viewed as a SQL table."""
+    """Insert the leniently decoded JSON topic into a Parquet table by SQL; returns the table's rows."""
     decoded = R.json_lenient_decode(table(spark, data_dir, "retail_json_messages"), keep=[])
-    return S.retail_insert_select(spark, decoded)
+    output = scratch_path(spark, "sql-insert")
+    S.insert_retail_lines(spark, decoded, output)
+    return spark.read.parquet(output)
 
 
 def register_description_passthrough(spark: SparkSession, delay_ms: float = 0.0,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.landed import bucketed_ranges, offset_bucket
 from riverbed.plans.activity import activity_strict_decode
 from riverbed.plans.tables import table
 from riverbed.session import scratch_path
@@ -12,8 +13,6 @@ from riverbed.session import scratch_path
 SALES_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) ([01]?\d|2[0-3]):[0-5]\d\z"
 FUNNEL = ["view_product", "add_to_cart", "checkout_start", "purchase"]
 SESSION_GAP_MS = 1_800_000
-# Offsets that share a bucket when messages are matched with stored offset ranges.
-OFFSETS_IN_BUCKET = 1000
 
 
 def landed_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +62,8 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Stored offset ranges are cut into buckets, so messages meet only the ranges around them.
     """
     messages = table(spark, data_dir, "activity_partitioned_messages").select("topic", "partition", "offset", "timestamp")
-    bucket = lambda c: F.expr(f"{c} div {OFFSETS_IN_BUCKET}")
-    ranges = table(spark, data_dir, "activity_landing_log").where("end_offset > start_offset").select(
-        "topic", "partition", "start_offset", "end_offset", "landed_at",
-        F.explode(F.sequence(bucket("start_offset"), bucket("(end_offset - 1)"))).alias("bucket"))
-    landed = (messages.withColumn("bucket", bucket("offset")).join(ranges, ["topic", "partition", "bucket"])
+    ranges = bucketed_ranges(table(spark, data_dir, "activity_landing_log")).drop("batch_id")
+    landed = (messages.withColumn("bucket", offset_bucket("offset")).join(ranges, ["topic", "partition", "bucket"])
               .where("offset >= start_offset AND offset < end_offset")
               .groupBy("topic", "partition", "offset").agg(F.min("landed_at").alias("landed_at")))
     micros = F.unix_micros("landed_at") - F.unix_micros("timestamp")

@@ -59,6 +59,11 @@ def ttl_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.ttl_running_totals(accepted_value_events(spark, data_dir), RULES)
 
 
+def user_totals_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of each user on the expiring totals, to size buckets and spot hot users."""
+    return U.skew_profile(materialize(ttl_running_totals(spark, data_dir)), RULES)
+
+
 def user_live_totals_asof(spark: SparkSession, data_dir: str, at_ms: int = ASOF_MS) -> DataFrame:
     """Live totals at ``at_ms``; only messages whose clock can be live then are decoded, selected
     on the stored timestamp so the Parquet scan skips the rest."""

@@ -53,12 +53,14 @@ def build_session(master: str = "local[*]", app_name: str = "riverbed", shuffle_
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there.  Only when nothing is set (a local run or a test) a
-    fresh private folder is created and recorded in the session.
+    A cluster must name a shared folder there.  Only a local session with nothing set gets a fresh
+    private folder, which is recorded in the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="riverbed-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)

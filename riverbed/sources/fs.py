@@ -35,6 +35,13 @@ def is_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     return "metadata" in children(spark, checkpoint)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder; ``new_path`` must not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.rename(p, _fs_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path!r} to {new_path!r}")
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller created itself."""
     fs, p = _fs_path(spark, path)

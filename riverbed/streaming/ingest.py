@@ -81,15 +81,30 @@ def retail_insert_select(spark: SparkSession, decoded: DataFrame, description_fn
     return spark.sql(RETAIL_SELECT_SQL.format(description=description, source=view))
 
 
+def insert_retail_lines(spark: SparkSession, decoded: DataFrame, output: str, description_fn: str | None = None) -> None:
+    """Declare decoded lines and the Parquet folder ``output`` as SQL tables and run the insert-select
+    from one into the other.  Only the folder remains; both declarations are dropped."""
+    source, sink = f"retail_json_lines_{uuid.uuid4().hex[:8]}", declare_sink_table(spark, output)
+    try:
+        decoded.createOrReplaceTempView(source)
+        description = f"{description_fn}(description)" if description_fn else "description"
+        spark.sql(f"INSERT INTO {sink} " + RETAIL_SELECT_SQL.format(description=description, source=source))
+    finally:
+        spark.catalog.dropTempView(source)
+        spark.sql(f"DROP TABLE {sink}")
+
+
 def start_json_ingest(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str,
                       query_name: str = "retail-json-ingest", available_now: bool = True,
-                      processing_time: str | None = None, description_fn: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None, description_fn: str | None = None,
+                      sink_table: str | None = None) -> StreamingQuery:
     """Decode a streaming JSON retail topic leniently, run the SQL insert-select and append the
-    rows to the Parquet folder declared as a SQL table.  Unreadable messages are skipped."""
+    rows to the Parquet folder, declared as the SQL table ``sink_table``.  Unreadable messages are
+    skipped."""
     guard_checkpoint(spark, checkpoint, output)
     decoded = R.json_lenient_decode(messages, keep=[])
     rows = retail_insert_select(spark, decoded, description_fn)
-    sink = declare_sink_table(spark, output)
+    sink = declare_sink_table(spark, output, sink_table)
     writer = (rows.writeStream.queryName(query_name).outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, processing_time).toTable(sink)

@@ -10,6 +10,8 @@ would otherwise grow batch after batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.sources import fs
@@ -69,10 +71,16 @@ def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` as Parquet to ``path`` unless an earlier attempt already committed it.
 
     Micro-batch steps are deterministic, so a committed folder (with ``_SUCCESS``) already holds
-    exactly what a re-run would write; nothing is deleted.  Returns whether it wrote.  A crashed attempt leaves only the
-    committer's hidden ``_temporary`` folder, which readers skip.
+    exactly what a re-run would write.  Each attempt writes to a hidden folder of its own and
+    renames it when complete, so a crash at any point leaves nothing that a reader or a re-run
+    could count twice.  Files without ``_SUCCESS`` at ``path`` are set aside under a hidden name.
+    Returns whether it wrote.
     """
-    if "_SUCCESS" in fs.children(spark, path):
+    if fs.exists(spark, f"{path}/_SUCCESS"):
         return False
-    df.write.mode("append").parquet(path)
+    hidden = f"{path.rsplit('/', 1)[0]}/_{{}}-{uuid.uuid4().hex}"
+    df.write.parquet(hidden.format("attempt"))
+    if fs.exists(spark, path):
+        fs.rename(spark, path, hidden.format("incomplete"))
+    fs.rename(spark, hidden.format("attempt"), path)
     return True

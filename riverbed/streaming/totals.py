@@ -5,7 +5,7 @@ Two modes:
 * **replay** (``start_user_totals_replay``): driven by the message clock, so the union of all
   emitted rows equals the batch ``user_log_union`` whatever the micro-batch split.  Both topics
   are read as one stream; within each topic messages arrive in clock order, so every future
-  message is at or after ``frontier = min(largest clock seen per topic)``.  A micro-batch therefore
+  message is at or after ``frontier = min(largest clock seen per topic partition)``.  A micro-batch therefore
   releases exactly the work strictly before the frontier and carries the rest (held messages,
   live values, blocked flags with no expiry, the pending snapshot) in a per-user state table.
   ``finish_user_totals`` releases what is left once the inputs are exhausted.
@@ -50,7 +50,7 @@ ITEM_SCHEMA = T.StructType([
 ITEM_COLUMNS = [f.name for f in ITEM_SCHEMA.fields]
 LOG_COLUMNS = ["kind", "user_id", "clock_ms", "partition", "offset", "event_type", "value", "payload_time",
                "values_count", "current_sum"]
-CLOCK_SCHEMA = "source string, max_clock bigint"
+CLOCK_SCHEMA = "source string, partition int, max_clock bigint"
 EVENTS, RULES = "events", "rules"
 
 
@@ -205,26 +205,24 @@ class _Run:
         self.items = VersionedTable(spark, f"{checkpoint.rstrip('/')}/user-state")
         self.clocks = VersionedTable(spark, f"{checkpoint.rstrip('/')}/source-clocks")
 
-    def step(self, events: DataFrame, rules: DataFrame, batch_id: int, final: bool,
-             rules_cfg: U.TotalsRules, wait_for_all_sources: bool) -> None:
+    def step(self, events: DataFrame, rules: DataFrame, batch_id: int, rules_cfg: U.TotalsRules,
+             wait_for_all_sources: bool, idle_after_ms: int | None) -> None:
         spark = self.spark
         version = self.items.latest_before(batch_id)
         prev = self.items.read(version) if version is not None else None
         cv = self.clocks.latest_before(batch_id)
         prev_clocks = self.clocks.read(cv) if cv is not None else spark.createDataFrame([], CLOCK_SCHEMA)
-        seen = (events.select(F.lit(EVENTS).alias("source"), "clock_ms")
-                .unionByName(rules.select(F.lit(RULES).alias("source"), "clock_ms"))
-                .groupBy("source").agg(F.max("clock_ms").alias("max_clock")))
-        clocks = (prev_clocks.unionByName(seen).groupBy("source").agg(F.max("max_clock").alias("max_clock")))
-        clocks = self.clocks.write(clocks, batch_id)
-        maxima = {r["source"]: r["max_clock"] for r in clocks.collect()}
-        if final:
-            frontier = float("inf")
-        elif wait_for_all_sources and (maxima.get(EVENTS) is None or maxima.get(RULES) is None):
-            frontier = float("-inf")
-        else:
-            present = [v for v in maxima.values() if v is not None]
-            frontier = float(min(present)) if present else float("-inf")
+        seen = (events.select(F.lit(EVENTS).alias("source"), "partition", F.col("clock_ms").alias("max_clock"))
+                .unionByName(rules.select(F.lit(RULES).alias("source"), "partition", F.col("clock_ms").alias("max_clock"))))
+        clocks = self.clocks.write(prev_clocks.unionByName(seen).groupBy("source", "partition")
+                                   .agg(F.max("max_clock").alias("max_clock")), batch_id)
+        found = clocks.where("max_clock IS NOT NULL").agg(
+            F.count_distinct("source").alias("sources"), F.max("max_clock").alias("latest"))
+        active = F.lit(True) if idle_after_ms is None else F.col("max_clock") >= F.col("latest") - idle_after_ms
+        state = clocks.crossJoin(F.broadcast(found)).where(active).agg(
+            F.max("sources").alias("sources"), F.min("max_clock").alias("frontier")).first()
+        waiting = state.frontier is None or (wait_for_all_sources and state.sources < 2)
+        frontier = float("-inf") if waiting else float(state.frontier)
         new_items = self.items.write(totals_step(spark, events, rules, prev, frontier, rules_cfg), batch_id)
         write_once(spark, new_items.filter(F.col("item") == "log").select(*LOG_COLUMNS),
                    f"{self.output}/batch={batch_id}")
@@ -233,9 +231,14 @@ class _Run:
 def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: DataFrame, output: str,
                              checkpoint: str, rules_cfg: U.TotalsRules = U.DEFAULT_RULES,
                              available_now: bool = True, processing_time: str | None = None,
-                             wait_for_all_sources: bool = True, print_lines: bool = False) -> StreamingQuery:
+                             wait_for_all_sources: bool = True, print_lines: bool = False,
+                             idle_after_ms: int | None = None) -> StreamingQuery:
     """Run user totals over the value and rule topic streams on the message clock.
 
+    Work is held back until every topic partition seen so far has passed it.  With
+    ``idle_after_ms``, a partition that trails the latest one by more than that counts as idle and
+    holds nothing back; what it still delivers takes effect when it arrives.
+
     Log rows are appended to ``output`` as they are released; ``print_lines`` also prints their
     report lines untruncated.  Call ``finish_user_totals`` after the inputs are exhausted.
     """
@@ -249,7 +252,7 @@ def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: Data
         rules_decoded = rule_strict_decode(batch.filter(F.col("__source") == RULES)).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            run.step(events, rules_decoded, batch_id, False, rules_cfg, wait_for_all_sources)
+            run.step(events, rules_decoded, batch_id, rules_cfg, wait_for_all_sources, idle_after_ms)
         finally:
             events.unpersist()
             rules_decoded.unpersist()
@@ -266,32 +269,47 @@ def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: Data
 
 def finish_user_totals(spark: SparkSession, output: str, checkpoint: str,
                        rules_cfg: U.TotalsRules = U.DEFAULT_RULES, print_lines: bool = False) -> None:
-    """Release everything still held once both inputs are exhausted."""
+    """Release everything still held, as if both inputs ended here.
+
+    The rows stand beside the micro-batches and leave the carried state alone.  If messages follow
+    after all, the job resumes from that state, and ``read_log`` takes what its new batches
+    release in place of these rows.
+    """
     run = _Run(spark, output, checkpoint)
     last = run.items.last()
-    batch_id = (last if last is not None else -1) + 1
-    empty_events = spark.createDataFrame(
+    if last is None:
+        return
+    no_events = spark.createDataFrame(
         [], "partition int, offset bigint, clock_ms bigint, user_id int, event_type string, value double, "
             "payload_time string")
-    empty_rules = spark.createDataFrame([], "partition int, offset bigint, clock_ms bigint, blocked_user int")
-    run.step(empty_events, empty_rules, batch_id, True, rules_cfg, True)
+    no_rules = spark.createDataFrame([], "partition int, offset bigint, clock_ms bigint, blocked_user int")
+    released = totals_step(spark, no_events, no_rules, run.items.read(last), float("inf"), rules_cfg)
+    path = _ending(run.output, last)
+    write_once(spark, released.filter(F.col("item") == "log").select(*LOG_COLUMNS), path)
     if print_lines:
-        _print(spark, f"{run.output}/batch={batch_id}")
+        _print(spark, path)
+
+
+def _ending(output: str, batch_id: int) -> str:
+    """Folder of the rows released if the input ends after a micro-batch, hidden from plain reads."""
+    return f"{output.rstrip('/')}/_ending/after={batch_id}"
 
 
 def _print(spark: SparkSession, path: str) -> None:
-    lines = (U.user_report_lines(spark.read.parquet(path)).coalesce(1)
-             .sortWithinPartitions("clock_ms", "user_id", "kind"))
+    lines = U.user_report_lines(spark.read.parquet(path)).orderBy("clock_ms", "user_id", "kind")
     for row in lines.toLocalIterator():
         print(row.line, flush=True)
 
 
 def read_log(spark: SparkSession, output: str) -> DataFrame:
-    """Every log row released so far into ``output``."""
+    """Every log row released so far into ``output``, with those of ``finish_user_totals`` if no
+    micro-batch followed it."""
     from riverbed.sources import fs
     if not fs.exists(spark, output):
         return spark.createDataFrame([], U.LOG_SCHEMA)
-    return spark.read.parquet(output).select(*LOG_COLUMNS)
+    log = spark.read.parquet(output).select(*LOG_COLUMNS)
+    ending = _ending(output, max(int(n[6:]) for n in fs.children(spark, output) if n.startswith("batch=")))
+    return log.unionByName(spark.read.parquet(ending).select(*LOG_COLUMNS)) if fs.exists(spark, ending) else log
 
 
 # -- live mode ------------------------------------------------------------------------------------

@@ -1,12 +1,16 @@
 """Draining a stream either reads everything or fails."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.operators import totals as U
+from riverbed.plans import ingest, retail
 from riverbed.session import scratch_path
 from riverbed.sources import topics
+from riverbed.streaming import totals as ST
 from riverbed.streaming.ingest import guard_checkpoint, run_to_end
-from builders import envelopes
+from riverbed.streaming.state import write_once
+from builders import envelopes, value_event
 
 
 def test_a_drain_that_runs_out_of_time_fails(spark):
@@ -28,3 +32,41 @@ def test_blocked_users_without_events_have_an_outcome(spark):
     blocks = spark.createDataFrame([(7, 1000, 2)], "user_id int, blocked_at_ms long, rule_count long")
     row = U.user_event_outcomes(events, events, blocks).first()
     assert (row.user_id, row.accepted_events, row.ignored_events, row.accepted_sum, row.rule_count) == (7, 0, 0, 0.0, 2)
+
+
+def test_user_totals_resume_after_they_were_finished(spark):
+    base = scratch_path(spark, "finish-and-resume")
+    log = lambda: {(r.kind, r.clock_ms, r.values_count) for r in ST.read_log(spark, f"{base}/out").collect()}
+
+    def run(clocks, first_offset):
+        values = envelopes(spark, [value_event(1, 2.5) for _ in clocks], clocks=clocks)
+        topics.publish(values.withColumn("offset", F.col("offset") + first_offset), f"{base}/values")
+        query = ST.start_user_totals_replay(spark, topics.stream_topic(spark, f"{base}/values"),
+                                            topics.stream_topic(spark, f"{base}/rules"), f"{base}/out", f"{base}/ckpt")
+        run_to_end(query)
+        ST.finish_user_totals(spark, f"{base}/out", f"{base}/ckpt")
+
+    topics.publish(envelopes(spark, [{"blockedUser": 9}], clocks=[1_000]), f"{base}/rules")
+    run([1_000, 2_000], 0)
+    assert {("event", 1_000, 1), ("event", 2_000, 2), ("snapshot", 6_000, 2)} <= log()
+    run([3_000, 4_000, 5_000], 2)
+    assert {r for r in log() if r[0] == "event"} == {("event", 1_000 * k, k) for k in range(1, 6)}
+    assert ("snapshot", 6_000, 5) in log() and ("snapshot", 6_000, 2) not in log()
+
+
+def test_a_partly_written_batch_is_written_anew(spark):
+    path = f"{scratch_path(spark, 'partial')}/batch=0"
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert write_once(spark, spark.range(5), path)
+    assert not write_once(spark, spark.range(5), path)
+    assert spark.read.parquet(path.rsplit("/", 1)[0]).count() == 5
+
+
+def test_sql_insert_leaves_only_the_folder(spark, small_dir):
+    tables = lambda: {t.name for t in spark.catalog.listTables()}
+    before = tables()
+    rows = ingest.retail_sql_insert_select(spark, small_dir)
+    assert tables() == before
+    expected = retail.retail_json_lenient_decode(spark, small_dir).drop("partition", "offset")
+    assert rows.columns == expected.columns
+    assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
