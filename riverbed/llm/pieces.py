@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words and pairs of pieces that a task remembers before it starts afresh.
-REMEMBERED = 600_000
+# Words, and pairs of pieces, that a task remembers before it starts afresh: about 250 MB.
+REMEMBERED = 200_000
+# Texts encoded before their ids are handed on.
+TEXTS = 256
 
 
 class PieceEncoder:
@@ -138,9 +140,10 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(shared.value)
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts.fillna("")]
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(x.tolist()) if len(x) else "" for x in ids]})
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS):
+                ids = [encoder.encode(t) for t in batch.iloc[first:first + TEXTS].fillna("")]
+                yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(x.tolist()) if len(x) else "" for x in ids]})
 
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
     found = docs.select(F.struct(*others).alias("row"), encode(F.col(text_col).cast("string")).alias("found"))
