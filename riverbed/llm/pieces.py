@@ -5,8 +5,8 @@ and that is compatible with the last piece of the prefix before it, meaning that
 side by side leaves them as they are.  So one pass from left to right fills a table of last
 pieces, and reading it backwards from the end gives the encoding, without a queue of merges.
 
-No piece has a space anywhere but at its start, so the words of a text are encoded one by one and
-each task remembers those that it has seen.
+No piece has a space anywhere but at its start, so the words of a text are encoded one by one.
+Each Python worker remembers those that it has seen, from task to task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words, and pairs of pieces, that a task remembers before it starts afresh: about 250 MB.
-REMEMBERED = 200_000
+# Words, and pairs of pieces, that a worker remembers before it starts afresh: about 200 bytes each.
+REMEMBERED = 600_000
 # Texts encoded before their ids are handed on.
 TEXTS = 256
 
@@ -129,6 +130,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join(found), np.int32)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of this Python worker, made for its first task and kept for the next ones."""
+    return PieceEncoder(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Add ``ids`` (array of int) and ``decoded``, the text that the ids decode to, to every row.
 
@@ -139,7 +146,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
 
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for first in range(0, len(batch), TEXTS):
                 ids = [encoder.encode(t) for t in batch.iloc[first:first + TEXTS].fillna("")]

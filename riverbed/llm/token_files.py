@@ -14,6 +14,8 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 # Texts encoded in one call.
 TEXTS = 256
-# Words that a task remembers before it starts afresh.
-REMEMBERED = 600_000
+# Words that a worker remembers before it starts afresh: about 200 bytes each.
+REMEMBERED = 1_500_000
 # White space whose tokens depend on what stands around it.
 WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -57,12 +59,18 @@ class WordwiseEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         split = [self._split(t) for t in texts]
-        new = list(set().union(*split) - self.words.keys())
+        new = list(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
         self.words.update(zip(new, self._ids(new), strict=True))
         whole = iter(self._ids([t for t, words in zip(texts, split, strict=True) if not words]))
         return [b"".join(map(self.words.__getitem__, words)) if words else next(whole) for words in split]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> WordwiseEncoder:
+    """The encoder of this Python worker, made for its first task and kept for the next ones."""
+    return WordwiseEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
     """Encode every text, put ``end_id`` behind it and write the files to a new ``folder``.
@@ -74,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         end = array("i", [end_id]).tobytes()
         for batch in batches:
             for first in range(0, len(batch), TEXTS):
