@@ -86,7 +86,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files and list what the files hold."""
     folder = new_folder(spark, "token-ids")
     write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary_file("byte_bpe_50k.json").decode())
-    return with_starts(token_checksums(read_token_files(spark, folder))).select("doc_id", "start", "n_tokens", "ids_crc32")
+    checksums = stored(token_checksums(read_token_files(spark, folder)), "token-checksums")
+    return with_starts(checksums).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ PAGE_BYTES = 256 << 10
 # Texts encoded in one call.
 TEXTS = 256
 # Words that a worker remembers before it starts afresh: about 200 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 # White space whose tokens depend on what stands around it.
 WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
