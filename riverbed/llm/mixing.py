@@ -3,6 +3,10 @@
 Each document is repeated a random number of times with its source's target repetition rate as
 the mean.  The number comes from inverting the Poisson distribution at a hash of the document, so
 it needs no coordination between tasks, and a lost task that runs again makes the same copies.
+
+The distribution's table starts at exp(-rate), which is 0 in floating point from a rate of about
+745 on.  A higher rate is split into equal parts that are drawn apart and added up, since a sum of
+independent Poisson numbers is one again.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Sources whose rates are sent to every task; with more, the rates are joined by a shuffle.
 MOST_BROADCAST = 100_000
+# Mean of one draw at most; higher rates take several draws.
+HIGHEST_RATE = 500
 SEED = 17
 
 
@@ -54,13 +60,17 @@ def mix_sources(docs: DataFrame, rates: DataFrame, source_col: str = "source", s
     get the same number of copies.  The order of the rows is a random permutation of all copies.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "copy"]
-    tables = rates.select("source", cumulative_poisson(F.col("rate")).alias("sums"))
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / HIGHEST_RATE).cast("int"))
+    tables = (rates.select("source", "rate", draws.alias("draws"))
+              .select("source", "draws", cumulative_poisson(F.col("rate") / F.col("draws")).alias("sums")))
     if rates.count() <= MOST_BROADCAST:
         tables = F.broadcast(tables)
     packed = docs.select(F.struct(*columns).alias("row"), F.col(source_col).cast("string").alias("its_source"))
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("sums", lambda s: s <= F.col("drawn")))
-    return (packed.join(tables, F.col("its_source").eqNullSafe(F.col("source"))).withColumn("drawn", drawn)
+    drawn = F.transform(F.sequence(F.lit(1), "draws"), lambda k: F.shiftrightunsigned(
+        F.when(k == 1, F.col("hash")).otherwise(F.xxhash64("hash", k)), 11) / F.lit(float(1 << 53)))
+    copies = F.aggregate(drawn, F.lit(0), lambda n, x: n + F.size(F.filter("sums", lambda s: s <= x)))
+    return (packed.join(tables, F.col("its_source").eqNullSafe(F.col("source")))
+            .withColumn("hash", F.xxhash64(F.lit(seed), "row"))
             .select("row", copies.alias("copies")).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
             .withColumn("place", F.xxhash64(F.lit(seed + 1), "row", "copy"))

@@ -202,6 +202,14 @@ def test_mixing_reaches_the_target_weights(spark):
     assert mixed.columns == ["id", "source", "copy"] and mixed.where("source IS NULL").count() > 0
 
 
+def test_high_rates_are_poisson_too(spark):
+    table = spark.range(200).select("id", F.lit("tiny").alias("source"))
+    rates = spark.createDataFrame([("tiny", 1500.0)], "source string, rate double")
+    copies = [r["count"] for r in mixing.mix_sources(table, rates).groupBy("id").count().collect()]
+    assert len(copies) == 200
+    assert abs(np.mean(copies) - 1500) < 15 and 900 < np.var(copies) < 2300
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     table = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 1
