@@ -7,8 +7,6 @@ and checkpoints live in fresh folders under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators import totals as U
@@ -18,7 +16,7 @@ from riverbed.session import scratch_path
 from riverbed.sources import topics
 from riverbed.streaming import totals as ST
 from riverbed.streaming import windows as SW
-from riverbed.streaming.ingest import run_to_end
+from riverbed.streaming.ingest import run_to_end, wait_for_backlog
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -79,18 +77,17 @@ def stream_window_counts_native(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(output)
 
 
-def stream_user_totals_live(spark: SparkSession, data_dir: str, run_s: float = 20.0) -> DataFrame:
+def stream_user_totals_live(spark: SparkSession, data_dir: str, run_s: float = 20.0,
+                            timeout_s: float | None = None) -> DataFrame:
     """User totals on the wall clock for ``run_s`` seconds after the backlog is read: values
-    expire 10 s after arrival and snapshots fire on real timers."""
+    expire 10 s after arrival and snapshots fire on real timers.  ``timeout_s`` limits the wait
+    for the backlog; if it passes, ``TimeoutError`` is raised."""
     output, checkpoint = _dirs(spark, "live-totals")
     query = ST.start_user_totals_live(
         spark, topics.stream_topic(spark, table_as_topic(data_dir, "value_messages")),
         topics.stream_topic(spark, table_as_topic(data_dir, "rule_messages")), output, checkpoint)
     try:
-        deadline = time.time() + 300.0
-        while query.isActive and time.time() < deadline and not any(
-                p.get("numInputRows", 0) > 0 for p in query.recentProgress):
-            time.sleep(0.5)
+        wait_for_backlog(query, timeout_s)
         query.awaitTermination(run_s)
     finally:
         query.stop()

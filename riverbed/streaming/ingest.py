@@ -11,6 +11,7 @@ already holds data would restart batch numbering and silently skip batches, so i
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,3 +125,19 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def wait_for_backlog(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until a long-running query without a file limit has read what its topics held at the
+    start, which is its first micro-batch.
+
+    There is no limit by default.  If ``timeout_s`` passes first, ``TimeoutError`` is raised; a
+    query that ends before raises too.  Either way its output is incomplete.
+    """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    while not query.recentProgress:
+        if not query.isActive:
+            raise query.exception() or RuntimeError("the stream was stopped before it had read its backlog")
+        if deadline is not None and time.monotonic() > deadline:
+            raise TimeoutError(f"the stream had not read its backlog after {timeout_s} s")
+        time.sleep(0.5)

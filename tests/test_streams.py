@@ -1,10 +1,13 @@
 """Draining a stream either reads everything or fails."""
 
+import itertools
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from riverbed.operators import totals as U
-from riverbed.plans import ingest, retail
+from riverbed.plans import ingest, jobs, retail, totals
 from riverbed.session import scratch_path
 from riverbed.sources import topics
 from riverbed.streaming import totals as ST
@@ -27,6 +30,17 @@ def test_a_drain_that_runs_out_of_time_fails(spark):
     assert spark.read.parquet(f"{base}/output").count() == 20
 
 
+def test_live_totals_wait_for_the_whole_backlog(spark, small_dir, monkeypatch):
+    with pytest.raises(TimeoutError):
+        jobs.stream_user_totals_live(spark, small_dir, run_s=0.1, timeout_s=0.01)
+    slow_clock = itertools.count(0, 400)
+    with monkeypatch.context() as patched:
+        patched.setattr(time, "time", lambda: float(next(slow_clock)))
+        live = jobs.stream_user_totals_live(spark, small_dir, run_s=0.1)
+    messages = totals.value_event_strict_decode(spark, small_dir).count() + totals.rule_strict_decode(spark, small_dir).count()
+    assert live.where("kind <> 'snapshot'").count() == messages
+
+
 def test_blocked_users_without_events_have_an_outcome(spark):
     events = spark.createDataFrame([], "user_id int, value double")
     blocks = spark.createDataFrame([(7, 1000, 2)], "user_id int, blocked_at_ms long, rule_count long")
