@@ -224,31 +224,72 @@ def test_texts_without_letters_have_no_language(docs):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
-def test_language_model(docs, texts):
-    model = language_model.fit_language_model(docs)
-    automaton = model.automaton
-    chance = 10.0 ** automaton.weight.reshape(-1, automaton.width)
-    missing = language_model.N_SYMBOLS - automaton.width + 1
-    assert np.allclose(chance[:, :-1].sum(1) + missing * chance[:, -1], 1, atol=1e-4)
+def letter_model(texts):
+    """Probability of a symbol after a context, from all n-grams of the texts."""
+    order, counts, followers = language_model.ORDER, {}, {}
+    for read in texts:
+        padded = [language_model.WORD_END] * (order - 1) + read
+        for end in range(order, len(padded) + 1):
+            for length in range(1, order + 1):
+                gram = tuple(padded[end - length:end])
+                counts[gram] = counts.get(gram, 0) + 1
+                followers.setdefault(gram[:-1], set()).add(gram[-1])
+    totals = {context: sum(counts[(*context, x)] for x in seen) for context, seen in followers.items()}
+
+    def chance(gram):
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / language_model.N_SYMBOLS
+        context = gram[:-1]
+        if context not in totals:
+            return lower
+        share = max(0, counts.get(gram, 0) - language_model.DISCOUNT)
+        return (share + language_model.DISCOUNT * len(followers[context]) * lower) / totals[context]
+
+    return chance
+
+
+def test_language_model(docs, texts, monkeypatch):
+    """Every n-gram counts, also one that occurs once, and texts score the same in any portions."""
+    train = [i for i in range(len(texts)) if i % 4]
     tokens = [[*WORD.findall(folded(t)), "\n"] for t in texts]
+    reads = [[x for token in own[:-1] for x in [*token.encode(), language_model.WORD_END]] + [language_model.TEXT_END] for own in tokens]
+    chance = letter_model([reads[i] for i in train])
     counts = {}
-    for token in sum(tokens, []):
+    for token in sum((tokens[i] for i in train), []):
         counts[token] = counts.get(token, 0) + 1
-    size = sum(counts.values()) + len(counts) + 1
-    assert (model.train_tokens, model.vocabulary) == (sum(counts.values()), len(counts))
-    for row in language_model.score_texts(docs, model).collect():
-        own = tokens[row.doc_id]
-        assert (row.n_tokens, row.n_known) == (len(own), len(own))
-        assert row.base_score == pytest.approx(sum(np.log10((counts[t] + 1) / size) for t in own))
-        assert row.score < 0
-
-
-def test_long_texts_score_the_same_in_stretches(docs, monkeypatch):
-    automaton = language_model.fit_language_model(docs).automaton
-    column = pa.array([" ".join(prose(30, seed=4)), None, "a"])
-    whole = automaton.token_scores(column)
-    monkeypatch.setattr(language_model, "STRETCH", 16)
-    assert np.allclose(automaton.token_scores(column), whole)
+    n_train = sum(counts.values())
+    size = n_train + len(counts) + 1
+    model = language_model.fit_language_model(docs.where("doc_id % 4 <> 0"))
+    assert (model.train_tokens, model.vocabulary) == (n_train, len(counts))
+
+    def wanted(i):
+        padded, at, total = [language_model.WORD_END] * (language_model.ORDER - 1) + reads[i], 0, 0.0
+        for token in tokens[i]:
+            length = 1 if token == "\n" else len(token.encode()) + 1
+            spelled = sum(np.log10(chance(tuple(padded[k:k + language_model.ORDER]))) for k in range(at, at + length))
+            own = language_model.WHOLE_WORDS * counts.get(token, 0) / n_train
+            total += np.log10(own + (1 - language_model.WHOLE_WORDS) * 10.0 ** spelled) if own else spelled + np.log10(1 - language_model.WHOLE_WORDS)
+            at += length
+        return total
+
+    want = [wanted(i) for i in range(len(texts))]
+    for portion in (language_model.PORTION, 1):
+        monkeypatch.setattr(language_model, "PORTION", portion)
+        got = language_model.score_texts(docs, model).collect()
+        assert len(got) == len(texts)
+        for row in got:
+            own = tokens[row.doc_id]
+            assert (row.n_tokens, row.n_known) == (len(own), sum(t in counts for t in own))
+            assert row.base_score == pytest.approx(sum(np.log10((counts.get(t, 0) + 1) / size) for t in own))
+            assert row.score == pytest.approx(want[row.doc_id], rel=1e-4)
+
+
+def test_chances_after_a_context_add_up_to_one(spark, docs):
+    model = language_model.fit_language_model(docs)
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"\xfe" * 6, b"e\xfesame", b"zzzzzz", b"\xfe\xfe\xfeone")]
+    codes = spark.createDataFrame([(0, c + x) for c in contexts for x in range(256)], "portion long, code long")
+    got = language_model.symbol_scores(model.grams, codes).groupBy(F.shiftright("code", 8)).agg(
+        F.sum(F.pow(F.lit(10.0), "weight")).alias("all"), F.count("*").alias("n")).collect()
+    assert len(got) == 4 and all(r.n == 256 and r["all"] == pytest.approx(1, abs=1e-4) for r in got)
 
 
 def test_empty_tables(spark, no_docs):
