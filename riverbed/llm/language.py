@@ -22,6 +22,10 @@ SEED = 20240229
 UNKNOWN = "und"
 # Characters worked on at a time; bounds the memory of a task whatever the length of the texts.
 CHUNK_CHARS = 1 << 20
+# A text's share of a chunk besides its characters, so a chunk also holds a bounded number of texts.
+TEXT_COST = 512
+# Distinct trigrams whose vectors are in memory at once.
+TRIGRAMS = 1 << 13
 
 
 def letter_vector(letter: int) -> np.ndarray:
@@ -44,19 +48,41 @@ def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return folded[keep], owner[keep]
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``owner, place, count`` of each text's distinct trigrams around a letter, and the vectors
-    of all trigrams by place."""
-    letters, owner = _letters(texts)
-    alphabet, index = np.unique(letters, return_inverse=True)
-    k = len(alphabet)
-    whole = (letters[1:-1] != 0) & (owner[:-2] == owner[2:])
-    code = ((index[:-2] * k + index[1:-1]) * k + index[2:])[whole]
-    pairs, count = np.unique(owner[1:-1][whole] * k ** 3 + code, return_counts=True)
-    codes, place = np.unique(pairs % k ** 3, return_inverse=True)
-    vectors = np.array([letter_vector(int(x)) for x in alphabet], np.int8).reshape(k, DIMENSIONS)
-    bound = (np.roll(vectors, 2, 1)[codes // k ** 2] * np.roll(vectors, 1, 1)[codes // k % k] * vectors[codes % k])
-    return pairs // k ** 3, place, count, bound.astype(np.float32)
+@dataclass(frozen=True)
+class _Trigrams:
+    """Distinct trigrams around a letter of each text: ``owner, place, count``.  ``place`` points
+    into ``codes``, which number the trigrams over the ``alphabet``."""
+
+    owner: np.ndarray
+    place: np.ndarray
+    count: np.ndarray
+    codes: np.ndarray
+    alphabet: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> _Trigrams:
+        letters, owner = _letters(texts)
+        alphabet, index = np.unique(letters, return_inverse=True)
+        k = len(alphabet)
+        whole = (letters[1:-1] != 0) & (owner[:-2] == owner[2:])
+        code = ((index[:-2] * k + index[1:-1]) * k + index[2:])[whole]
+        pairs, count = np.unique(owner[1:-1][whole] * k ** 3 + code, return_counts=True)
+        codes, place = np.unique(pairs % k ** 3, return_inverse=True)
+        return cls(pairs // k ** 3, place, count, codes, alphabet)
+
+    def bundled(self, weights: np.ndarray, owner: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+        """``n`` sums of trigram vectors.  A bounded number of trigrams is worked on at a time."""
+        k = len(self.alphabet)
+        letters = np.array([letter_vector(int(x)) for x in self.alphabet], np.int8).reshape(k, DIMENSIONS)
+        first_letters, second_letters = np.roll(letters, 2, 1), np.roll(letters, 1, 1)
+        out = np.zeros((n, DIMENSIONS), np.float32)
+        for first in range(0, len(self.codes), TRIGRAMS):
+            codes = self.codes[first:first + TRIGRAMS]
+            here = slice(None) if len(self.codes) <= TRIGRAMS else (place >= first) & (place < first + TRIGRAMS)
+            counts = np.zeros((n, len(codes)), np.float32)
+            counts[owner[here], place[here] - first] = weights[here]
+            out += counts @ (first_letters[codes // k ** 2] * second_letters[codes // k % k] * letters[codes % k]).astype(np.float32)
+        return out
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
@@ -65,15 +91,20 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     A trigram counts by the square root of its frequency, so a line that is repeated over and over
     doesn't outweigh the rest of the text.
     """
-    owner, place, count, vectors = _trigrams(texts)
-    counts = np.zeros((len(texts), len(vectors)), np.float32)
-    counts[owner, place] = np.sqrt(count)
-    return counts @ vectors
+    found = _Trigrams.of(texts)
+    return found.bundled(np.sqrt(found.count), found.owner, found.place, len(texts))
+
+
+def bundled_texts(texts: list[str]) -> np.ndarray:
+    """The sum of the vectors of all trigrams of all texts."""
+    found = _Trigrams.of(texts)
+    n = len(found.codes)
+    return found.bundled(np.bincount(found.place, found.count, n), np.zeros(n, np.int64), np.arange(n), 1)[0]
 
 
 def _chunks(texts: pd.Series) -> Iterator[slice]:
     """Slices of texts that hold about CHUNK_CHARS characters, or a single longer text."""
-    ends = np.cumsum([len(t) + 2 for t in texts])
+    ends = np.cumsum([len(t) + TEXT_COST for t in texts])
     first = 0
     while first < len(ends):
         base = ends[first - 1] if first else 0
@@ -113,10 +144,9 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
                 for part in _chunks(rows["text"]):
-                    _, place, count, vectors = _trigrams(rows["text"].iloc[part].tolist())
-                    sums = np.bincount(place, count, len(vectors)).astype(np.float32)
-                    total[lang] = total.get(lang, 0) + (sums @ vectors).astype(np.float64)
-        yield pd.DataFrame({"lang": list(total), "bundle": [list(v) for v in total.values()]})
+                    total[lang] = total.get(lang, 0) + bundled_texts(rows["text"].iloc[part].tolist()).astype(np.float64)
+        if total:
+            yield pd.DataFrame({"lang": list(total), "bundle": [list(v) for v in total.values()]})
 
     known = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = (known.where("text IS NOT NULL AND lang IS NOT NULL").mapInPandas(bundle, "lang string, bundle array<double>")

@@ -1,8 +1,9 @@
 """Words and word shingles of whole texts as 64-bit hashes, computed over Arrow text buffers.
 
 A word is a maximal run of characters other than space, tab, newline, vertical tab, form feed
-and carriage return, with A-Z folded to lower case.  Hashes depend only on the words, never on
-the batch a text came in.
+and carriage return, with A-Z folded to lower case.  With ``TERM_BYTES`` it is a maximal run of
+ASCII letters and digits and of all characters beyond ASCII.  Hashes depend only on the words,
+never on the batch a text came in.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ SHINGLE_WORDS = 5
 # Bytes hashed at a time; bounds the memory that the 8-byte working arrays take.
 CHUNK_BYTES = 1 << 20
 
-_SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 _BASE = 0x9E3779B97F4A7C15
+# Bytes that words consist of.
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+TERM_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +36,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return fold[raw], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word; a word never crosses from one text into the next."""
-    space = np.zeros(256, bool)
-    space[_SPACES] = True
-    letter = ~space[data]
+    letter = word_bytes[data]
     before = np.empty(len(data) + 1, bool)
     before[0], before[1:] = False, letter
     after = np.empty(len(data) + 1, bool)
@@ -55,10 +57,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text in order, and the offsets where each text's words start."""
     data, bounds = text_bytes(column)
-    starts, ends = word_spans(data, bounds)
+    starts, ends = word_spans(data, bounds, word_bytes)
     code = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     out = np.empty(len(starts), np.uint64)
     power = inverse = np.zeros(0, np.uint64)

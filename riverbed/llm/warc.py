@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
+# Tasks that read archives; with more ranges than that, a task reads several.
+MOST_TASKS = 100_000
 # Payloads below this size are always written out.
 LEAST_REVISIT = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -169,4 +171,5 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
     starts = files.select("path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {range_bytes}L)")).alias("start"))
     ranges = starts.select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(read, COLUMNS)
+    # Adaptive execution would merge the few ranges into one task if their number weren't given.
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)), "path", "start").mapInArrow(read, COLUMNS)
