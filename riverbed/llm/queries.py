@@ -18,6 +18,7 @@ from riverbed.llm.language_model import fit_language_model, score_texts
 from riverbed.llm.mixing import mix_sources, source_rates
 from riverbed.llm.pieces import encode_texts
 from riverbed.llm.quality import base_failed, learn_decision_list, text_statistics
+from riverbed.llm.ranking import rank_documents
 from riverbed.llm.similarity import near_duplicate_groups
 from riverbed.llm.storage import new_folder, stored
 from riverbed.llm.token_files import read_token_files, token_checksums, with_starts, write_token_files
@@ -113,3 +114,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-matching documents for every benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
