@@ -22,9 +22,9 @@ WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 TERM_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a text column with A-Z lower-cased, and the offsets where each text starts
-    (one more than there are texts).  A null text counts as empty."""
+def text_bytes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a text column, by default with A-Z lower-cased, and the offsets where each text
+    starts (one more than there are texts).  A null text counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -33,7 +33,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None else np.zeros(0, np.uint8)
     fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
-    return fold[raw], bounds - bounds[0]
+    return fold[raw] if lower else raw, bounds - bounds[0]
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +57,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text in order, and the offsets where each text's words start."""
-    data, bounds = text_bytes(column)
-    starts, ends = word_spans(data, bounds, word_bytes)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span; spans stand in order and don't overlap."""
     code = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     out = np.empty(len(starts), np.uint64)
     power = inverse = np.zeros(0, np.uint64)
@@ -76,7 +74,14 @@ def word_hashes(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[
         s, e = starts[first:last] - low, ends[first:last] - low
         out[first:last] = (total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64)
         first = last
-    return mix(out), np.searchsorted(starts, bounds)
+    return mix(out)
+
+
+def word_hashes(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text in order, and the offsets where each text's words start."""
+    data, bounds = text_bytes(column)
+    starts, ends = word_spans(data, bounds, word_bytes)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:

@@ -10,27 +10,32 @@ the other columns are delta-encoded.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riverbed.llm.shingles import span_hashes, text_bytes
+
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
-# Texts encoded in one call.
-TEXTS = 256
-# Words that a worker remembers before it starts afresh: about 200 bytes each.
-REMEMBERED = 1_000_000
+# Bytes of text encoded in one call, or a single longer text.
+TEXT_BYTES = 4 << 20
+# Words that a worker remembers before it starts afresh, and slots to find them at once.
+# A word takes about 60 bytes.
+REMEMBERED, SLOT_BITS = 4_000_000, 23
+# New words encoded as one text.
+JOINED = 1000
 # White space whose tokens depend on what stands around it.
-WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+WIDE_SPACE = rf"{SPACE}{SPACE}(?:{SPACE}|\z)"
 
 
 class WordwiseEncoder:
@@ -38,37 +43,115 @@ class WordwiseEncoder:
 
     Such a tokenizer always starts a new token at a single space or line break, so a text is
     encoded word by word.  Texts with wider white space or one of the added tokens are encoded whole.
+
+    Words are remembered by 64-bit hashes, with the ids of all of them in one array.  Word 0 is
+    the end of a text.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.added = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _split(self, text: str) -> list[str]:
-        if WIDE_SPACE.search(text) or any(a in text for a in self.added):
-            return []
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as 32-bit integers."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        split = [self._split(t) for t in texts]
-        new = list(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
-        self.words.update(zip(new, self._ids(new), strict=True))
-        whole = iter(self._ids([t for t, words in zip(texts, split, strict=True) if not words]))
-        return [b"".join(map(self.words.__getitem__, words)) if words else next(whole) for words in split]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.end_id = end_id
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.token_bytes[number] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(1, np.uint64)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.ordered, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.bounds, self.ids = np.array([0, 1]), np.array([self.end_id], np.int32)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and the ids of all."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), np.int32)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words: many at once, with a line break behind each.  Every token stands for
+        as many bytes as its name has characters, which tells where the words' tokens end."""
+        ids = self._encode([b"\n".join([*words[k:k + JOINED], b""]).decode() for k in range(0, len(words), JOINED)])[1]
+        upto = np.cumsum(self.token_bytes[ids])
+        breaks = np.searchsorted(upto, np.cumsum([len(w) + 1 for w in words]))
+        keep = np.ones(len(ids), bool)
+        keep[breaks] = False
+        return np.diff(breaks, prepend=-1) - 1, ids[keep]
+
+    def _remember(self, n_tokens: np.ndarray, ids: np.ndarray) -> None:
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(n_tokens)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of each word.  New words are encoded and remembered."""
+        hashes = span_hashes(data, starts, ends)
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        number = self.slots[slot]
+        other = np.flatnonzero(self.hashes[number] != hashes)
+        if not len(other):
+            return number
+        distinct, first, place = np.unique(hashes[other], return_index=True, return_inverse=True)
+        spot = np.searchsorted(self.ordered, distinct)
+        known = np.append(self.ordered, np.uint64(0))[spot] == distinct
+        at = np.append(self.numbers, 0)[spot]
+        new = np.flatnonzero(~known)
+        where = other[first[new]]
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist(), strict=True)]
+        joins = np.fromiter((not (w[-1:].isspace() or w[:2].isspace() or max(w) > 127 and w.decode()[-1].isspace()) for w in words), bool, len(words))
+        new = np.concatenate([new[joins], new[~joins]])
+        at[new] = len(self.hashes) + np.arange(len(new))
+        self._remember(*self._encode_words([w for w, ok in zip(words, joins, strict=True) if ok]))
+        self._remember(*self._encode([w.decode() for w, ok in zip(words, joins, strict=True) if not ok]))
+        self.hashes = np.concatenate([self.hashes, distinct[new]])
+        new = np.flatnonzero(~known)
+        self.ordered = np.insert(self.ordered, spot[new], distinct[new])
+        self.numbers = np.insert(self.numbers, spot[new], at[new])
+        free = new[self.slots[slot[where]] == 0]
+        self.slots[slot[other[first[free]]]] = at[free]
+        number[other] = at[place]
+        return number
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts with ``end_id`` behind each, and the offsets where each text starts."""
+        column = column.cast(pa.large_string()).fill_null("")
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        whole = pc.match_substring_regex(column, WIDE_SPACE)
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(column, token))
+        whole = whole.to_numpy(zero_copy_only=False)
+        data, bounds = text_bytes(column, lower=False)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[bounds] = True
+        breaks = data == 10
+        cut[:-1] |= (data == 32) | breaks
+        cut[1:] |= breaks
+        starts = np.flatnonzero(cut[:-1])
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        alone = ~whole[text] if len(text) else np.zeros(0, bool)
+        starts, ends, text = starts[alone], ends[alone], text[alone]
+        number = self._words(data, starts, ends)
+        # Texts encoded whole are words of this call only.
+        known = len(self.hashes)
+        bounds_before, ids_before = self.bounds, self.ids
+        self._remember(*self._encode(column.filter(pa.array(whole)).to_pylist()))
+        every = np.concatenate([text, np.flatnonzero(whole), np.arange(len(column))])
+        number = np.concatenate([number, known + np.arange(whole.sum()), np.zeros(len(column), np.int64)])
+        number = number[np.argsort(every, kind="stable")]
+        n = np.diff(self.bounds)[number]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        ids = self.ids[np.repeat(self.bounds[number] - upto[:-1], n) + np.arange(upto[-1])]
+        self.bounds, self.ids = bounds_before, ids_before
+        return ids, upto[np.searchsorted(np.sort(every, kind="stable"), np.arange(len(column) + 1))]
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer: str) -> WordwiseEncoder:
+def worker_encoder(tokenizer: str, end_id: int) -> WordwiseEncoder:
     """The encoder of this Python worker, made for its first task and kept for the next ones."""
-    return WordwiseEncoder(tokenizer)
+    return WordwiseEncoder(tokenizer, end_id)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
@@ -82,17 +165,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
-        end = array("i", [end_id]).tobytes()
+        encoder = worker_encoder(shared.value, end_id)
         for batch in batches:
-            for first in range(0, len(batch), TEXTS):
-                part = batch.slice(first, TEXTS)
-                ids = [x + end for x in encoder.encode(part.column(1).fill_null("").to_pylist())]
-                n_tokens = np.array([len(x) // 4 for x in ids])
-                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_tokens)]), pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_tokens), tokens],
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False) + 64)
+            first = 0
+            while first < len(batch):
+                base = sizes[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(sizes, base + TEXT_BYTES, side="right")))
+                part = batch.slice(first, last - first)
+                ids, bounds = encoder.encode(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(bounds)),
+                                                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))],
                                                  names=["doc_id", "n_tokens", "tokens"])
+                first = last
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))

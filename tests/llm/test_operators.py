@@ -136,11 +136,14 @@ def test_token_files(spark, docs, texts):
 
 def test_remembered_words_give_the_same_tokens():
     rng = random.Random(3)
-    encoder = token_files.WordwiseEncoder(vocabulary("byte_bpe_50k.json").decode())
+    encoder = token_files.WordwiseEncoder(vocabulary("byte_bpe_50k.json").decode(), end_id=7)
     parts = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\u200b", "\0", "a", "b's", "'ll", "é", "中", "22", "!?", "<|endoftext|>"]
     mixed = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(20_000)]
     expected = encoder.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
-    assert [list(memoryview(x).cast("i")) for x in encoder.encode(mixed)] == [x.ids for x in expected]
+    for part in (mixed[:9000], mixed[:9000], mixed[9000:]):
+        ids, bounds = encoder.encode(pa.array(part))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [
+            [*x.ids, 7] for x in (expected[:9000] if part[0] == mixed[0] else expected[9000:])]
 
 
 def test_web_archive_in_small_ranges(spark, docs, texts):
