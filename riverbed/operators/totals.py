@@ -15,7 +15,10 @@ Nothing here is a per-user window over all of a user's rows: frames are partitio
 ``(user, clock bucket)`` with each row copied into the next bucket, so a user holding a large share
 of the events still spreads over many tasks.  The snapshot chain walks each user's *covered
 segments* (maximal runs in which some value is live), whose number grows with the time span, not
-with the number of events.
+with the number of events.  They are found from the first and last clock of each short bucket.
+
+Every function also takes up where an earlier run left off: carried values can be put beside new
+events, and a pending snapshot can be handed in and comes out again.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from riverbed.functions.exactsum import ExactSum, added
 from riverbed.functions.timefmt import first_tick_ms
 from riverbed.operators.scan import Running, ordered_scan
 
-# Exact decimal arithmetic for sums, so a total never depends on the order of addition.
-SUM_TYPE = "decimal(38,9)"
+# Clocks before and after every message.
+NEVER, FOREVER = -(1 << 62), 1 << 62
 
 
 @dataclass(frozen=True)
@@ -91,10 +94,6 @@ def _bucket(clock: Column, width_ms: int) -> Column:
     return F.floor(clock / F.lit(width_ms)).cast("long")
 
 
-def _exact(value: Column) -> Column:
-    return value.cast(SUM_TYPE)
-
-
 def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """For each accepted event: ``values_count`` and ``current_sum`` over the user's accepted
@@ -102,22 +101,22 @@ def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
     order.  Output: ``partition, offset, user_id, clock_ms, value, values_count, current_sum``
     plus the ``keep`` columns of ``accepted``."""
     ttl = rules.ttl_ms
-    base = accepted.select("partition", "offset", "user_id", "clock_ms", "value", *keep,
-                           _bucket(F.col("clock_ms"), ttl).alias("__b"))
-    own = base.withColumn("__own", F.lit(True))
-    shadow = base.withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False))
-    rows = own.unionByName(shadow).withColumn("__v", _exact(F.col("value")))
+    exact = ExactSum.of(accepted, "value")
+    base = exact.split(accepted.select("partition", "offset", "user_id", "clock_ms", "value", *keep,
+                                       _bucket(F.col("clock_ms"), ttl).alias("__b")), "value")
+    rows = base.withColumn("__own", F.lit(True)).unionByName(
+        base.withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False)))
     earlier = (Window.partitionBy("user_id", "__b").orderBy("clock_ms").rangeBetween(-(ttl - 1), -1))
     ties = (Window.partitionBy("user_id", "__b", "clock_ms").orderBy("partition", "offset")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    framed = rows.select(
-        "*",
-        F.count("__v").over(earlier).alias("__n0"), F.sum("__v").over(earlier).alias("__s0"),
-        F.count("__v").over(ties).alias("__n1"), F.sum("__v").over(ties).alias("__s1"))
+    over = lambda name, frame: [F.sum(p).over(frame).alias(f"{name}{k}") for k, p in enumerate(exact.parts)]
+    columns = lambda name: [F.col(f"{name}{k}") for k in range(len(exact.parts))]
+    framed = rows.select("*", F.count("value").over(earlier).alias("__n0"), F.count("value").over(ties).alias("__n1"),
+                         *over("__before", earlier), *over("__tied", ties))
     return framed.filter("__own").select(
         "partition", "offset", "user_id", "clock_ms", "value", *keep,
         (F.col("__n0") + F.col("__n1")).cast("long").alias("values_count"),
-        (F.coalesce(F.col("__s0"), F.lit(0)) + F.col("__s1")).cast("double").alias("current_sum"))
+        exact.total(added(columns("__before"), columns("__tied"))).alias("current_sum"))
 
 
 def skew_profile(running: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
@@ -153,9 +152,15 @@ def live_totals_asof(accepted: DataFrame, blocks: DataFrame, at_ms: int,
     current_sum`` over accepted events with ``at - ttl < clock <= at``."""
     live = accepted.filter((F.col("clock_ms") > at_ms - rules.ttl_ms) & (F.col("clock_ms") <= at_ms))
     blocked = blocks.filter(F.col("blocked_at_ms") <= at_ms).select("user_id")
-    return (live.join(blocked, "user_id", "left_anti")
-            .groupBy("user_id").agg(F.count(F.lit(1)).alias("values_count"),
-                                    F.sum(_exact(F.col("value"))).cast("double").alias("current_sum")))
+    return _summed(live.join(blocked, "user_id", "left_anti"), "values_count", "current_sum")
+
+
+def _summed(events: DataFrame, count: str, total: str) -> DataFrame:
+    """Number and exact sum of each user's values."""
+    exact = ExactSum.of(events, "value")
+    sums = exact.split(events, "value").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias(count), *[F.sum(p).alias(p) for p in exact.parts])
+    return sums.select("user_id", count, exact.total([F.col(p) for p in exact.parts]).alias(total))
 
 
 def user_event_outcomes(accepted: DataFrame, ignored: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -163,8 +168,7 @@ def user_event_outcomes(accepted: DataFrame, ignored: DataFrame, blocks: DataFra
 
     Blocked users who never sent an event have a row too.
     """
-    acc = accepted.groupBy("user_id").agg(F.count(F.lit(1)).alias("accepted_events"),
-                                          F.sum(_exact(F.col("value"))).alias("__sum"))
+    acc = _summed(accepted, "accepted_events", "__sum")
     ign = ignored.groupBy("user_id").agg(F.count(F.lit(1)).alias("ignored_events"))
     users = acc.join(ign, "user_id", "full_outer")
     out = users.join(blocks, "user_id", "full_outer")
@@ -172,7 +176,7 @@ def user_event_outcomes(accepted: DataFrame, ignored: DataFrame, blocks: DataFra
         "user_id",
         F.coalesce(F.col("accepted_events"), F.lit(0)).cast("long").alias("accepted_events"),
         F.coalesce(F.col("ignored_events"), F.lit(0)).cast("long").alias("ignored_events"),
-        F.coalesce(F.col("__sum"), F.lit(0)).cast("double").alias("accepted_sum"),
+        F.coalesce(F.col("__sum"), F.lit(0.0)).alias("accepted_sum"),
         F.col("blocked_at_ms").cast("long").alias("blocked_at_ms"),
         F.coalesce(F.col("rule_count"), F.lit(0)).cast("long").alias("rule_count"))
 
@@ -185,98 +189,95 @@ def first_snapshot_times(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES
 
 # -- snapshots -----------------------------------------------------------------------------------
 
-_SEGMENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("first_tick", T.LongType()),
-    T.StructField("last_tick", T.LongType()),
-])
+_RANGES = "user_id int, first_tick long, last_tick long, pending long"
 
 
-def covered_segments(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES,
-                     bucket_ms: int = 3_600_000) -> DataFrame:
+def covered_segments(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
     """Per user, maximal clock runs in which some accepted value is live.
 
     A value written at ``w`` is live in the open interval ``(w, w + ttl)``; an event starts a new
-    segment when no earlier value is still live at its clock.  The previous clock of a segment's
-    first event is the last clock of the segment before it, so segment ends come from the small
-    table of starts.  Output: ``user_id, seg_start, seg_end, blocked_at_ms`` with the segment
-    covering ``(seg_start, seg_end)``.
+    segment when no earlier value is still live at its clock.  That can't happen twice in a bucket
+    as long as the TTL, so the first and last clock of each bucket tell all segments, and only
+    these are compared.  Output: ``user_id, seg_start, seg_end`` with the segment covering
+    ``(seg_start, seg_end)``.
     """
     ttl = rules.ttl_ms
-    scanned = ordered_scan(
-        accepted.select("user_id", "clock_ms", "partition", "offset"),
-        keys=["user_id"], order=[F.col("clock_ms"), F.col("partition"), F.col("offset")],
-        bucket=_bucket(F.col("clock_ms"), bucket_ms),
-        aggs=[Running("__prev", "max", F.col("clock_ms"), inclusive=False)])
-    starts = scanned.filter(F.col("__prev").isNull() | (F.col("clock_ms") >= F.col("__prev") + ttl)).select(
-        "user_id", F.col("clock_ms").alias("seg_start"), "__prev")
-    last = accepted.groupBy("user_id").agg(F.max("clock_ms").alias("__last"))
-    following = Window.partitionBy("user_id").orderBy("seg_start")
-    segments = (starts.join(last, "user_id")
-                .select("user_id", "seg_start",
-                        (F.coalesce(F.lead("__prev").over(following), F.col("__last")) + ttl).alias("seg_end")))
-    return segments.join(blocks.select("user_id", "blocked_at_ms"), "user_id", "left")
-
-
-def _chain_ticks(ttl_ms: int, interval_ms: int):
+    bucket = _bucket(F.col("clock_ms"), ttl)
+    spans = accepted.groupBy("user_id", bucket.alias("bucket")).agg(F.min("clock_ms").alias("first"), F.max("clock_ms").alias("last"))
+    by_time = Window.partitionBy("user_id").orderBy("bucket")
+    starts = (spans.withColumn("before", F.lag("last").over(by_time))
+              .withColumn("end", F.max("last").over(Window.partitionBy("user_id")))
+              .where("before IS NULL OR first >= before + " + str(ttl)))
+    return starts.select("user_id", F.col("first").alias("seg_start"),
+                         (F.coalesce(F.lead("before").over(by_time), F.col("end")) + ttl).alias("seg_end"))
+
+
+def _chain_ticks(ttl_ms: int, interval_ms: int, until: int):
     def walk(table):
         import pyarrow as pa
 
-        segs = sorted(zip(table.column("seg_start").to_pylist(), table.column("seg_end").to_pylist()))
-        blocked_raw = table.column("blocked_at_ms")[0].as_py()
-        blocked = float("inf") if blocked_raw is None else int(blocked_raw)
-        user = int(table.column("user_id")[0].as_py())
+        starts, ends = table.column("seg_start").to_pylist(), table.column("seg_end").to_pylist()
+        of_user = lambda name, none: min((x for x in table.column(name).to_pylist() if x is not None), default=none)
+        pending, blocked = of_user("pending", None), of_user("blocked_at_ms", until)
         firsts, lasts = [], []
-        pending = None
-        for m, (s, e) in enumerate(segs):
-            nxt = segs[m + 1][0] if m + 1 < len(segs) else float("inf")
-            if pending is None:
-                pending = ((s + interval_ms) // 1000) * 1000
-                if pending <= s:
+        for start, end in sorted((s, e) for s, e in zip(starts, ends) if s is not None):
+            if pending is None or pending <= start:  # a snapshot due by then found nothing live
+                pending = (start + interval_ms) // 1000 * 1000
+                if pending <= start:
                     pending += 1000
-            stop = min(e, blocked)
+            stop = min(end, blocked, until)
             if pending < stop:
-                last = pending + ((stop - 1 - pending) // interval_ms) * interval_ms
                 firsts.append(pending)
-                lasts.append(last)
-                pending = last + interval_ms
+                lasts.append(pending + (stop - 1 - pending) // interval_ms * interval_ms)
+                pending = lasts[-1] + interval_ms
             if pending >= blocked:
                 break
-            if pending <= nxt:
-                pending = None
-        return pa.table({"user_id": pa.array([user] * len(firsts), pa.int32()),
-                         "first_tick": pa.array(firsts, pa.int64()), "last_tick": pa.array(lasts, pa.int64())})
+        kept = [] if pending is None or pending < until or pending >= blocked and blocked < until else [pending]
+        rows = len(firsts) + len(kept)
+        return pa.table({"user_id": pa.array([table.column("user_id")[0].as_py()] * rows, pa.int32()),
+                         "first_tick": pa.array(firsts + [None] * len(kept), pa.int64()),
+                         "last_tick": pa.array(lasts + [None] * len(kept), pa.int64()),
+                         "pending": pa.array([None] * len(firsts) + kept, pa.int64())})
     return walk
 
 
-def snapshot_ticks(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
-    """Every snapshot that emits: ``user_id, tick_ms``."""
-    segments = covered_segments(accepted, blocks, rules)
-    ranges = segments.groupBy("user_id").applyInArrow(
-        _chain_ticks(rules.ttl_ms, rules.interval_ms), schema=_SEGMENT_SCHEMA)
-    return ranges.select(
-        "user_id",
-        F.explode(F.sequence("first_tick", "last_tick", F.lit(rules.interval_ms).cast("long"))).alias("tick_ms"))
+def tick_ranges(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES,
+                pending: DataFrame | None = None, until: int = FOREVER) -> DataFrame:
+    """Snapshots that emit before ``until``, as ranges: ``user_id, first_tick, last_tick, pending``.
+
+    ``pending`` has the snapshot that users already wait for (``user_id, pending``).  Rows without
+    a range name the one that they wait for at ``until``.
+    """
+    rows = covered_segments(accepted, rules).withColumn("pending", F.lit(None).cast("long"))
+    if pending is not None:
+        rows = rows.unionByName(pending.select("user_id", "pending"), allowMissingColumns=True)
+    return rows.join(blocks.select("user_id", "blocked_at_ms"), "user_id", "left").groupBy("user_id").applyInArrow(
+        _chain_ticks(rules.ttl_ms, rules.interval_ms, until), schema=_RANGES)
 
 
-def user_snapshots(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
-    """Periodic snapshots: ``user_id, tick_ms, values_count, current_sum`` over values written in
-    ``(tick - ttl, tick)``."""
+def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
+    """Count and sum over values written in ``(tick - ttl, tick)`` for every tick of the ranges:
+    ``user_id, tick_ms, values_count, current_sum``."""
     ttl = rules.ttl_ms
-    ticks = snapshot_ticks(accepted, blocks, rules).select(
-        "user_id", F.col("tick_ms").alias("clock_ms"), F.lit(None).cast(SUM_TYPE).alias("__v"),
-        F.lit(True).alias("__tick"))
-    events = accepted.select("user_id", "clock_ms", _exact(F.col("value")).alias("__v"),
-                             F.lit(False).alias("__tick"))
-    rows = ticks.unionByName(events).withColumn("__b", _bucket(F.col("clock_ms"), ttl))
-    rows = rows.unionByName(events.withColumn("__b", _bucket(F.col("clock_ms"), ttl) + 1))
+    exact = ExactSum.of(accepted, "value")
+    ticks = ranges.where("first_tick IS NOT NULL").select("user_id", F.explode(F.sequence(
+        "first_tick", "last_tick", F.lit(rules.interval_ms).cast("long"))).alias("clock_ms")).withColumn("__tick", F.lit(True))
+    events = exact.split(accepted.select("user_id", "clock_ms", "value", F.lit(False).alias("__tick")), "value")
+    bucket = _bucket(F.col("clock_ms"), ttl)
+    rows = (ticks.withColumn("__b", bucket).unionByName(events.withColumn("__b", bucket), allowMissingColumns=True)
+            .unionByName(events.withColumn("__b", bucket + 1), allowMissingColumns=True))
     earlier = Window.partitionBy("user_id", "__b").orderBy("clock_ms").rangeBetween(-(ttl - 1), -1)
-    return (rows.select("*", F.count("__v").over(earlier).alias("values_count"),
-                        F.sum("__v").over(earlier).alias("__s"))
+    return (rows.select("user_id", "clock_ms", "__tick", F.count("value").over(earlier).alias("values_count"),
+                        *[F.sum(p).over(earlier).alias(p) for p in exact.parts])
             .filter("__tick")
-            .select("user_id", F.col("clock_ms").alias("tick_ms"),
-                    F.col("values_count").cast("long").alias("values_count"),
-                    F.col("__s").cast("double").alias("current_sum")))
+            .select("user_id", F.col("clock_ms").alias("tick_ms"), F.col("values_count").cast("long").alias("values_count"),
+                    exact.total([F.col(p) for p in exact.parts]).alias("current_sum")))
+
+
+def user_snapshots(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
+    """Periodic snapshots: ``user_id, tick_ms, values_count, current_sum`` over values written in
+    ``(tick - ttl, tick)``."""
+    return totals_at_ticks(tick_ranges(accepted, blocks, rules), accepted, rules)
 
 
 # -- merged log and report lines -----------------------------------------------------------------
@@ -314,7 +315,8 @@ def user_log_union(running: DataFrame, ignored: DataFrame, rules_decoded: DataFr
 
 def two_decimals(x: Column) -> Column:
     """A number rounded to two decimals, always two digits after the point."""
-    return F.round(x.cast(SUM_TYPE), 2).cast("decimal(38,2)").cast("string")
+    rounded = F.round(x.try_cast("decimal(38,9)"), 2).cast("decimal(38,2)").cast("string")
+    return F.coalesce(rounded, F.format_string("%.2f", x))
 
 
 def rule_line(user: Column) -> Column:

@@ -56,7 +56,7 @@ def ignored_value_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ttl_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.ttl_running_totals(accepted_value_events(spark, data_dir), RULES)
+    return U.ttl_running_totals(_accepted_once(spark, data_dir), RULES)
 
 
 def user_totals_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
