@@ -1,5 +1,8 @@
 """Producer and ingest jobs: CSV lines -> keyed Avro/JSON topic -> Parquet folder.
 
+``ingest_avro`` and ``ingest_json`` take any stream of envelopes: a Kafka topic
+(``riverbed.sources.topics.stream_kafka``), a topic folder (``stream_topic``) or another.
+
 Each query function takes ``(spark, data_dir)`` and returns a DataFrame.  Topics, outputs and
 checkpoints of a run live in fresh folders under the session's checkpoint folder.
 """
@@ -23,6 +26,7 @@ from riverbed.streaming import ingest as S
 AVRO_TOPIC = "retail-lines-avro"
 JSON_TOPIC = "retail-lines-json"
 DESCRIPTION_FN = "description_passthrough"
+SPACE_TRIM_FN = "trim_spaces"
 
 
 def retail_messages(lines: DataFrame, fmt: str, topic: str, partitions: int = 1) -> DataFrame:
@@ -75,25 +79,22 @@ def retail_csv_to_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.read_topic(spark, path).select("key", "value")
 
 
-def ingest_avro(spark: SparkSession, topic_path: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
-    """Drain an Avro topic folder into ``output`` and return the folder's content."""
-    stream = topics.stream_topic(spark, topic_path, max_files_per_trigger)
-    S.run_to_end(S.start_avro_ingest(spark, stream, output, checkpoint), timeout_s)
+def ingest_avro(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str,
+                timeout_s: float | None = None) -> DataFrame:
+    """Drain a stream of Avro messages into ``output`` and return the folder's content."""
+    S.run_to_end(S.start_avro_ingest(spark, messages, output, checkpoint), timeout_s)
     return spark.read.parquet(output)
 
 
-def ingest_json(spark: SparkSession, topic_path: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+def ingest_json(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str, timeout_s: float | None = None,
                 query_name: str = "retail-json-ingest", description_fn: str | None = None) -> DataFrame:
-    """Drain a JSON topic folder through the SQL insert into ``output``; returns its content.
+    """Drain a stream of JSON messages through the SQL insert into ``output``; returns its content.
 
     ``description_fn`` names a registered SQL function to apply to the description.
     """
-    stream = topics.stream_topic(spark, topic_path, max_files_per_trigger)
     sink = f"retail_sink_{uuid.uuid4().hex[:8]}"
     try:
-        S.run_to_end(S.start_json_ingest(spark, stream, output, checkpoint, query_name=query_name,
+        S.run_to_end(S.start_json_ingest(spark, messages, output, checkpoint, query_name=query_name,
                                          description_fn=description_fn, sink_table=sink), timeout_s)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {sink}")
@@ -105,6 +106,11 @@ def table_as_topic(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def table_as_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored envelope table read as a topic, from its earliest message."""
+    return topics.stream_topic(spark, table_as_topic(data_dir, name))
+
+
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
@@ -113,29 +119,40 @@ def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def retail_avro_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest of the Avro retail topic until drained; returns the landed rows."""
     output, checkpoint = _run_dirs(spark, "avro-ingest")
-    topic_path = table_as_topic(data_dir, "retail_avro_messages")
-    return ingest_avro(spark, topic_path, output, checkpoint)
+    return ingest_avro(spark, table_as_stream(spark, data_dir, "retail_avro_messages"), output, checkpoint)
 
 
 def retail_json_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest of the JSON retail topic until every message is processed."""
     output, checkpoint = _run_dirs(spark, "json-ingest")
-    topic_path = table_as_topic(data_dir, "retail_json_messages")
-    return ingest_json(spark, topic_path, output, checkpoint)
+    return ingest_json(spark, table_as_stream(spark, data_dir, "retail_json_messages"), output, checkpoint)
+
+
+def register_space_trim(spark: SparkSession, name: str = SPACE_TRIM_FN) -> str:
+    """Register a SQL function that removes the spaces at both ends of a text, and nothing else."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(description STRING) RETURNS STRING RETURN trim(BOTH ' ' FROM description)")
+    return name
+
+
+def retail_json_ingest_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON ingest with a function of the caller's on every description: here one that trims spaces."""
+    output, checkpoint = _run_dirs(spark, "json-ingest-function")
+    return ingest_json(spark, table_as_stream(spark, data_dir, "retail_json_messages"), output, checkpoint,
+                       description_fn=register_space_trim(spark))
 
 
 def retail_csv_to_parquet_via_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: publish the CSV lines as Avro messages, then ingest the topic into Parquet."""
     topic_path = _published(spark, data_dir, "avro", AVRO_TOPIC)
     output, checkpoint = _run_dirs(spark, "avro-e2e")
-    return ingest_avro(spark, topic_path, output, checkpoint)
+    return ingest_avro(spark, topics.stream_topic(spark, topic_path), output, checkpoint)
 
 
 def retail_csv_to_parquet_via_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: publish the CSV lines as JSON messages, then ingest them through the SQL insert."""
     topic_path = _published(spark, data_dir, "json", JSON_TOPIC)
     output, checkpoint = _run_dirs(spark, "json-e2e")
-    return ingest_json(spark, topic_path, output, checkpoint)
+    return ingest_json(spark, topics.stream_topic(spark, topic_path), output, checkpoint)
 
 
 def retail_sql_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:

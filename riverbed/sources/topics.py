@@ -43,14 +43,25 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path)
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, group_id_prefix: str | None = None) -> DataFrame:
-    """Read a Kafka topic as a stream of envelopes from the earliest offset."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", "earliest"))
-    if group_id_prefix:
-        reader = reader.option("groupIdPrefix", group_id_prefix)
+def kafka_options(servers: str, topic: str, group_id: str | None = None, most_offsets: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source to read a topic from its earliest offset.
+
+    ``group_id`` is the consumer group that the brokers see, for quotas, access rules and
+    monitoring.  Where to go on after a restart is kept in the checkpoint, not in the group, so a
+    message is neither lost nor read twice.  ``most_offsets`` bounds a micro-batch.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    if group_id:
+        options["kafka.group.id"] = group_id
+    if most_offsets:
+        options["maxOffsetsPerTrigger"] = str(most_offsets)
+    return options
+
+
+def stream_kafka(spark: SparkSession, servers: str, topic: str, group_id: str | None = None,
+                 most_offsets: int | None = None) -> DataFrame:
+    """Read a Kafka topic as a stream of envelopes (see ``kafka_options``)."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, group_id, most_offsets))
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 

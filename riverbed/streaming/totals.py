@@ -7,18 +7,18 @@ Two modes:
   are read as one stream; within each topic messages arrive in clock order, so every future
   message is at or after ``frontier = min(largest clock seen per topic partition)``.  A micro-batch therefore
   releases exactly the work strictly before the frontier and carries the rest (held messages,
-  live values, blocked flags with no expiry, the pending snapshot) in a per-user state table.
+  live values, blocked flags with no expiry, the pending snapshots) in a state table.
   ``finish_user_totals`` releases what is left once the inputs are exhausted.
 * **live** (``start_user_totals_live``): the wall clock of the original job, with list state that
   expires 10 s after each write and processing-time timers for snapshots.
 
-In replay, each micro-batch groups rows by user, so a user is processed by one task per batch
-with a state bounded by the TTL window; users run in parallel.
+In replay, each micro-batch runs the operators of the batch form on new messages and carried
+state, so a user with a large share of the events is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from dataclasses import dataclass
 from decimal import Decimal
 
 import pandas as pd
@@ -31,25 +31,19 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode, value_event_strict_decode
 from riverbed.sources.topics import spread
+from riverbed.streaming import console
 from riverbed.streaming.ingest import guard_checkpoint
 from riverbed.streaming.state import VersionedTable, write_once
 
-ITEM_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("clock_ms", T.LongType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("payload_time", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("values_count", T.LongType()),
-    T.StructField("current_sum", T.DoubleType()),
-])
-ITEM_COLUMNS = [f.name for f in ITEM_SCHEMA.fields]
+# What a run carries from one micro-batch to the next.  ``item`` is 'held_event' or 'held_rule' for a
+# message that isn't due yet, 'value' for a live value, 'blocked' for a block and 'tick' for a
+# snapshot that a user waits for.
+EVENT_FIELDS = "partition int, offset long, clock_ms long, user_id int, event_type string, value double, payload_time string"
+RULE_FIELDS = "partition int, offset long, clock_ms long, blocked_user int"
+STATE_FIELDS = f"item string, {EVENT_FIELDS}"
 LOG_COLUMNS = ["kind", "user_id", "clock_ms", "partition", "offset", "event_type", "value", "payload_time",
                "values_count", "current_sum"]
+EVENT_NAMES = [f.split()[0] for f in EVENT_FIELDS.split(", ")]
 CLOCK_SCHEMA = "source string, partition int, max_clock bigint"
 EVENTS, RULES = "events", "rules"
 
@@ -58,138 +52,54 @@ def _exact_sum(values) -> float:
     return float(sum((Decimal(repr(float(v))) for v in values), Decimal(0)))
 
 
-class _LiveValues:
-    """A user's values in write order with an exact running sum; values at or before
-    ``now - ttl`` are dropped as the clock moves forward."""
-
-    def __init__(self, ttl_ms: int, values):
-        self.ttl_ms = ttl_ms
-        self.items: deque = deque()
-        self.total = Decimal(0)
-        for w, v in sorted(values):
-            self.add(w, v)
-
-    def add(self, w: int, v: float) -> None:
-        d = Decimal(repr(float(v)))
-        self.items.append((w, v, d))
-        self.total += d
-
-    def expire(self, now: int) -> None:
-        while self.items and self.items[0][0] <= now - self.ttl_ms:
-            self.total -= self.items.popleft()[2]
-
-    def clear(self) -> None:
-        self.items.clear()
-        self.total = Decimal(0)
-
-    def __len__(self) -> int:
-        return len(self.items)
-
-
-def user_step(ttl_ms: int, interval_ms: int, frontier: float):
-    """Per-user state machine for one micro-batch, as a grouped Arrow function over items."""
-    import pyarrow as pa
-
-    arrow_schema = _arrow_schema()
-
-    def step(table: "pa.Table") -> "pa.Table":
-        rows = table.to_pylist()
-        user = int(rows[0]["user_id"])
-        blocked_clocks = [r["clock_ms"] for r in rows if r["item"] == "blocked"]
-        blocked = min(blocked_clocks) if blocked_clocks else None
-        ticks = [r["clock_ms"] for r in rows if r["item"] == "tick"]
-        live = _LiveValues(ttl_ms, [(r["clock_ms"], r["value"]) for r in rows if r["item"] == "value"])
-        held = [r for r in rows if r["item"] in ("held_event", "held_rule")]
-        held.sort(key=lambda r: (r["clock_ms"], 2 if r["item"] == "held_event" else 0, r["partition"], r["offset"]))
-        out: list[dict] = []
-        state = {"tick": ticks[0] if ticks else None}
-
-        def log(kind, clock, part=None, off=None, etype=None, value=None, ptime=None, n=None, total=None):
-            out.append(dict(item="log", user_id=user, clock_ms=clock, partition=part, offset=off,
-                            event_type=etype, value=value, payload_time=ptime, kind=kind,
-                            values_count=n, current_sum=total))
-
-        def fire_until(limit: float, inclusive: bool) -> None:
-            while state["tick"] is not None and state["tick"] < frontier and (
-                    state["tick"] < limit or (inclusive and state["tick"] == limit)):
-                t = state["tick"]
-                if blocked is not None and blocked <= t:
-                    state["tick"] = None
-                    live.clear()
-                    return
-                live.expire(t)
-                if not len(live):
-                    state["tick"] = None
-                    return
-                log("snapshot", t, n=len(live), total=float(live.total))
-                state["tick"] = t + interval_ms
-
-        remaining = []
-        for row in held:
-            clock = row["clock_ms"]
-            if clock >= frontier:
-                remaining.append(row)
-                continue
-            is_event = row["item"] == "held_event"
-            fire_until(clock, inclusive=is_event)
-            if not is_event:
-                if blocked is None or clock < blocked:
-                    blocked = clock
-                log("rule", clock, row["partition"], row["offset"])
-            elif blocked is not None and blocked <= clock:
-                log("ignored", clock, row["partition"], row["offset"], row["event_type"], row["value"],
-                    row["payload_time"])
-            else:
-                live.expire(clock)
-                live.add(clock, row["value"])
-                log("event", clock, row["partition"], row["offset"], row["event_type"], row["value"],
-                    row["payload_time"], len(live), float(live.total))
-                if state["tick"] is None:
-                    t = ((clock + interval_ms) // 1000) * 1000
-                    state["tick"] = t + 1000 if t <= clock else t
-        fire_until(frontier, inclusive=False)
-
-        if blocked is not None:
-            out.append(dict(item="blocked", user_id=user, clock_ms=blocked))
-        if state["tick"] is not None:
-            out.append(dict(item="tick", user_id=user, clock_ms=state["tick"]))
-        for w, v, _ in live.items:
-            if w > frontier - ttl_ms:
-                out.append(dict(item="value", user_id=user, clock_ms=w, value=v))
-        out.extend(remaining)
-        return pa.Table.from_pylist([{c: r.get(c) for c in ITEM_COLUMNS} for r in out], schema=arrow_schema)
-
-    return step
-
-
-def _arrow_schema():
-    import pyarrow as pa
-
-    kinds = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
-    return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in ITEM_SCHEMA.fields])
-
-
-def _held(events: DataFrame, rules: DataFrame) -> DataFrame:
-    ev = events.select(F.lit("held_event").alias("item"), "user_id", "clock_ms", "partition", "offset",
-                       "event_type", "value", "payload_time")
-    ru = rules.select(F.lit("held_rule").alias("item"), F.col("blocked_user").alias("user_id"), "clock_ms",
-                      "partition", "offset")
-    return ev.unionByName(ru, allowMissingColumns=True)
-
-
-def totals_step(spark: SparkSession, events: DataFrame, rules: DataFrame, prev_items: DataFrame | None,
-                frontier: float, rules_cfg: U.TotalsRules = U.DEFAULT_RULES) -> DataFrame:
-    """Run the per-user state machine over carried items plus new messages; returns new items,
-    with released log rows marked ``item = 'log'``."""
-    items = _held(events, rules)
-    if prev_items is not None:
-        items = items.unionByName(prev_items.filter(F.col("item") != "log").select(*ITEM_COLUMNS),
-                                  allowMissingColumns=True)
-    present = set(items.columns)
-    items = items.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                           for f in ITEM_SCHEMA.fields])
-    return items.groupBy("user_id").applyInArrow(
-        user_step(rules_cfg.ttl_ms, rules_cfg.interval_ms, frontier), schema=ITEM_SCHEMA)
+@dataclass(frozen=True)
+class Step:
+    """What a micro-batch releases, ``log``, and what it hands on, ``state``.  ``close`` frees what
+    both share once they are written."""
+
+    log: DataFrame
+    state: DataFrame
+    shared: tuple[DataFrame, ...]
+
+    def close(self) -> None:
+        for part in self.shared:
+            part.unpersist()
+
+
+def totals_step(events: DataFrame, rules: DataFrame, state: DataFrame | None, frontier: int,
+                rules_cfg: U.TotalsRules = U.DEFAULT_RULES) -> Step:
+    """Release everything before ``frontier`` from new messages and carried state.
+
+    These are the operators of the batch form.  New events stand beside the values that are still
+    live, so their frames reach back into earlier micro-batches, and they are cut by time as there:
+    a user with a large share of the events is spread over many tasks.
+    """
+    spark = events.sparkSession
+    state = spark.createDataFrame([], STATE_FIELDS) if state is None else state
+    carried = lambda item: state.where(F.col("item") == item)
+    events = events.select(*EVENT_NAMES).unionByName(carried("held_event").select(*EVENT_NAMES))
+    rules = rules.select("partition", "offset", "clock_ms", "blocked_user").unionByName(
+        carried("held_rule").select("partition", "offset", "clock_ms", F.col("user_id").alias("blocked_user")))
+    due = F.col("clock_ms") < frontier
+    blocks = rules.where(due).select(F.col("blocked_user").alias("user_id"), "clock_ms").unionByName(
+        carried("blocked").select("user_id", "clock_ms")).groupBy("user_id").agg(F.min("clock_ms").alias("blocked_at_ms"))
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = U.flag_blocked(events.where(due), blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = U.accepted_from(flagged).withColumn("carried", F.lit(False))
+    known = accepted.unionByName(carried("value").select(*EVENT_NAMES, F.lit(True).alias("carried"))).persist(StorageLevel.MEMORY_AND_DISK)
+    ranges = U.tick_ranges(known, blocks, rules_cfg, carried("tick").select("user_id", F.col("clock_ms").alias("pending")),
+                           frontier).persist(StorageLevel.MEMORY_AND_DISK)
+    running = U.ttl_running_totals(known, rules_cfg, keep=("event_type", "payload_time", "carried")).where("NOT carried")
+    log = U.user_log_union(running, U.ignored_from(flagged), rules.where(due), U.totals_at_ticks(ranges, known, rules_cfg))
+    live = known.where(F.col("clock_ms") > frontier - rules_cfg.ttl_ms).join(blocks, "user_id", "left_anti")
+    items = {
+        "held_event": events.where(~due), "held_rule": rules.where(~due).withColumnRenamed("blocked_user", "user_id"),
+        "value": live.drop("carried"), "blocked": blocks.withColumnRenamed("blocked_at_ms", "clock_ms"),
+        "tick": ranges.where("pending IS NOT NULL").select("user_id", F.col("pending").alias("clock_ms"))}
+    kept = spark.createDataFrame([], STATE_FIELDS)
+    for name, rows in items.items():
+        kept = kept.unionByName(rows.withColumn("item", F.lit(name)), allowMissingColumns=True)
+    return Step(log.select(*LOG_COLUMNS), kept, (blocks, flagged, known, ranges))
 
 
 def tagged_stream(values: DataFrame, rules: DataFrame) -> DataFrame:
@@ -222,10 +132,10 @@ class _Run:
         state = clocks.crossJoin(F.broadcast(found)).where(active).agg(
             F.max("sources").alias("sources"), F.min("max_clock").alias("frontier")).first()
         waiting = state.frontier is None or (wait_for_all_sources and state.sources < 2)
-        frontier = float("-inf") if waiting else float(state.frontier)
-        new_items = self.items.write(totals_step(spark, events, rules, prev, frontier, rules_cfg), batch_id)
-        write_once(spark, new_items.filter(F.col("item") == "log").select(*LOG_COLUMNS),
-                   f"{self.output}/batch={batch_id}")
+        done = totals_step(events, rules, prev, U.NEVER if waiting else int(state.frontier), rules_cfg)
+        self.items.write(done.state, batch_id)
+        write_once(spark, done.log, f"{self.output}/batch={batch_id}")
+        done.close()
 
 
 def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: DataFrame, output: str,
@@ -240,7 +150,7 @@ def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: Data
     holds nothing back; what it still delivers takes effect when it arrives.
 
     Log rows are appended to ``output`` as they are released; ``print_lines`` also prints their
-    report lines untruncated.  Call ``finish_user_totals`` after the inputs are exhausted.
+    report lines untruncated, in the tasks that have them.  Call ``finish_user_totals`` after the inputs are exhausted.
     """
     guard_checkpoint(spark, checkpoint, output)
     run = _Run(spark, output, checkpoint)
@@ -257,7 +167,7 @@ def start_user_totals_replay(spark: SparkSession, values: DataFrame, rules: Data
             events.unpersist()
             rules_decoded.unpersist()
         if print_lines:
-            _print(spark, f"{run.output}/batch={batch_id}")
+            console.print_lines(U.user_report_lines(spark.read.parquet(f"{run.output}/batch={batch_id}")))
 
     writer = tagged_stream(values, rules).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
@@ -279,15 +189,13 @@ def finish_user_totals(spark: SparkSession, output: str, checkpoint: str,
     last = run.items.last()
     if last is None:
         return
-    no_events = spark.createDataFrame(
-        [], "partition int, offset bigint, clock_ms bigint, user_id int, event_type string, value double, "
-            "payload_time string")
-    no_rules = spark.createDataFrame([], "partition int, offset bigint, clock_ms bigint, blocked_user int")
-    released = totals_step(spark, no_events, no_rules, run.items.read(last), float("inf"), rules_cfg)
+    done = totals_step(spark.createDataFrame([], EVENT_FIELDS), spark.createDataFrame([], RULE_FIELDS), run.items.read(last),
+                       U.FOREVER, rules_cfg)
     path = _ending(run.output, last)
-    write_once(spark, released.filter(F.col("item") == "log").select(*LOG_COLUMNS), path)
+    write_once(spark, done.log, path)
+    done.close()
     if print_lines:
-        _print(spark, path)
+        console.print_lines(U.user_report_lines(spark.read.parquet(path)))
 
 
 def _ending(output: str, batch_id: int) -> str:
@@ -295,12 +203,6 @@ def _ending(output: str, batch_id: int) -> str:
     return f"{output.rstrip('/')}/_ending/after={batch_id}"
 
 
-def _print(spark: SparkSession, path: str) -> None:
-    lines = U.user_report_lines(spark.read.parquet(path)).orderBy("clock_ms", "user_id", "kind")
-    for row in lines.toLocalIterator():
-        print(row.line, flush=True)
-
-
 def read_log(spark: SparkSession, output: str) -> DataFrame:
     """Every log row released so far into ``output``, with those of ``finish_user_totals`` if no
     micro-batch followed it."""

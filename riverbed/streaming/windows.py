@@ -26,6 +26,7 @@ from riverbed.operators import windows as W
 from riverbed.operators.decode import activity_strict_decode
 from riverbed.operators.scan import Running, ordered_scan
 from riverbed.sources.topics import spread
+from riverbed.streaming import console
 from riverbed.streaming.ingest import guard_checkpoint
 from riverbed.streaming.state import VersionedTable, write_once
 
@@ -115,7 +116,7 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
     """Run the firing log over a stream of activity envelopes in arrival order.
 
     Firings are appended to ``output`` as they happen; ``print_lines`` also prints each firing's
-    report line, untruncated, to the console.
+    report line, untruncated, in the tasks that have them.
     """
     guard_checkpoint(spark, checkpoint, output)
     state = VersionedTable(spark, f"{checkpoint.rstrip('/')}/window-state")
@@ -130,9 +131,7 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
         state.write(new_state, batch_id)
         classes.unpersist()
         if print_lines:
-            lines = W.window_report_lines(spark.read.parquet(path)).orderBy("window_start", "firing_no")
-            for row in lines.toLocalIterator():
-                print(row.line, flush=True)
+            console.print_lines(W.window_report_lines(spark.read.parquet(path)))
 
     writer = (messages.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
     if query_name:

@@ -97,13 +97,13 @@ def test_avro_ingest_restart_lands_every_message_once(spark, small_dir):
     base = scratch_path(spark, "test-avro-restart")
     half = len(ordered) // 3
     topics.publish(spark.createDataFrame(ordered[:half], msgs.schema), f"{base}/topic")
-    I.ingest_avro(spark, f"{base}/topic", f"{base}/out", f"{base}/ckpt")
+    I.ingest_avro(spark, topics.stream_topic(spark, f"{base}/topic"), f"{base}/out", f"{base}/ckpt")
     topics.publish(spark.createDataFrame(ordered[half:], msgs.schema), f"{base}/topic")
-    landed = I.ingest_avro(spark, f"{base}/topic", f"{base}/out", f"{base}/ckpt")
+    landed = I.ingest_avro(spark, topics.stream_topic(spark, f"{base}/topic"), f"{base}/out", f"{base}/ckpt")
     expected = R.archive_flatten(msgs)
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
     with pytest.raises(ValueError):
-        I.ingest_avro(spark, f"{base}/topic", f"{base}/out", f"{base}/fresh-ckpt")
+        I.ingest_avro(spark, topics.stream_topic(spark, f"{base}/topic"), f"{base}/out", f"{base}/fresh-ckpt")
 
 
 def test_json_ingest_with_description_function(spark, small_dir):
