@@ -95,13 +95,14 @@ def _bucket(clock: Column, width_ms: int) -> Column:
 
 
 def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
-                       keep: tuple[str, ...] = ()) -> DataFrame:
+                       keep: tuple[str, ...] = (), exact: ExactSum | None = None) -> DataFrame:
     """For each accepted event: ``values_count`` and ``current_sum`` over the user's accepted
     events written in ``(clock - ttl, clock]`` that come no later in (clock, partition, offset)
     order.  Output: ``partition, offset, user_id, clock_ms, value, values_count, current_sum``
-    plus the ``keep`` columns of ``accepted``."""
+    plus the ``keep`` columns of ``accepted``.  ``exact`` saves a look at the values if a caller
+    knows how to sum them."""
     ttl = rules.ttl_ms
-    exact = ExactSum.of(accepted, "value")
+    exact = exact or ExactSum.of(accepted, "value")
     base = exact.split(accepted.select("partition", "offset", "user_id", "clock_ms", "value", *keep,
                                        _bucket(F.col("clock_ms"), ttl).alias("__b")), "value")
     rows = base.withColumn("__own", F.lit(True)).unionByName(
@@ -255,11 +256,12 @@ def tick_ranges(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEF
         _chain_ticks(rules.ttl_ms, rules.interval_ms, until), schema=_RANGES)
 
 
-def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
+def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
+                    exact: ExactSum | None = None) -> DataFrame:
     """Count and sum over values written in ``(tick - ttl, tick)`` for every tick of the ranges:
     ``user_id, tick_ms, values_count, current_sum``."""
     ttl = rules.ttl_ms
-    exact = ExactSum.of(accepted, "value")
+    exact = exact or ExactSum.of(accepted, "value")
     ticks = ranges.where("first_tick IS NOT NULL").select("user_id", F.explode(F.sequence(
         "first_tick", "last_tick", F.lit(rules.interval_ms).cast("long"))).alias("clock_ms")).withColumn("__tick", F.lit(True))
     events = exact.split(accepted.select("user_id", "clock_ms", "value", F.lit(False).alias("__tick")), "value")
@@ -274,10 +276,11 @@ def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules =
                     exact.total([F.col(p) for p in exact.parts]).alias("current_sum")))
 
 
-def user_snapshots(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
+def user_snapshots(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES,
+                   exact: ExactSum | None = None) -> DataFrame:
     """Periodic snapshots: ``user_id, tick_ms, values_count, current_sum`` over values written in
     ``(tick - ttl, tick)``."""
-    return totals_at_ticks(tick_ranges(accepted, blocks, rules), accepted, rules)
+    return totals_at_ticks(tick_ranges(accepted, blocks, rules), accepted, rules, exact)
 
 
 # -- merged log and report lines -----------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.exactsum import ExactSum
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode as _rules
 from riverbed.operators.decode import value_event_strict_decode as _values
@@ -93,9 +94,10 @@ def user_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = _flagged_once(spark, data_dir)
     accepted = U.accepted_from(flagged)
     blocks = blocklist(spark, data_dir)
-    running = U.ttl_running_totals(accepted, RULES, keep=("event_type", "payload_time"))
+    exact = ExactSum.of(accepted, "value")
+    running = U.ttl_running_totals(accepted, RULES, ("event_type", "payload_time"), exact)
     return U.user_log_union(running, U.ignored_from(flagged), rule_strict_decode(spark, data_dir),
-                            U.user_snapshots(accepted, blocks, RULES))
+                            U.user_snapshots(accepted, blocks, RULES, exact))
 
 
 def user_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

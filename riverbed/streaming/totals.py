@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.functions.exactsum import ExactSum
 from riverbed.operators import totals as U
 from riverbed.operators.decode import rule_strict_decode, value_event_strict_decode
 from riverbed.sources.topics import spread
@@ -40,7 +42,6 @@ from riverbed.streaming.state import VersionedTable, write_once
 # snapshot that a user waits for.
 EVENT_FIELDS = "partition int, offset long, clock_ms long, user_id int, event_type string, value double, payload_time string"
 RULE_FIELDS = "partition int, offset long, clock_ms long, blocked_user int"
-STATE_FIELDS = f"item string, {EVENT_FIELDS}"
 LOG_COLUMNS = ["kind", "user_id", "clock_ms", "partition", "offset", "event_type", "value", "payload_time",
                "values_count", "current_sum"]
 EVENT_NAMES = [f.split()[0] for f in EVENT_FIELDS.split(", ")]
@@ -74,32 +75,30 @@ def totals_step(events: DataFrame, rules: DataFrame, state: DataFrame | None, fr
     live, so their frames reach back into earlier micro-batches, and they are cut by time as there:
     a user with a large share of the events is spread over many tasks.
     """
-    spark = events.sparkSession
-    state = spark.createDataFrame([], STATE_FIELDS) if state is None else state
-    carried = lambda item: state.where(F.col("item") == item)
-    events = events.select(*EVENT_NAMES).unionByName(carried("held_event").select(*EVENT_NAMES))
-    rules = rules.select("partition", "offset", "clock_ms", "blocked_user").unionByName(
-        carried("held_rule").select("partition", "offset", "clock_ms", F.col("user_id").alias("blocked_user")))
-    due = F.col("clock_ms") < frontier
-    blocks = rules.where(due).select(F.col("blocked_user").alias("user_id"), "clock_ms").unionByName(
-        carried("blocked").select("user_id", "clock_ms")).groupBy("user_id").agg(F.min("clock_ms").alias("blocked_at_ms"))
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = U.flag_blocked(events.where(due), blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = U.accepted_from(flagged).withColumn("carried", F.lit(False))
-    known = accepted.unionByName(carried("value").select(*EVENT_NAMES, F.lit(True).alias("carried"))).persist(StorageLevel.MEMORY_AND_DISK)
-    ranges = U.tick_ranges(known, blocks, rules_cfg, carried("tick").select("user_id", F.col("clock_ms").alias("pending")),
-                           frontier).persist(StorageLevel.MEMORY_AND_DISK)
-    running = U.ttl_running_totals(known, rules_cfg, keep=("event_type", "payload_time", "carried")).where("NOT carried")
-    log = U.user_log_union(running, U.ignored_from(flagged), rules.where(due), U.totals_at_ticks(ranges, known, rules_cfg))
-    live = known.where(F.col("clock_ms") > frontier - rules_cfg.ttl_ms).join(blocks, "user_id", "left_anti")
-    items = {
-        "held_event": events.where(~due), "held_rule": rules.where(~due).withColumnRenamed("blocked_user", "user_id"),
-        "value": live.drop("carried"), "blocked": blocks.withColumnRenamed("blocked_at_ms", "clock_ms"),
-        "tick": ranges.where("pending IS NOT NULL").select("user_id", F.col("pending").alias("clock_ms"))}
-    kept = spark.createDataFrame([], STATE_FIELDS)
-    for name, rows in items.items():
-        kept = kept.unionByName(rows.withColumn("item", F.lit(name)), allowMissingColumns=True)
-    return Step(log.select(*LOG_COLUMNS), kept, (blocks, flagged, known, ranges))
+    carried = lambda rows, item, *columns: rows if state is None else rows.unionByName(
+        state.where(F.col("item") == item).select(*columns), allowMissingColumns=True)
+    user, clock = F.col("user_id"), F.col("clock_ms")
+    events = carried(events.select(*EVENT_NAMES), "held_event", *EVENT_NAMES)
+    rules = carried(rules.select("partition", "offset", "clock_ms", "blocked_user"), "held_rule", "partition", "offset", "clock_ms",
+                    user.alias("blocked_user"))
+    due = clock < frontier
+    blocks = carried(rules.where(due).select(F.col("blocked_user").alias("user_id"), "clock_ms"), "blocked", "user_id", "clock_ms")
+    blocks = blocks.groupBy("user_id").agg(F.min("clock_ms").alias("blocked_at_ms"))
+    flagged = U.flag_blocked(events.where(due), blocks)
+    known = carried(flagged.withColumn("carried", F.lit(False)), "value", *EVENT_NAMES, F.lit(False).alias("ignored"),
+                    F.lit(True).alias("carried")).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = known.where("NOT ignored")
+    exact = ExactSum.of(accepted, "value")
+    pending = None if state is None else state.where("item = 'tick'").select("user_id", clock.alias("pending"))
+    ranges = U.tick_ranges(accepted, blocks, rules_cfg, pending, frontier).persist(StorageLevel.MEMORY_AND_DISK)
+    running = U.ttl_running_totals(accepted, rules_cfg, ("event_type", "payload_time", "carried"), exact).where("NOT carried")
+    log = U.user_log_union(running, U.ignored_from(known), rules.where(due), U.totals_at_ticks(ranges, accepted, rules_cfg, exact))
+    live = accepted.where(clock > frontier - rules_cfg.ttl_ms).join(blocks, "user_id", "left_anti").select(*EVENT_NAMES)
+    kept = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (rows.withColumn("item", F.lit(item)) for item, rows in {
+        "value": live, "held_event": events.where(~due), "held_rule": rules.where(~due).withColumnRenamed("blocked_user", "user_id"),
+        "blocked": blocks.withColumnRenamed("blocked_at_ms", "clock_ms"),
+        "tick": ranges.where("pending IS NOT NULL").select("user_id", F.col("pending").alias("clock_ms"))}.items()))
+    return Step(log.select(*LOG_COLUMNS), kept, (known, ranges))
 
 
 def tagged_stream(values: DataFrame, rules: DataFrame) -> DataFrame:
