@@ -122,21 +122,47 @@ def double_lenient(parsed: Column, name: str, root: str = "$") -> Column:
         double_strict(parsed, name, root))
 
 
-def text_strict(parsed: Column, name: str, root: str = "$") -> Column:
+# Raw control characters can't occur in JSON text, so they can stand for something else in it.
+_ESCAPED_QUOTE, _ESCAPED_BACKSLASH, _OPEN, _CLOSE = "\x01", "\x02", "\x03", "\x04"
+
+
+def numbers_as_text(text: Column) -> Column:
+    """Valid JSON text with every number put in quotes, so that it keeps its digits when parsed."""
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(_ESCAPED_BACKSLASH)), F.lit('\\"'), F.lit(_ESCAPED_QUOTE))
+    marked = F.regexp_replace(plain, '("[^"]*+")|(-?[0-9][-+0-9.eE]*+)', f"$1{_OPEN}$2{_CLOSE}")
+    quoted = F.translate(F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit("")), _OPEN + _CLOSE, '""')
+    return F.replace(F.replace(quoted, F.lit(_ESCAPED_QUOTE), F.lit('\\"')), F.lit(_ESCAPED_BACKSLASH), F.lit("\\\\"))
+
+
+def _as_text(parsed: Column, name: str, root: str, raw: Column) -> Column:
+    """Text of a key; a number as it is written in ``raw``, the text that ``parsed`` comes from.
+
+    The parser keeps a number's value but not its digits, so ``raw`` is parsed once more for the
+    few messages that have a number where text belongs.
+    """
+    path = F.lit(_path(name, root))
+    kind = _type_of(field(parsed, name, root))
+    is_number = ~kind.isin("STRING", "BOOLEAN", "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+    again = wrapped_parse(numbers_as_text(raw)) if root == WRAPPED_ROOT else parse(numbers_as_text(raw))
+    get = lambda json: F.call_function("try_variant_get", json, path, F.lit("string"))
+    return F.when(is_number, get(again)).otherwise(get(parsed))
+
+
+def text_strict(parsed: Column, name: str, root: str, raw: Column) -> Column:
     """Text of a present key: a string unchanged, JSON null as 'None', true/false as 'True'/'False',
-    a number or nested value as its JSON text.  Null only when the key is missing."""
+    a number as it is written in ``raw``, a nested value as its JSON text.  Null only when the key
+    is missing."""
     value = field(parsed, name, root)
-    kind = _type_of(value)
-    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string"))
+    as_text = _as_text(parsed, name, root, raw)
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(_is_json_null(value), F.lit("None"))
-            .when(kind == "BOOLEAN", F.when(as_text == "true", F.lit("True")).otherwise(F.lit("False")))
+            .when(_type_of(value) == "BOOLEAN", F.when(as_text == "true", F.lit("True")).otherwise(F.lit("False")))
             .otherwise(as_text))
 
 
-def text_lenient(parsed: Column, name: str, root: str = "$") -> Column:
-    """Text of a key: a string unchanged, a number or boolean as its JSON text; null when the key
-    is missing or JSON null."""
+def text_lenient(parsed: Column, name: str, root: str, raw: Column) -> Column:
+    """Text of a key: a string unchanged, a number as it is written in ``raw``, a boolean as its JSON
+    text; null when the key is missing or JSON null."""
     value = field(parsed, name, root)
-    as_text = F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string"))
-    return F.when(value.isNull() | _is_json_null(value), F.lit(None).cast("string")).otherwise(as_text)
+    return F.when(value.isNull() | _is_json_null(value), F.lit(None).cast("string")).otherwise(
+        _as_text(parsed, name, root, raw))

@@ -34,6 +34,10 @@ class _Spec:
     extra: Callable[[dict[str, Column]], list[tuple[str, Column, Column]]] | None = None
 
 
+def _text(parsed: Column, key: str, root: str) -> Column:
+    return J.text_strict(parsed, key, root, F.col("__text"))
+
+
 def _activity_extra(cols: dict[str, Column]) -> list[tuple[str, Column, Column]]:
     ms = iso_to_epoch_ms(cols["event_time"])
     return [("event_ms", ms, ms.isNotNull())]
@@ -41,10 +45,10 @@ def _activity_extra(cols: dict[str, Column]) -> list[tuple[str, Column, Column]]
 
 ACTIVITY = _Spec(
     fields=(
-        _Field("event_id", "event_id", J.text_strict),
+        _Field("event_id", "event_id", _text),
         _Field("user_id", "user_id", J.int_strict),
-        _Field("event_type", "event_type", J.text_strict),
-        _Field("event_time", "event_time", J.text_strict),
+        _Field("event_type", "event_type", _text),
+        _Field("event_time", "event_time", _text),
     ),
     clock_name="arrival_ms",
     extra=_activity_extra,
@@ -53,9 +57,9 @@ ACTIVITY = _Spec(
 VALUE_EVENT = _Spec(
     fields=(
         _Field("user_id", "userId", J.int_strict),
-        _Field("event_type", "eventType", J.text_strict),
+        _Field("event_type", "eventType", _text),
         _Field("value", "value", J.double_strict),
-        _Field("payload_time", "timestamp", J.text_strict),
+        _Field("payload_time", "timestamp", _text),
     ),
     clock_name="clock_ms",
 )

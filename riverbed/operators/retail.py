@@ -175,13 +175,13 @@ def json_lenient_decode(messages: DataFrame, keep: list[str] | None = None) -> D
     ok = J.is_single_object(F.col("__text"), F.col("__json"))
     p = F.col("__json")
     fields = {
-        "invoice_no": J.text_lenient(p, "invoice_no", J.WRAPPED_ROOT),
-        "stock_code": J.text_lenient(p, "stock_code", J.WRAPPED_ROOT),
-        "description": J.text_lenient(p, "description", J.WRAPPED_ROOT),
+        "invoice_no": J.text_lenient(p, "invoice_no", J.WRAPPED_ROOT, F.col("__text")),
+        "stock_code": J.text_lenient(p, "stock_code", J.WRAPPED_ROOT, F.col("__text")),
+        "description": J.text_lenient(p, "description", J.WRAPPED_ROOT, F.col("__text")),
         "quantity": J.int_lenient(p, "quantity", J.WRAPPED_ROOT),
-        "invoice_date": J.text_lenient(p, "invoice_date", J.WRAPPED_ROOT),
+        "invoice_date": J.text_lenient(p, "invoice_date", J.WRAPPED_ROOT, F.col("__text")),
         "unit_price": J.double_lenient(p, "unit_price", J.WRAPPED_ROOT),
         "customer_id": J.int_lenient(p, "customer_id", J.WRAPPED_ROOT),
-        "country": J.text_lenient(p, "country", J.WRAPPED_ROOT),
+        "country": J.text_lenient(p, "country", J.WRAPPED_ROOT, F.col("__text")),
     }
     return staged.filter(ok).select(*keep, *[c.alias(n) for n, c in fields.items()])
