@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +26,14 @@ from riverbed.llm.shingles import span_hashes, text_bytes
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 # Bytes of text encoded in one call, or a single longer text.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 # Words that a worker remembers before it starts afresh, and slots to find them at once.
 # A word takes about 60 bytes.
-REMEMBERED, SLOT_BITS = 4_000_000, 23
+REMEMBERED, SLOT_BITS = 1_500_000, 22
 # New words encoded as one text.
 JOINED = 1000
+# Texts that the library encodes at once; it needs some hundred bytes for each of their tokens.
+AT_ONCE = 16
 # White space whose tokens depend on what stands around it.
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 WIDE_SPACE = rf"{SPACE}{SPACE}(?:{SPACE}|\z)"
@@ -66,8 +67,9 @@ class WordwiseEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and the ids of all."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), np.int32)
+        found = [np.array(e.ids, np.int32) for k in range(0, len(texts), AT_ONCE)
+                 for e in self.tokenizer.encode_batch_fast(texts[k:k + AT_ONCE], add_special_tokens=False)]
+        return np.array([len(x) for x in found], np.int64), np.concatenate([np.zeros(0, np.int32), *found])
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words: many at once, with a line break behind each.  Every token stands for
@@ -134,18 +136,18 @@ class WordwiseEncoder:
         alone = ~whole[text] if len(text) else np.zeros(0, bool)
         starts, ends, text = starts[alone], ends[alone], text[alone]
         number = self._words(data, starts, ends)
-        # Texts encoded whole are words of this call only.
-        known = len(self.hashes)
-        bounds_before, ids_before = self.bounds, self.ids
-        self._remember(*self._encode(column.filter(pa.array(whole)).to_pylist()))
-        every = np.concatenate([text, np.flatnonzero(whole), np.arange(len(column))])
-        number = np.concatenate([number, known + np.arange(whole.sum()), np.zeros(len(column), np.int64)])
-        number = number[np.argsort(every, kind="stable")]
-        n = np.diff(self.bounds)[number]
+        # Each text is its words, or itself where it is encoded whole, and then the end.
+        n_whole, whole_ids = self._encode(column.filter(pa.array(whole)).to_pylist())
+        text = np.concatenate([text, np.flatnonzero(whole), np.arange(len(column))])
+        order = np.argsort(text, kind="stable")
+        first = np.concatenate([self.bounds[number], len(self.ids) + np.cumsum(n_whole) - n_whole, np.zeros(len(column), np.int64)])[order]
+        n = np.concatenate([self.bounds[number + 1] - self.bounds[number], n_whole, np.ones(len(column), np.int64)])[order]
         upto = np.concatenate([[0], np.cumsum(n)])
-        ids = self.ids[np.repeat(self.bounds[number] - upto[:-1], n) + np.arange(upto[-1])]
-        self.bounds, self.ids = bounds_before, ids_before
-        return ids, upto[np.searchsorted(np.sort(every, kind="stable"), np.arange(len(column) + 1))]
+        at = np.repeat(first - upto[:-1], n) + np.arange(upto[-1])
+        from_whole = at >= len(self.ids)
+        ids = self.ids[np.where(from_whole, 0, at)]
+        ids[from_whole] = whole_ids[at[from_whole] - len(self.ids)]
+        return ids, upto[np.searchsorted(text[order], np.arange(len(column) + 1))]
 
 
 @lru_cache(maxsize=1)
