@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Row
 
 
-def print_lines(lines: DataFrame) -> None:
+def print_lines(lines: DataFrame, show: Callable[[str], None] = print) -> None:
     """Print the ``line`` of each row, whole, in the task that has it.
 
-    The lines appear in the output of the executors, in no particular order between tasks.  None
+    With ``print``, the lines appear in the output of the executors, in no particular order between tasks.  None
     of them passes Spark's driver.
     """
-    def show(rows: Iterator[Row]) -> None:
+    def show_all(rows: Iterator[Row]) -> None:
         for row in rows:
-            print(row.line, flush=True)
+            show(row.line)
+        sys.stdout.flush()
 
-    lines.select("line").foreachPartition(show)
+    lines.select("line").foreachPartition(show_all)

@@ -1,7 +1,9 @@
 """Jobs that run on: live totals with real timers, idle topics, other streams and the command line."""
 
+import os
 import time
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from builders import envelopes, value_event
@@ -98,10 +100,11 @@ def test_command_line_runs_a_job(spark, small_dir):
     assert spark.read.parquet(f"{base}/out").count() == jobs.activity_window_report(spark, small_dir).count()
 
 
-def test_lines_are_printed_by_the_tasks(spark, capfd):
-    console.print_lines(spark.range(3).select(F.format_string("line %d of the report", "id").alias("line")))
-    printed, deadline = "", time.monotonic() + 20
-    while time.monotonic() < deadline and not all(f"line {k} of the report" in printed for k in range(3)):
-        time.sleep(0.2)
-        printed += "".join(capfd.readouterr())
-    assert all(f"line {k} of the report" in printed for k in range(3))
+def test_lines_are_printed_by_the_tasks(spark, tmp_path):
+    def show(line):
+        assert TaskContext.get() is not None
+        with open(tmp_path / f"{os.getpid()}-{line[:6]}", "w") as printed:
+            printed.write(line)
+
+    console.print_lines(spark.range(3).select(F.format_string("line %d of the report", "id").alias("line")), show)
+    assert {f.read_text() for f in tmp_path.iterdir()} == {f"line {k} of the report" for k in range(3)}
