@@ -227,72 +227,83 @@ def test_texts_without_letters_have_no_language(docs):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
-def letter_model(texts):
-    """Probability of a symbol after a context, from all n-grams of the texts."""
-    order, counts, followers = language_model.ORDER, {}, {}
-    for read in texts:
-        padded = [language_model.WORD_END] * (order - 1) + read
-        for end in range(order, len(padded) + 1):
-            for length in range(1, order + 1):
-                gram = tuple(padded[end - length:end])
-                counts[gram] = counts.get(gram, 0) + 1
-                followers.setdefault(gram[:-1], set()).add(gram[-1])
-    totals = {context: sum(counts[(*context, x)] for x in seen) for context, seen in followers.items()}
-
-    def chance(gram):
-        lower = chance(gram[1:]) if len(gram) > 1 else 1 / language_model.N_SYMBOLS
-        context = gram[:-1]
-        if context not in totals:
-            return lower
-        share = max(0, counts.get(gram, 0) - language_model.DISCOUNT)
-        return (share + language_model.DISCOUNT * len(followers[context]) * lower) / totals[context]
+def word_automaton(words):
+    """Probability of each next symbol after a start of a word, from the distinct training words."""
+    m = language_model
+    after, letters = {}, {}
+    for word in words:
+        starts = m.ORDER - 1
+        read = [*[m.START] * starts, *word.encode(), m.END]
+        for k in range(starts, len(read)):
+            if k - starts < m.DEPTH:
+                state = after.setdefault(tuple(read[starts:k]), {})
+                state[read[k]] = state.get(read[k], 0) + 1
+                for length in range(m.ORDER):
+                    state = letters.setdefault(tuple(read[k - length:k]), {})
+                    state[read[k]] = state.get(read[k], 0) + 1
+
+    def smoothed(state, symbol, lower):
+        total = sum(state.values()) if state else 0
+        return lower if not total else (max(0, state.get(symbol, 0) - m.LETTER_DISCOUNT) + m.LETTER_DISCOUNT * len(state) * lower) / total
+
+    def chance(start, symbol):
+        lower = 1 / m.N_SYMBOLS
+        before = [*[m.START] * (m.ORDER - 1), *start]
+        for length in range(m.ORDER):
+            lower = smoothed(letters.get(tuple(before[len(before) - length:])), symbol, lower)
+        return smoothed(after.get(tuple(start)) if len(start) < m.DEPTH else None, symbol, lower)
 
     return chance
 
 
-def test_language_model(docs, texts, monkeypatch):
-    """Every n-gram counts, also one that occurs once, and texts score the same in any portions."""
+@pytest.mark.parametrize("range_words", [language_model.RANGE_WORDS, 40])
+def test_language_model(docs, texts, monkeypatch, range_words):
+    """Every word counts, also one that occurs once, and texts score the same in any ranges."""
+    monkeypatch.setattr(language_model, "RANGE_WORDS", range_words)
     train = [i for i in range(len(texts)) if i % 4]
     tokens = [[*WORD.findall(folded(t)), "\n"] for t in texts]
-    reads = [[x for token in own[:-1] for x in [*token.encode(), language_model.WORD_END]] + [language_model.TEXT_END] for own in tokens]
-    chance = letter_model([reads[i] for i in train])
     counts = {}
     for token in sum((tokens[i] for i in train), []):
         counts[token] = counts.get(token, 0) + 1
     n_train = sum(counts.values())
     size = n_train + len(counts) + 1
+    end = (len(train) + 1) / (n_train + 2)
+    chance = word_automaton(set(counts) - {"\n"})
+    n_words, discount = n_train - len(train), language_model.DISCOUNT
+    known = {}
+
+    def wanted(word):
+        if word not in known:
+            read = [*word.encode(), language_model.END]
+            spelled = 10.0 ** sum(np.log10(chance(read[:k], read[k])) for k in range(len(read)))
+            known[word] = np.log10(max(0, counts.get(word, 0) - discount) + discount * (len(counts) - 1) * spelled) - np.log10(n_words)
+        return known[word]
+
     model = language_model.fit_language_model(docs.where("doc_id % 4 <> 0"))
-    assert (model.train_tokens, model.vocabulary) == (n_train, len(counts))
-
-    def wanted(i):
-        padded, at, total = [language_model.WORD_END] * (language_model.ORDER - 1) + reads[i], 0, 0.0
-        for token in tokens[i]:
-            length = 1 if token == "\n" else len(token.encode()) + 1
-            spelled = sum(np.log10(chance(tuple(padded[k:k + language_model.ORDER]))) for k in range(at, at + length))
-            own = language_model.WHOLE_WORDS * counts.get(token, 0) / n_train
-            total += np.log10(own + (1 - language_model.WHOLE_WORDS) * 10.0 ** spelled) if own else spelled + np.log10(1 - language_model.WHOLE_WORDS)
-            at += length
-        return total
-
-    want = [wanted(i) for i in range(len(texts))]
-    for portion in (language_model.PORTION, 1):
-        monkeypatch.setattr(language_model, "PORTION", portion)
-        got = language_model.score_texts(docs, model).collect()
-        assert len(got) == len(texts)
-        for row in got:
-            own = tokens[row.doc_id]
-            assert (row.n_tokens, row.n_known) == (len(own), sum(t in counts for t in own))
-            assert row.base_score == pytest.approx(sum(np.log10((counts.get(t, 0) + 1) / size) for t in own))
-            assert row.score == pytest.approx(want[row.doc_id], rel=1e-4)
-
-
-def test_chances_after_a_context_add_up_to_one(spark, docs):
-    model = language_model.fit_language_model(docs)
-    contexts = [int.from_bytes(c, "big") << 8 for c in (b"\xfe" * 6, b"e\xfesame", b"zzzzzz", b"\xfe\xfe\xfeone")]
-    codes = spark.createDataFrame([(0, c + x) for c in contexts for x in range(256)], "portion long, code long")
-    got = language_model.symbol_scores(model.grams, codes).groupBy(F.shiftright("code", 8)).agg(
-        F.sum(F.pow(F.lit(10.0), "weight")).alias("all"), F.count("*").alias("n")).collect()
-    assert len(got) == 4 and all(r.n == 256 and r["all"] == pytest.approx(1, abs=1e-4) for r in got)
+    assert (model.train_tokens, model.vocabulary, model.texts) == (n_train, len(counts), len(train))
+    got = language_model.score_texts(docs, model).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        own = tokens[row.doc_id]
+        assert (row.n_tokens, row.n_known) == (len(own), sum(t in counts for t in own))
+        assert row.base_score == pytest.approx(sum(np.log10((counts.get(t, 0) + 1) / size) for t in own))
+        assert row.score == pytest.approx(sum(wanted(t) + np.log10(1 - end) for t in own[:-1]) + np.log10(end), rel=1e-6)
+
+
+def test_chances_after_a_state_add_up_to_one():
+    chance = word_automaton({"same", "some", "one"})
+    for start in (b"", b"s", b"som", b"x", b"onez", b"q" * 30):
+        assert sum(chance(list(start), symbol) for symbol in range(256)) == pytest.approx(1)
+
+
+def test_held_out_texts_score_better_than_with_their_letters_reversed(spark, small_dir):
+    table = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).where("text IS NOT NULL")
+    model = language_model.fit_language_model(table.where("doc_id % 5 <> 0"))
+    held_out = table.where("doc_id % 5 = 0")
+    both = held_out.select("doc_id", "text").unionByName(held_out.select((-F.col("doc_id") - 1).alias("doc_id"), F.reverse("text").alias("text")))
+    got = {r.doc_id: r.score for r in language_model.score_texts(both, model).collect()}
+    ids = [k for k in got if k >= 0]
+    assert sum(got[k] > got[-k - 1] for k in ids) >= 0.95 * len(ids)
 
 
 def test_empty_tables(spark, no_docs):
