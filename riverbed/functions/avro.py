@@ -1,8 +1,9 @@
 """Bare Avro binary datums of flat records, as Spark columns.
 
 Encoding is built from SQL expressions only (zigzag varints and IEEE-754 bits by arithmetic), so
-it stays inside whole-stage code generation.  Decoding is an Arrow-batched pandas UDF, used when
-the Avro connector's ``from_avro`` is not on the classpath; it supports the field types a flat
+it stays inside whole-stage code generation.  Decoding works on Arrow buffers, a field at a time
+for all values of a batch, and is used when the Avro connector's ``from_avro`` is not on the
+classpath; it supports the field types a flat
 record of this project uses: string, int, long, double, boolean and ``[null, T]`` unions.
 
 A schema is a list of ``(name, type, nullable)``; a nullable field is the union ``[null, type]``
@@ -11,9 +12,8 @@ with null first, so null is the single byte 00 and a value is 02 followed by the
 
 from __future__ import annotations
 
-import struct
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +22,8 @@ Field = tuple[str, str, bool]
 
 _SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(),
                 "double": T.DoubleType(), "boolean": T.BooleanType()}
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(),
+                "boolean": pa.bool_()}
 
 
 def _byte_hex(b: Column) -> Column:
@@ -115,77 +117,87 @@ def spark_schema(schema: list[Field]) -> T.StructType:
     return T.StructType([T.StructField(n, _SPARK_TYPES[k], True) for n, k, _ in schema])
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    out = 0
-    while True:
-        if pos >= len(buf):
+def _varints(data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Zigzag varints that start at ``at``, one for each value; moves ``at`` behind them."""
+    out = np.zeros(len(at), np.uint64)
+    open_ = np.arange(len(at))
+    for shift in range(0, 70, 7):
+        if (at[open_] >= ends[open_]).any():
             raise ValueError("truncated Avro varint")
-        b = buf[pos]
-        pos += 1
-        out |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise ValueError("Avro varint too long")
-    return (out >> 1) ^ -(out & 1), pos
-
-
-def decode_datum(buf: bytes, schema: list[Field]) -> tuple:
-    """Decode one bare Avro datum; raises ValueError when it does not match the schema."""
-    pos = 0
-    out = []
-    for _name, kind, nullable in schema:
+        byte = data[at[open_]]
+        out[open_] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+        at[open_] += 1
+        open_ = open_[byte >= 0x80]
+        if not len(open_):
+            return (out >> np.uint64(1)).astype(np.int64) ^ -(out & np.uint64(1)).astype(np.int64)
+    raise ValueError("Avro varint too long")
+
+
+def _strings(data: pa.Buffer, at: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts of ``sizes`` bytes at rising places ``at`` of a buffer.
+
+    The places cut the buffer into texts and the gaps between them, so taking every second part
+    copies each text once."""
+    cuts = np.column_stack([at, at + sizes]).ravel()
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+    return parts.take(pa.array(np.arange(0, len(cuts), 2))).cast(pa.large_string()).cast(pa.string())
+
+
+def decode_datums(values: pa.Array, schema: list[Field]) -> pa.StructArray:
+    """Decode bare Avro datums, one field of all values at a time.
+
+    Raises ValueError when a value is null or does not match the schema.
+    """
+    if values.null_count:
+        raise ValueError("null Avro value")
+    types = [pa.field(name, _ARROW_TYPES[kind]) for name, kind, _ in schema]
+    if not len(values):
+        return pa.array([], pa.struct(types))
+    values = values.cast(pa.large_binary())
+    cuts = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    buffer = values.buffers()[2] or pa.py_buffer(b"")
+    data = np.frombuffer(buffer, np.uint8)
+    at, ends = cuts[:-1].copy(), cuts[1:]
+    columns = []
+    for (_, kind, nullable), field in zip(schema, types, strict=True):
+        present = np.ones(len(at), bool)
         if nullable:
-            branch, pos = _read_varint(buf, pos)
-            if branch == 0:
-                out.append(None)
-                continue
-            if branch != 1:
-                raise ValueError(f"bad union branch {branch}")
+            branch = _varints(data, at, ends)
+            if ((branch != 0) & (branch != 1)).any():
+                raise ValueError("bad union branch")
+            present = branch == 1
+        rows = np.flatnonzero(present)
+        own, own_ends = at[rows], ends[rows]
         if kind == "string":
-            n, pos = _read_varint(buf, pos)
-            if n < 0 or pos + n > len(buf):
+            sizes = _varints(data, own, own_ends)
+            if ((sizes < 0) | (sizes > own_ends - own)).any():
                 raise ValueError("truncated Avro string")
-            out.append(buf[pos:pos + n].decode("utf-8"))
-            pos += n
+            found = _strings(buffer, own, sizes) if len(rows) else pa.array([], pa.string())
+            own += sizes
         elif kind in ("int", "long"):
-            v, pos = _read_varint(buf, pos)
-            if kind == "int" and not -2**31 <= v < 2**31:
-                raise ValueError("Avro int out of range")
-            out.append(v)
-        elif kind == "double":
-            if pos + 8 > len(buf):
-                raise ValueError("truncated Avro double")
-            out.append(struct.unpack_from("<d", buf, pos)[0])
-            pos += 8
-        elif kind == "boolean":
-            out.append(buf[pos] == 1)
-            pos += 1
-    if pos != len(buf):
+            found = pa.array(_varints(data, own, own_ends)).cast(field.type)
+        else:
+            width = 8 if kind == "double" else 1
+            if (own + width > own_ends).any():
+                raise ValueError(f"truncated Avro {kind}")
+            raw = data[own[:, None] + np.arange(width)]
+            found = pa.array(raw.view("<f8").ravel() if kind == "double" else raw.ravel() == 1)
+            own += width
+        at[rows] = own
+        places = pa.array(np.cumsum(present) - 1, mask=~present)
+        columns.append(found if present.all() else found.take(places))
+    if (at != ends).any():
         raise ValueError("trailing bytes after Avro datum")
-    return tuple(out)
+    return pa.StructArray.from_arrays(columns, fields=types)
 
 
 def decoder(schema: list[Field]):
-    """A pandas UDF turning a binary column into a struct of the record's fields.
+    """An Arrow UDF turning a binary column into a struct of the record's fields.
 
     A value that does not decode fails the query, as a corrupt message should.
     """
-    names = [n for n, _, _ in schema]
-
-    @F.pandas_udf(spark_schema(schema))
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = []
-        for v in values:
-            if v is None:
-                raise ValueError("null Avro value")
-            rows.append(decode_datum(bytes(v), schema))
-        frame = pd.DataFrame.from_records(rows, columns=names)
-        for name, kind, _ in schema:
-            if kind in ("int", "long"):
-                frame[name] = frame[name].astype("Int32" if kind == "int" else "Int64")
-        return frame
+    @F.arrow_udf(spark_schema(schema))
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_datums(values, schema)
 
     return decode

@@ -44,20 +44,8 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpac
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
-def csv_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of CSV files as ``file_name, line_no, raw``, one file per task; fails when the path
-    does not exist."""
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), CSV_ENCODING)
-    lines = files.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                         F.posexplode(F.split(text, "\n")).alias("__i", "__line"))
-    return lines.select(
-        "file_name", (F.col("__i") + 1).cast("int").alias("line_no"),
-        F.encode(F.col("__line"), CSV_ENCODING).alias("raw"))
-
-
 def csv_scan(lines: DataFrame) -> DataFrame:
-    """Data lines of CSV files as their eight text fields.
+    """Data lines of CSV files as their eight text fields; ``sources.line_ranges`` reads the lines.
 
     Bytes are read as ISO-8859-1, one trailing carriage return is dropped, the header (line 1)
     and empty lines give no row, quoted fields lose their quotes and doubled quotes; an empty

@@ -3,6 +3,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,8 +140,29 @@ def test_avro_round_trip_odd_values(spark):
     encoded = R.with_avro_value(df)
     back = R.avro_decode(encoded, keep=[]).collect()
     assert [tuple(r) for r in back] == rows
-    for row, enc in zip(rows, encoded.select("value").collect()):
-        assert avro.decode_datum(bytes(enc.value), R.AVRO_SCHEMA) == row
+    datums = pa.array([b"cut off", *[bytes(r.value) for r in encoded.select("value").collect()]])
+    assert [tuple(r.values()) for r in avro.decode_datums(datums[1:], R.AVRO_SCHEMA).to_pylist()] == rows
+
+
+@pytest.mark.parametrize("kind, datum", [
+    ("string", b"\x06ab"), ("string", b"\x01"), ("string", b"\x02\xff"), ("string", b"\x02ab"), ("string", b""),
+    ("int", b"\x80"), ("int", b"\x80\x80\x80\x80\x20"), ("long", b"\xff" * 11), ("double", b"\0" * 7), ("boolean", b"")])
+def test_avro_rejects_damaged_datums(kind, datum):
+    """Damaged on purpose: cut off, negative size, not UTF-8, trailing bytes, out of range."""
+    good = {"string": b"\x02a", "int": b"\x02", "long": b"\x02", "double": b"\0" * 8, "boolean": b"\1"}[kind]
+    assert len(avro.decode_datums(pa.array([good, good]), [("x", kind, False)])) == 2
+    with pytest.raises(ValueError):
+        avro.decode_datums(pa.array([good, datum]), [("x", kind, False)])
+    with pytest.raises(ValueError):
+        avro.decode_datums(pa.array([b"\x02" + good, b"\x04" + good]), [("x", kind, True)])
+    with pytest.raises(ValueError):
+        avro.decode_datums(pa.array([good, None]), [("x", kind, False)])
+
+
+def test_avro_fields_that_are_all_null_or_absent():
+    schema = [("s", "string", True), ("b", "boolean", True), ("n", "long", True)]
+    assert avro.decode_datums(pa.array([b"\0\0\0"] * 2), schema).to_pylist() == [{"s": None, "b": None, "n": None}] * 2
+    assert avro.decode_datums(pa.array([], pa.binary()), schema).to_pylist() == []
 
 
 def test_avro_decode_failure_fails_query(spark):

@@ -14,6 +14,7 @@ from riverbed.operators import retail as R
 from riverbed.plans import ingest as I
 from riverbed.session import scratch_path
 from riverbed.sources import topics
+from riverbed.sources.line_ranges import numbered_lines
 from riverbed.streaming import ingest as S
 
 HEADER = b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -133,11 +134,25 @@ def test_csv_files_reader_and_missing_path(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "a.csv").write_bytes(HEADER + b"\r\n1,A,x\xe9,2,d,2.5,17850,UK\r\n")
-    lines = R.csv_lines_from_files(spark, str(folder))
+    lines = numbered_lines(spark, str(folder))
     typed = R.csv_typing(R.csv_scan(lines)).collect()
     assert [(r.file_name, r.line_no, r.description, r.country) for r in typed] == [("a.csv", 2, "xé", "UK")]
     with pytest.raises(Exception):
-        R.csv_lines_from_files(spark, str(tmp_path / "missing")).collect()
+        numbered_lines(spark, str(tmp_path / "missing")).collect()
+
+
+@pytest.mark.parametrize("range_bytes", [3, 7, 64, 10_000])
+def test_numbered_lines_in_ranges(spark, tmp_path, range_bytes):
+    files = {"a b%20.csv": b"h\n\n\nlong " + b"x" * 90 + b"\r\nlast", "c.csv": b"\n", "d.csv": b"one\n", "e.csv": b"",
+             "f.csv": b"".join(b"%d\n" % i for i in range(60))}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    want = [(name, i + 1, line) for name, data in files.items()
+            for i, line in enumerate(data.removesuffix(b"\n").split(b"\n") if data else [])]
+    lines = numbered_lines(spark, str(tmp_path), range_bytes)
+    assert sorted((r.file_name, r.line_no, bytes(r.raw)) for r in lines.collect()) == want
+    if range_bytes == 7:
+        assert lines.where("file_name = 'f.csv'").select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_landed_duplicate_rows(spark):
