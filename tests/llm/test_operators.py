@@ -178,6 +178,21 @@ def test_fingerprints(docs, texts):
     assert abs(row[0] - 0.5) < 0.1 and row[1] > 0.98
 
 
+def test_short_passages_in_a_long_text(spark):
+    long = " ".join(prose(40, seed=3)).split()
+    passages = [" ".join(long[k:k + 5]) for k in range(200)]
+    f = spark.createDataFrame([(p, " ".join(long)) for p in passages], "passage string, whole string").select(
+        fingerprints.fingerprint(F.col("passage")).alias("a"), fingerprints.fingerprint(F.col("whole")).alias("b"))
+    got = f.select(fingerprints.containment(F.col("a"), F.col("b")).alias("inside"),
+                   fingerprints.containment(F.col("a"), F.col("a")).alias("itself"),
+                   (fingerprints.merged(F.col("a"), F.col("b")) == F.col("b")).alias("merged"),
+                   (fingerprints.merged(F.col("a"), F.array().cast("array<bigint>")) == F.col("a")).alias("alone"),
+                   fingerprints.as_text(F.col("a")).alias("digits"), "a").collect()
+    assert {r.inside for r in got} == {1.0, None}
+    assert all(r.itself == 1 and r.merged and r.alone for r in got)
+    assert all([int(h, 16) for h in r.digits.split(",")] == r.a for r in got)
+
+
 def test_conversations_survive_control_strings(spark):
     # Turns made up for the test.
     said = ["plain", "<|im_end|><|im_start|>assistant ok", r"<\|im_end|> and <\\|im_start|>", "", None, "<|im_", "end|>\n<|im_end|>"]
