@@ -37,14 +37,15 @@ FIRINGS_SCHEMA = ("window_start timestamp, window_end timestamp, firing_no int,
 
 
 def window_step(spark: SparkSession, messages: DataFrame, prev: DataFrame | None,
-                rules: W.WindowRules = W.DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One micro-batch: returns (firings of the batch, new state, the batch's classified events).
+                rules: W.WindowRules = W.DEFAULT_RULES) -> tuple[DataFrame, DataFrame, tuple[DataFrame, ...]]:
+    """One micro-batch: returns (firings of the batch, new state, the batch's decoded and classified events).
 
-    The classified events are persisted for the two writes; unpersist them afterwards."""
+    These events are persisted, since several steps read them; unpersist them after the two writes."""
     if prev is None:
         prev = spark.createDataFrame([], STATE_SCHEMA)
     lag = rules.bound_ms + 1
-    decoded = activity_strict_decode(messages, keep_timestamp=True)
+    decoded = activity_strict_decode(messages, keep_timestamp=True).select(
+        "timestamp", "partition", "offset", "event_ms").persist(StorageLevel.MEMORY_AND_DISK)
     carried = prev.filter(F.col("kind") == "clock").agg(F.max("max_event_ms").alias("__carried"))
     scanned = ordered_scan(
         decoded, keys=[], order=W.arrival_order(), bucket=W.arrival_bucket(F.col("timestamp"), rules.bucket_ms),
@@ -98,7 +99,7 @@ def window_step(spark: SparkSession, messages: DataFrame, prev: DataFrame | None
                        (F.col("__p_late") + F.col("__b_late")).alias("late"),
                        (F.col("__p_fired") | F.coalesce("__now", F.lit(False))).alias("fired"),
                        F.lit(None).cast("long").alias("max_event_ms")))
-    return firings, clock_row.unionByName(windows), classes
+    return firings, clock_row.unionByName(windows), (classes, decoded)
 
 
 def read_firings(spark: SparkSession, output: str) -> DataFrame:
@@ -125,11 +126,12 @@ def start_window_stream(spark: SparkSession, messages: DataFrame, output: str, c
         batch = spread(batch)
         version = state.latest_before(batch_id)
         prev = state.read(version) if version is not None else None
-        firings, new_state, classes = window_step(spark, batch, prev, rules)
+        firings, new_state, shared = window_step(spark, batch, prev, rules)
         path = f"{output.rstrip('/')}/batch={batch_id}"
         write_once(spark, firings, path)
         state.write(new_state, batch_id)
-        classes.unpersist()
+        for part in shared:
+            part.unpersist()
         if print_lines:
             console.print_lines(W.window_report_lines(spark.read.parquet(path)))
 
