@@ -104,8 +104,3 @@ class ExactSum:
 
 def _finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) < float("inf"))
-
-
-def added(a: list[Column], b: list[Column]) -> list[Column]:
-    """Sums of parts of two groups of rows, either of which may be empty (null)."""
-    return [F.coalesce(x + y, x, y) for x, y in zip(a, b, strict=True)]

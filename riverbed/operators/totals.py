@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.functions.exactsum import ExactSum, added
+from riverbed.functions.exactsum import ExactSum
 from riverbed.functions.timefmt import first_tick_ms
 from riverbed.operators.scan import Running, ordered_scan
 
@@ -94,6 +94,42 @@ def _bucket(clock: Column, width_ms: int) -> Column:
     return F.floor(clock / F.lit(width_ms)).cast("long")
 
 
+def _live_totals(events: DataFrame, rules: TotalsRules, exact: ExactSum, ticks: DataFrame | None = None) -> DataFrame:
+    """The rows with ``__asked``, of ``events`` or ``ticks``, with the count and sum of the values live then.
+
+    A value is added at its clock and taken off again ``ttl_ms`` later, before anything else of that
+    millisecond.  So the totals are running ones, and their cost does not depend on how many values are
+    live at once.  They start anew in each bucket as long as the TTL, with the values of the bucket before.
+    """
+    ttl = rules.ttl_ms
+    numbers = exact.split(events, "value").withColumn("__n", F.col("value").isNotNull().cast("long"))
+    sums = ["__n", *exact.parts]
+    if exact.bands is not None:  # infinities can't be taken off a sum, but counted
+        odd = F.col(sums.pop())
+        for name, found in {"__nan": F.isnan(odd), "__up": odd == float("inf"), "__down": odd == float("-inf")}.items():
+            numbers = numbers.withColumn(name, F.coalesce(found, F.lit(False)).cast("long"))
+            sums.append(name)
+    bucket = _bucket(F.col("clock_ms"), ttl)
+    numbers = numbers.withColumn("__b", bucket).withColumn("__step", F.lit(2))
+    place = ["user_id", "partition", "offset", "clock_ms"] if "partition" in events.columns else ["user_id", "clock_ms"]
+    before = numbers.select(*place, *sums, (F.col("__b") + 1).alias("__b"), "__step", F.lit(False).alias("__asked"))
+    over = before.select(*place[:-1], (F.col("clock_ms") + ttl).alias("clock_ms"), *[(-F.col(c)).alias(c) for c in sums],
+                         "__b", F.lit(0).alias("__step"), "__asked")
+    rows = numbers.unionByName(before, allowMissingColumns=True).unionByName(over, allowMissingColumns=True)
+    if ticks is not None:
+        rows = rows.unionByName(ticks.withColumn("__b", bucket).withColumn("__step", F.lit(1)), allowMissingColumns=True)
+    so_far = (Window.partitionBy("user_id", "__b").orderBy("clock_ms", "__step", *place[1:-1])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = [c for c in rows.columns if c not in sums]
+    live = rows.select(*kept, *[F.sum(c).over(so_far).alias(c) for c in sums]).where("__asked")
+    parts = [F.when(F.col("__n") > 0, F.col(c)) for c in exact.parts]
+    if exact.bands is not None:
+        up, down = F.col("__up") > 0, F.col("__down") > 0
+        parts[-1] = (F.when((F.col("__nan") > 0) | (up & down), float("nan")).when(up, float("inf")).when(down, float("-inf"))
+                     .cast("double"))
+    return live.withColumn("values_count", F.coalesce("__n", F.lit(0)).cast("long")).withColumn("current_sum", exact.total(parts))
+
+
 def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
                        keep: tuple[str, ...] = (), exact: ExactSum | None = None) -> DataFrame:
     """For each accepted event: ``values_count`` and ``current_sum`` over the user's accepted
@@ -101,23 +137,10 @@ def ttl_running_totals(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
     order.  Output: ``partition, offset, user_id, clock_ms, value, values_count, current_sum``
     plus the ``keep`` columns of ``accepted``.  ``exact`` saves a look at the values if a caller
     knows how to sum them."""
-    ttl = rules.ttl_ms
     exact = exact or ExactSum.of(accepted, "value")
-    base = exact.split(accepted.select("partition", "offset", "user_id", "clock_ms", "value", *keep,
-                                       _bucket(F.col("clock_ms"), ttl).alias("__b")), "value")
-    rows = base.withColumn("__own", F.lit(True)).unionByName(
-        base.withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False)))
-    earlier = (Window.partitionBy("user_id", "__b").orderBy("clock_ms").rangeBetween(-(ttl - 1), -1))
-    ties = (Window.partitionBy("user_id", "__b", "clock_ms").orderBy("partition", "offset")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    over = lambda name, frame: [F.sum(p).over(frame).alias(f"{name}{k}") for k, p in enumerate(exact.parts)]
-    columns = lambda name: [F.col(f"{name}{k}") for k in range(len(exact.parts))]
-    framed = rows.select("*", F.count("value").over(earlier).alias("__n0"), F.count("value").over(ties).alias("__n1"),
-                         *over("__before", earlier), *over("__tied", ties))
-    return framed.filter("__own").select(
-        "partition", "offset", "user_id", "clock_ms", "value", *keep,
-        (F.col("__n0") + F.col("__n1")).cast("long").alias("values_count"),
-        exact.total(added(columns("__before"), columns("__tied"))).alias("current_sum"))
+    events = accepted.select("partition", "offset", "user_id", "clock_ms", "value", *keep).withColumn("__asked", F.lit(True))
+    return _live_totals(events, rules, exact).select(
+        "partition", "offset", "user_id", "clock_ms", "value", *keep, "values_count", "current_sum")
 
 
 def skew_profile(running: DataFrame, rules: TotalsRules = DEFAULT_RULES) -> DataFrame:
@@ -260,20 +283,12 @@ def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules =
                     exact: ExactSum | None = None) -> DataFrame:
     """Count and sum over values written in ``(tick - ttl, tick)`` for every tick of the ranges:
     ``user_id, tick_ms, values_count, current_sum``."""
-    ttl = rules.ttl_ms
     exact = exact or ExactSum.of(accepted, "value")
     ticks = ranges.where("first_tick IS NOT NULL").select("user_id", F.explode(F.sequence(
-        "first_tick", "last_tick", F.lit(rules.interval_ms).cast("long"))).alias("clock_ms")).withColumn("__tick", F.lit(True))
-    events = exact.split(accepted.select("user_id", "clock_ms", "value", F.lit(False).alias("__tick")), "value")
-    bucket = _bucket(F.col("clock_ms"), ttl)
-    rows = (ticks.withColumn("__b", bucket).unionByName(events.withColumn("__b", bucket), allowMissingColumns=True)
-            .unionByName(events.withColumn("__b", bucket + 1), allowMissingColumns=True))
-    earlier = Window.partitionBy("user_id", "__b").orderBy("clock_ms").rangeBetween(-(ttl - 1), -1)
-    return (rows.select("user_id", "clock_ms", "__tick", F.count("value").over(earlier).alias("values_count"),
-                        *[F.sum(p).over(earlier).alias(p) for p in exact.parts])
-            .filter("__tick")
-            .select("user_id", F.col("clock_ms").alias("tick_ms"), F.col("values_count").cast("long").alias("values_count"),
-                    exact.total([F.col(p) for p in exact.parts]).alias("current_sum")))
+        "first_tick", "last_tick", F.lit(rules.interval_ms).cast("long"))).alias("clock_ms")).withColumn("__asked", F.lit(True))
+    events = accepted.select("user_id", "clock_ms", "value", F.lit(False).alias("__asked"))
+    return _live_totals(events, rules, exact, ticks).select(
+        "user_id", F.col("clock_ms").alias("tick_ms"), "values_count", "current_sum")
 
 
 def user_snapshots(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEFAULT_RULES,

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import models as M
 from builders import envelopes, value_event
@@ -175,3 +176,17 @@ def test_snapshot_plan_keeps_python_to_segments(spark, small_dir):
     accepted = value_event_strict_decode(ev)
     plan = U.ttl_running_totals(accepted)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_totals_cost_the_same_however_many_values_are_live(spark):
+    """Frames start at the bucket and only grow, so no value is added again for each later event."""
+    events = spark.range(20).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), (F.col("id") * 900).alias("clock_ms"), F.lit(7).alias("user_id"),
+        F.when(F.col("id") == 2, float("inf")).otherwise(F.col("id") + 0.5).alias("value"))
+    ranges = spark.createDataFrame([(7, 5_000, 15_000, None)], U._RANGES)
+    for totals, clock in (U.ttl_running_totals(events), "clock_ms"), (U.totals_at_ticks(ranges, events), "tick_ms"):
+        assert "RangeFrame" not in totals._jdf.queryExecution().optimizedPlan().toString()
+        for r in totals.collect():
+            live = [float("inf") if k == 2 else k + 0.5 for k in range(20)
+                    if r[clock] - 10_000 < 900 * k and (900 * k < r[clock] or clock == "clock_ms" and 900 * k == r[clock])]
+            assert (r.values_count, r.current_sum) == (len(live), sum(live))
