@@ -24,6 +24,7 @@ events, and a pending snapshot can be handed in and comes out again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -236,32 +237,43 @@ def covered_segments(accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES) ->
                          (F.coalesce(F.lead("before").over(by_time), F.col("end")) + ttl).alias("seg_end"))
 
 
-def _chain_ticks(ttl_ms: int, interval_ms: int, until: int):
-    def walk(table):
-        import pyarrow as pa
-
-        starts, ends = table.column("seg_start").to_pylist(), table.column("seg_end").to_pylist()
-        of_user = lambda name, none: min((x for x in table.column(name).to_pylist() if x is not None), default=none)
-        pending, blocked = of_user("pending", None), of_user("blocked_at_ms", until)
-        firsts, lasts = [], []
-        for start, end in sorted((s, e) for s, e in zip(starts, ends) if s is not None):
+def _chain_ticks(interval_ms: int, until: int):
+    """Walk the segments of many users, which stand together by user, in one task."""
+    def of_user(own: list[tuple]) -> list[tuple]:
+        user = own[0][0]
+        pending = min((row[3] for row in own if row[3] is not None), default=None)
+        blocked = min((row[4] for row in own if row[4] is not None), default=until)
+        found = []
+        for start, end in sorted(row[1:3] for row in own if row[1] is not None):
             if pending is None or pending <= start:  # a snapshot due by then found nothing live
                 pending = (start + interval_ms) // 1000 * 1000
                 if pending <= start:
                     pending += 1000
             stop = min(end, blocked, until)
             if pending < stop:
-                firsts.append(pending)
-                lasts.append(pending + (stop - 1 - pending) // interval_ms * interval_ms)
-                pending = lasts[-1] + interval_ms
+                last = pending + (stop - 1 - pending) // interval_ms * interval_ms
+                found.append((user, pending, last, None))
+                pending = last + interval_ms
             if pending >= blocked:
                 break
-        kept = [] if pending is None or pending < until or pending >= blocked and blocked < until else [pending]
-        rows = len(firsts) + len(kept)
-        return pa.table({"user_id": pa.array([table.column("user_id")[0].as_py()] * rows, pa.int32()),
-                         "first_tick": pa.array(firsts + [None] * len(kept), pa.int64()),
-                         "last_tick": pa.array(lasts + [None] * len(kept), pa.int64()),
-                         "pending": pa.array([None] * len(firsts) + kept, pa.int64())})
+        if not (pending is None or pending < until or pending >= blocked and blocked < until):
+            found.append((user, None, None, pending))
+        return found
+
+    def walk(batches):
+        import pyarrow as pa
+
+        columns = "user_id", "seg_start", "seg_end", "pending", "blocked_at_ms"
+        schema = pa.schema([("user_id", pa.int32()), ("first_tick", pa.int64()), ("last_tick", pa.int64()), ("pending", pa.int64())])
+        as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in columns)))
+        found = []
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            found += of_user(list(own))
+            if len(found) >= 10_000:
+                yield as_batch(found)
+                found = []
+        yield as_batch(found)
     return walk
 
 
@@ -275,8 +287,9 @@ def tick_ranges(accepted: DataFrame, blocks: DataFrame, rules: TotalsRules = DEF
     rows = covered_segments(accepted, rules).withColumn("pending", F.lit(None).cast("long"))
     if pending is not None:
         rows = rows.unionByName(pending.select("user_id", "pending"), allowMissingColumns=True)
-    return rows.join(blocks.select("user_id", "blocked_at_ms"), "user_id", "left").groupBy("user_id").applyInArrow(
-        _chain_ticks(rules.ttl_ms, rules.interval_ms, until), schema=_RANGES)
+    by_user = rows.join(blocks.select("user_id", "blocked_at_ms"), "user_id", "left").repartition("user_id").sortWithinPartitions("user_id")
+    return by_user.select("user_id", "seg_start", "seg_end", "pending", "blocked_at_ms").mapInArrow(
+        _chain_ticks(rules.interval_ms, until), _RANGES)
 
 
 def totals_at_ticks(ranges: DataFrame, accepted: DataFrame, rules: TotalsRules = DEFAULT_RULES,
