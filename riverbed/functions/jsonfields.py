@@ -154,7 +154,9 @@ def text_strict(parsed: Column, name: str, root: str, raw: Column) -> Column:
     is missing."""
     value = field(parsed, name, root)
     as_text = _as_text(parsed, name, root, raw)
+    # Most texts are strings, so these come first.
     return (F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(_type_of(value) == "STRING", F.call_function("try_variant_get", parsed, F.lit(_path(name, root)), F.lit("string")))
             .when(_is_json_null(value), F.lit("None"))
             .when(_type_of(value) == "BOOLEAN", F.when(as_text == "true", F.lit("True")).otherwise(F.lit("False")))
             .otherwise(as_text))

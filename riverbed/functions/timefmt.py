@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Accepted ISO-8601 layout: date, 'T', time to the second, an optional fraction of 1 to 6 digits,
 # and an optional zone ('Z' or a signed HH:MM offset under 24 hours).
-ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-               r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z")
+ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+               r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z")
 
 MS_PER_DAY = 86_400_000
 
@@ -21,13 +21,17 @@ def iso_to_epoch_ms(text: Column) -> Column:
     """ISO-8601 text to epoch milliseconds, rounded down; null when the text does not parse.
 
     The layout is checked by pattern first, then the calendar (month 13, February 30, hour 24)
-    by Spark's own timestamp cast.  The offset is taken off by arithmetic.
+    by Spark's own timestamp cast.  Fields stand at fixed places once the layout is right.  The
+    offset is taken off by arithmetic, and only text that has one is cast for it: a try_cast that
+    fails costs more than all the rest.
     """
-    part = lambda k: F.regexp_extract(text, ISO_PATTERN, k)
-    local = F.call_function("unix_millis", F.concat(part(1), F.lit("Z")).try_cast("timestamp"))
-    minutes = part(3).try_cast("long") * 60 + part(4).try_cast("long")
-    offset = F.coalesce(F.when(part(2) == "-", -minutes).otherwise(minutes), F.lit(0)) * 60_000
-    return F.when(text.rlike(ISO_PATTERN), local - offset)
+    sign = F.substring(text, -6, 1)
+    has_offset = sign.isin("+", "-")
+    utc = (F.when(has_offset, F.concat(F.substring(text, 1, F.length(text) - 6), F.lit("Z")))
+           .when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z"))))
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    offset = F.when(has_offset, F.when(sign == "-", -minutes).otherwise(minutes) * 60_000).otherwise(F.lit(0))
+    return F.when(text.rlike(ISO_PATTERN), F.call_function("unix_millis", utc.try_cast("timestamp")) - offset)
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:
