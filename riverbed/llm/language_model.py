@@ -1,35 +1,42 @@
 """Language-model scores of texts from a weighted automaton with failure arcs.
 
-A text is read as its words (A-Z lower-cased) and a text end.  The automaton starts anew at each
-word.
+A text is read as its words (A-Z lower-cased) and a text end.  The automaton carries the last word
+from one word to the next.
 
-* The *start* has an arc for each word of the training texts.  Its failure arc, for all other
+* A *word state* stands for the word just read, or for the beginning of a text.  It has an arc for each
+  word, and for the text end, that follows there in the training texts.  Its failure arc, for all other
+  words, leads to the *start*.  It weighs as much as ``FAILURE`` occurrences of the state.
+* The start has an arc for each word of the training texts.  Its failure arc, for all other
   words, leads to reading letter by letter, in UTF-8, with a word end at last.
-* A *prefix state* stands for all letters read so far.  It has an arc for each letter that follows
-  there in any word of the training texts, weighted with that letter's smoothed log-probability.
+* A *prefix state* stands for all letters of a word read so far.  It has an arc for each letter that
+  follows there in any word of the training texts, weighted with that letter's smoothed log-probability.
 * For any other letter a *failure arc* leads to the *letter state* of the last three letters, at the
   price of its own weight.  The failure arcs of letter states lead to those of one letter less.
 
-Counts are discounted, and what that leaves is the failure arc's, so the
-probabilities after a state add up to one.  The start counts tokens.  Letters are counted once
-for each distinct word, since they are for words that are new.
+What the arcs of a state leave is the failure arc's, and an arc's weight contains the way over the
+failure arc to the same word, so the probabilities after a state add up to one.  Word states and the
+start count tokens.  Letters are counted once for each distinct word, since they are for words that
+are new.
 
-Since the automaton starts anew, it has to read each distinct word only once, whatever the number
-of texts.  The vocabulary is sorted and dealt out by ranges.  Words that start alike stand side by
+From the start on, the way of a word is the same in all texts, so each distinct word is read only
+once.  The vocabulary is sorted and dealt out by ranges.  Words that start alike stand side by
 side, so a task finds its prefix states as runs of words, and reads all of them at once, from left
 to right.  A state whose words lie in several ranges gets its counts from all of these.  So no
 task holds the whole automaton, which grows with the vocabulary, and no prefix, however common,
 makes a large group.  Every task has the letter states.  Their arcs are those that at least a share
 of ``LETTER_SHARE`` of all letters take, so their number is bounded however large the vocabulary.
 
-The texts then look up their words: those above ``HEAD_SHARE`` of all tokens, a bounded number, in
-each task, and the others by a shuffle.
+The arcs of word states grow with the texts.  They are dealt into buckets by the word that they read,
+those of a frequent word into several.  The texts send each bucket the steps that they take there, a
+step being a word and the one before it, and get the sums of their weights back.  Steps travel packed,
+those that texts of a task share only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +44,17 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from riverbed.llm.shingles import span_hashes, text_bytes, word_hashes, word_spans
-from riverbed.llm.storage import stored
+from riverbed.llm.storage import briefly_stored, stored
 
 # Letters after which a word goes on through letter states in any case.
 DEPTH = 24
 # Taken from each count: of tokens at the start, and of distinct words at each letter.
 DISCOUNT, LETTER_DISCOUNT = 0.5, 0.9
-HEAD_SHARE = 1e-6
+# Occurrences of a word state that its failure arc weighs as much as.
+FAILURE = 100.0
 # Symbols in the longest arcs between letter states: three letters and the next one.
 ORDER, LETTER_SHARE = 4, 2e-6
 # Symbols beside the bytes of letters, none of which UTF-8 text contains.
@@ -55,6 +64,10 @@ N_SYMBOLS = 256
 GATHERED, RANGE_WORDS = 400_000, 300_000
 # Bytes of text read at a time, or a single longer text.
 CHUNK_BYTES = 2 << 20
+# Steps and texts in a portion, and steps in a bucket.
+PORTION_STEPS, PORTION_TEXTS, BUCKET_STEPS = 4_000_000, 1 << 16, 500_000
+# Bits of a word's hash that tell it from others before the same word.
+BEFORE_BITS = 40
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -276,28 +289,217 @@ def _read_words(own: _Range, letters: LetterStates, shared: dict[bytes, np.ndarr
     return score
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """``code, n, score`` of each row of ``code, word, n``: the log10-probability of the word under the
-    automaton that the counts ``n`` give.  Words with a count of 0 are read all the same."""
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed with the first bytes of all, then the second ones, and so on."""
+    by_place = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(by_place, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    by_place = np.frombuffer(pa.decompress(data[8:], size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(by_place.reshape(width, size).T).reshape(-1).view(kind)
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """Where steps meet: those to ``words``, sorted, in ``parts`` buckets each, to others in one."""
+
+    n: int
+    words: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame) -> _Buckets:
+        """Buckets for ``code, steps``."""
+        n = max(1, -(-(words.agg(F.sum("steps")).first()[0] or 0) // BUCKET_STEPS))
+        frequent = words.where(F.col("steps") > BUCKET_STEPS // 2).select("code", "steps").orderBy("code").toPandas()
+        return cls(n, frequent["code"].to_numpy(np.int64), np.minimum(n, -(-2 * frequent["steps"].to_numpy(np.int64) // BUCKET_STEPS)))
+
+    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First bucket of each word, and in how many it is."""
+        parts = np.ones(len(codes), np.int64)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+            parts = np.where(self.words[at] == codes, self.parts[at], 1)
+        return (codes.view(np.uint64) % np.uint64(self.n)).astype(np.int64), parts
+
+
+BLOCK = "bucket int, kind int, portion long, texts int, codes binary, sizes binary, before binary, n binary, more binary"
+# Kinds of blocks: ids of texts, words with their scores, steps of training texts and of texts to score.
+IDS, WORDS, LEARNED, ASKED = range(4)
+
+
+def _block(bucket: int, kind: int, portion: int = 0, texts: int = 0, **packed: np.ndarray) -> dict:
+    return {"bucket": bucket, "kind": kind, "portion": portion, "texts": texts} | {k: _packed(v) for k, v in packed.items()}
+
+
+def _last_bits(steps: np.ndarray) -> np.ndarray:
+    return steps & ((1 << BEFORE_BITS) - 1)
+
+
+def _runs(*sorted_values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    changes = np.zeros(len(sorted_values[0]), bool)
+    changes[:1] = True
+    for values in sorted_values:
+        changes[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
+def _word_blocks(codes: np.ndarray, n: np.ndarray, score: np.ndarray, buckets: _Buckets) -> Iterator[dict]:
+    first, parts = buckets.places(codes)
+    word = np.repeat(np.arange(len(codes)), parts)
+    bucket = (first[word] + np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)) % buckets.n
+    order = np.argsort(bucket, kind="stable")
+    word, bucket = word[order], bucket[order]
+    for low, high in pairwise([*_runs(bucket).tolist(), len(bucket)]):
+        own = word[low:high]
+        yield _block(int(bucket[low]), WORDS, codes=codes[own], n=n[own], more=score[own])
+
+
+def _step_blocks(steps: list[tuple[np.ndarray, np.ndarray]], buckets: _Buckets, kind: int, portion: int) -> Iterator[dict]:
+    """Steps of a portion, each distinct one once.  ``steps`` has the words and texts of some slices, and is emptied."""
+    word, text = (np.concatenate([s[k] for s in steps]) for k in range(2))
+    steps.clear()
+    codes, step = np.unique(word, return_inverse=True)
+    first, parts = buckets.places(codes)
+    bucket = first.astype(np.int32)[step]
+    # A text end stands before each text.
+    before = _last_bits(np.concatenate([[0], word[:-1]]))
+    del word
+    dealt = np.flatnonzero((parts > 1)[step])
+    bucket[dealt] = (bucket[dealt] + before[dealt] % parts[step[dealt]]) % buckets.n
+    step <<= BEFORE_BITS
+    step |= before
+    del before, dealt
+    order = np.argsort(step)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    step, bucket = step[order], bucket[order]
+    distinct = _runs(bucket, step)
+    n = np.diff(np.append(distinct, len(step)))
+    of_bucket = _runs(bucket[distinct])
+    for low, high in pairwise([*of_bucket.tolist(), len(distinct)]):
+        own = step[distinct[low:high]]
+        ranks = own >> BEFORE_BITS
+        words = _runs(ranks)
+        taken = text[order[distinct[low]:distinct[low] + n[low:high].sum()]] if kind == ASKED else np.zeros(0, np.uint16)
+        yield _block(int(bucket[distinct[low]]), kind, portion, int(text[-1]) + 1, codes=codes[ranks[words]],
+                     sizes=np.diff(np.append(words, len(own))), before=_last_bits(own), n=n[low:high], more=taken)
+
+
+def _steps(texts: DataFrame, buckets: _Buckets, kind: int) -> DataFrame:
+    """Blocks of all steps in ``id, text``, and of the ids if the steps are ``ASKED``."""
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, held, ids = TaskContext.get().partitionId() << 36, [], []
+        layout = None
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            own = pa.concat_arrays(ids)
+            if kind == ASKED:
+                yield _as_batch([_block(portion % buckets.n, IDS, portion, len(own))],
+                                pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own))
+            blocks = []
+            for block in _step_blocks(held, buckets, kind, portion):
+                blocks.append(block)
+                if len(blocks) == 64:
+                    yield _as_batch(blocks, pa.nulls(len(blocks), layout))
+                    blocks = []
+            if blocks:
+                yield _as_batch(blocks, pa.nulls(len(blocks), layout))
+
+        for batch in batches:
+            layout = pa.list_(batch.schema.field(0).type)
+            for piece in _slices(batch, 1):
+                texts_held = sum(map(len, ids))
+                if held and (texts_held + len(piece) > PORTION_TEXTS or sum(len(h[0]) for h in held) > PORTION_STEPS):
+                    yield from passed_on()
+                    portion, held, ids, texts_held = portion + 1, [], [], 0
+                words, bounds = word_hashes(piece.column(1))
+                text = np.repeat(np.arange(len(piece)), np.diff(bounds))
+                codes = np.zeros(len(words) + len(piece), np.int64)
+                codes[np.arange(len(words)) + text] = words.view(np.int64)
+                held.append((codes, (np.repeat(np.arange(len(piece)), np.diff(bounds) + 1) + texts_held).astype(np.uint16)))
+                ids.append(piece.column(0))
+        if held:
+            yield from passed_on()
+
+    return texts.mapInArrow(read, f"{BLOCK}, ids array<{id_type}>")
+
+
+def _as_batch(blocks: list[dict], ids: pa.Array) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    columns = [c.split() for c in BLOCK.split(", ")]
+    values = [pa.array([b.get(c) for b in blocks], kinds[k]) for c, k in columns]
+    return pa.RecordBatch.from_arrays([*values, ids], names=[*(c for c, _ in columns), "ids"])
+
+
+class _Arcs:
+    """Arcs of word states that lead to the words of a bucket, and the ways over failure arcs."""
+
+    def __init__(self, blocks: list[dict], texts: int, end: float) -> None:
+        # Each bucket may have text ends.
+        codes, n, score = (np.concatenate([np.array([first], kind), *(_unpacked(b[c], kind) for b in blocks if b["kind"] == WORDS)])
+                           for c, kind, first in (("codes", np.int64, 0), ("n", np.int64, texts), ("more", np.float64, end)))
+        order = np.argsort(codes)
+        self.codes, self.n, self.score = codes[order], n[order], score[order]
+        learned = [(self.steps(b), _unpacked(b["n"], np.int64)) for b in blocks if b["kind"] == LEARNED]
+        steps, counts = (np.concatenate([np.zeros(0, np.int64), *(x[k] for x in learned)]) for k in range(2))
+        order = np.argsort(steps)
+        first = _runs(steps[order])
+        self.arcs = steps[order][first]
+        self.counts = np.add.reduceat(counts[order], first) if len(first) else counts
+
+    def steps(self, block: dict) -> np.ndarray:
+        word = np.searchsorted(self.codes, _unpacked(block["codes"], np.int64))
+        return (np.repeat(word, _unpacked(block["sizes"], np.int64)) << BEFORE_BITS) | _unpacked(block["before"], np.int64)
+
+    def sums(self, block: dict) -> np.ndarray:
+        """Tokens, known tokens, logarithms of their counts and scores, summed for each text of a block."""
+        steps = self.steps(block)
+        count = np.zeros(len(steps))
+        if len(self.arcs):
+            at = np.minimum(np.searchsorted(self.arcs, steps), len(self.arcs) - 1)
+            count = np.where(self.arcs[at] == steps, self.counts[at], 0)
+        word = steps >> BEFORE_BITS
+        # A text leaves the state of each token once, its end standing for its beginning.  So what all
+        # arcs of a state are divided by is taken where the token is read.
+        score = np.log10(np.maximum(count + FAILURE * 10.0 ** self.score[word], 1e-300)) - np.log10(self.n[word] + FAILURE)
+        # Powers of very long words are too small for a number.
+        score = np.where(count > 0, score, self.score[word] + np.log10(FAILURE) - np.log10(self.n[word] + FAILURE))
+        step = np.repeat(np.arange(len(steps)), _unpacked(block["n"], np.int64))
+        text = _unpacked(block["more"], np.uint16)
+        each = (np.ones(len(steps)), self.n[word] > 0, np.log10(self.n[word] + 1.0), score)
+        return np.stack([np.bincount(text, values[step], block["texts"]) for values in each])
+
+
+def word_scores(words: DataFrame) -> tuple[DataFrame, Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Ranges of ``code, word, n``, by ``part``, and a function that gives for such a range each code, its count
+    and the log10-probability of the word from the start of the automaton that the counts ``n`` give.  Words with a
+    count of 0 are read all the same."""
     size = words.agg(F.count("*").alias("all"), F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("known")).first()
     tokens, failure = max(1, size.tokens or 0), DISCOUNT * size.known if size.known else 1.0
     ranges = max(1, -(-size["all"] // RANGE_WORDS))
     placed = stored(words.repartitionByRange(ranges, "word").withColumn("part", F.spark_partition_id()), "word-ranges")
     shared = words.sparkSession.sparkContext.broadcast((LetterStates(_letter_arcs(words)), _shared_arcs(placed)))
 
-    def read(table: pa.Table) -> pa.Table:
+    def read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own = _Range.of(table)
         spelled = _read_words(own, *shared.value) + np.log10(failure / tokens)
         arc = np.log10(np.maximum(own.counts - DISCOUNT, 1e-300) / tokens)
-        return pa.table({"code": own.codes, "n": own.counts, "score": np.logaddexp2(arc / np.log10(2), spelled / np.log10(2)) * np.log10(2)})
+        return own.codes, own.counts, np.logaddexp2(arc / np.log10(2), spelled / np.log10(2)) * np.log10(2)
 
-    return placed.groupBy("part").applyInArrow(read, "code long, n long, score double")
+    return placed, read
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The words of the training texts with their counts (``code, word, n``), and totals."""
+    """The training texts (``id, text``), their words with counts (``code, word, n``), and totals.  The texts'
+    steps from word to word are counted where they meet those of the texts to score."""
 
+    docs: DataFrame
     words: DataFrame
     texts: int
     train_tokens: int
@@ -310,11 +512,12 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     A null text counts as an empty one, which is a text end alone.  Without texts every symbol is
     equally likely.
     """
-    words = stored(vocabulary(docs.select(F.col(f"`{text_col}`").cast("string").alias("text"))), "training-words")
+    read = docs.select(F.lit(0).alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    words = stored(vocabulary(read), "training-words")
     is_word = F.col("code") != 0
     found = words.agg(F.sum(F.when(~is_word, F.col("n"))).alias("texts"), F.sum("n").alias("tokens"), F.count_if(is_word).alias("distinct")).first()
     texts = found.texts or 0
-    return LanguageModel(words.where(is_word), texts, found.tokens or 0, found.distinct + (texts > 0))
+    return LanguageModel(read, words.where(is_word), texts, found.tokens or 0, found.distinct + (texts > 0))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -327,42 +530,63 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     repeat an id are scored each on its own.  Other columns are ignored.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    asked = vocabulary(texts).where("code <> 0").withColumn("n", F.lit(0).cast("long"))
-    words = stored(model.words.unionByName(asked).groupBy("code", "word").agg(F.sum("n").alias("n")), "all-words")
-    scored = stored(word_scores(words), "word-scores")
-    head = scored.where(F.col("n") >= max(1.0, HEAD_SHARE * model.train_tokens)).orderBy("code").toPandas()
+    id_type = texts.schema["id"].dataType.simpleString()
+    asked = vocabulary(texts).select("code", "word", F.lit(0).cast("long").alias("n"), F.col("n").alias("asked"))
+    both = model.words.withColumn("asked", F.lit(0).cast("long")).unionByName(asked).groupBy("code", "word").agg(
+        F.sum("n").alias("n"), F.sum("asked").alias("asked"))
+    with briefly_stored(both, "all-words") as words:
+        ends = F.when(F.col("code") == 0, model.texts).otherwise(0)
+        buckets = _Buckets.of(words.select("code", (F.col("n") + F.col("asked") + ends).alias("steps")))
+        ranges, read_range = word_scores(words.where("code <> 0").select("code", "word", "n"))
     # One more text than there were, so that ends and words are both possible in any case.
     end = (model.texts + 1) / (model.train_tokens + 2)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (head["code"].to_numpy(np.int64), head["n"].to_numpy(np.int64), head["score"].to_numpy(np.float64)))
-    kind = texts.schema["id"].dataType.simpleString()
+    n_texts, ids = model.texts, pa.list_(to_arrow_type(texts.schema["id"].dataType))
+
+    def scored_words(table: pa.Table) -> pa.Table:
+        codes, n, score = read_range(table)
+        blocks = list(_word_blocks(codes, n, score + np.log10(1 - end), buckets))
+        return pa.Table.from_batches([_as_batch(blocks, pa.nulls(len(blocks), ids))])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, held = {}, []
+
+        def weigh_bucket() -> None:
+            arcs = _Arcs(held, n_texts, np.log10(end))
+            for block in held:
+                if block["kind"] == ASKED:
+                    sums[block["portion"]] = sums.get(block["portion"], 0) + arcs.sums(block)
+            held.clear()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, scores = shared.value
-        row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for piece in _slices(batch, 1):
-                read, bounds = word_hashes(piece.column(1))
-                read = read.view(np.int64)
-                at = np.minimum(np.searchsorted(codes, read), max(0, len(codes) - 1))
-                known = codes[at] == read if len(codes) else np.zeros(len(read), bool)
-                summed = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
-                found = [np.where(known, x[at], 0) if len(codes) else np.zeros(len(read)) for x in (np.log10(counts + 1.0), scores)]
-                rare = np.concatenate([[0], np.cumsum(~known)])[bounds]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(piece))), piece.column(0), pa.array(np.diff(bounds), pa.int64()),
-                    pa.array(summed(known), pa.int64()), pa.array(summed(found[0])), pa.array(summed(found[1])),
-                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(read[~known]))],
-                    names=["row", "id", "n_words", "n_known", "logs", "score", "rare"])
-                row += len(piece)
-
-    looked_up = stored(texts.mapInArrow(
-        look_up, f"row long, id {kind}, n_words long, n_known long, logs double, score double, rare array<long>"), "scored-texts")
-    rare = (looked_up.select("row", F.explode("rare").alias("code")).join(scored, "code").groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"), F.sum("score").alias("more_score")))
-    either = lambda name: F.coalesce(f"more_{name}", F.lit(0)) + F.col("n_known" if name == "known" else name)
+            is_ids = pc.equal(batch.column("kind"), IDS)
+            named = batch.filter(is_ids)
+            if len(named):
+                yield pa.RecordBatch.from_arrays(
+                    [named.column("portion"), named.column("ids"), pa.nulls(len(named), pa.binary())], names=["portion", "ids", "sums"])
+            for block in batch.filter(pc.invert(is_ids)).drop_columns(["ids"]).to_pylist():
+                if held and held[0]["bucket"] != block["bucket"]:
+                    weigh_bucket()
+                held.append(block)
+        if held:
+            weigh_bucket()
+        for portion, values in sums.items():
+            packed = pa.array([_packed(values.reshape(-1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([portion]), pa.nulls(1, ids), packed], names=["portion", "ids", "sums"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        tokens, known, logs, score = sum(_unpacked(s.as_py(), np.float64) for s in table["sums"].drop_null()).reshape(4, -1)
+        return pa.table({"id": pc.list_flatten(table["ids"]), "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
+                         "logs": logs, "score": score})
+
+    learned = _steps(model.docs, buckets, LEARNED).withColumn("ids", F.lit(None).cast(f"array<{id_type}>"))
+    blocks = _steps(texts, buckets, ASKED).unionByName(learned).unionByName(
+        ranges.groupBy("part").applyInArrow(scored_words, f"{BLOCK}, ids array<{id_type}>"))
+    # Each task returns sums for all texts, so there are as many as keep the cluster busy, and no more.
+    tasks = min(buckets.n, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    sums = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        weigh, f"portion long, ids array<{id_type}>, sums binary")
+    scored = stored(sums.groupBy("portion").applyInArrow(
+        add_up, f"id {id_type}, n_tokens long, n_known long, logs double, score double"), "scored-texts")
     size = float(np.log10(model.train_tokens + model.vocabulary + 1))
-    return looked_up.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), (F.col("n_words") + 1).alias("n_tokens"), (either("known") + int(model.texts > 0)).alias("n_known"),
-        (either("logs") + float(np.log10(model.texts + 1)) - (F.col("n_words") + 1) * size).alias("base_score"),
-        (either("score") + F.col("n_words") * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"))
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", (F.col("logs") - F.col("n_tokens") * size).alias("base_score"), "score")

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -273,8 +275,11 @@ def word_automaton(words):
 
 @pytest.mark.parametrize("range_words", [language_model.RANGE_WORDS, 40])
 def test_language_model(docs, texts, monkeypatch, range_words):
-    """Every word counts, also one that occurs once, and texts score the same in any ranges."""
+    """Every word and every pair of words counts, also one that occurs once, and texts score the same in any
+    ranges and buckets."""
     monkeypatch.setattr(language_model, "RANGE_WORDS", range_words)
+    if range_words == 40:
+        monkeypatch.setattr(language_model, "BUCKET_STEPS", 300)
     train = [i for i in range(len(texts)) if i % 4]
     tokens = [[*WORD.findall(folded(t)), "\n"] for t in texts]
     counts = {}
@@ -294,6 +299,13 @@ def test_language_model(docs, texts, monkeypatch, range_words):
             known[word] = np.log10(max(0, counts.get(word, 0) - discount) + discount * (len(counts) - 1) * spelled) - np.log10(n_words)
         return known[word]
 
+    steps = Counter(step for i in train for step in pairwise(["\n", *tokens[i]]))
+
+    def after(before, token):
+        start = end if token == "\n" else 10.0 ** wanted(token) * (1 - end)
+        failure = language_model.FAILURE
+        return np.log10(steps[before, token] + failure * start) - np.log10(counts.get(before, 0) + failure)
+
     model = language_model.fit_language_model(docs.where("doc_id % 4 <> 0"))
     assert (model.train_tokens, model.vocabulary, model.texts) == (n_train, len(counts), len(train))
     got = language_model.score_texts(docs, model).collect()
@@ -302,7 +314,17 @@ def test_language_model(docs, texts, monkeypatch, range_words):
         own = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known) == (len(own), sum(t in counts for t in own))
         assert row.base_score == pytest.approx(sum(np.log10((counts.get(t, 0) + 1) / size) for t in own))
-        assert row.score == pytest.approx(sum(wanted(t) + np.log10(1 - end) for t in own[:-1]) + np.log10(end), rel=1e-6)
+        assert row.score == pytest.approx(sum(after(*step) for step in pairwise(["\n", *own])), rel=1e-6)
+
+
+def test_words_score_better_in_the_order_of_training_texts(spark):
+    """The texts are made up for the test."""
+    learned = spark.createDataFrame([(k, "red fox ran home") for k in range(5)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red fox ran home"), (2, "home ran fox red"), (2, "fox red home ran"), (None, None)], "doc_id long, text string")
+    got = language_model.score_texts(asked, language_model.fit_language_model(learned)).collect()
+    in_order = next(r.score for r in got if r.doc_id == 1)
+    others = [r.score for r in got if r.doc_id == 2]
+    assert len(got) == 4 and len(others) == 2 and all(in_order > score + 0.01 for score in others)
 
 
 def test_chances_after_a_state_add_up_to_one():
